@@ -34,9 +34,13 @@ def crawl_chains(crawl_runs: DataFrame) -> DataFrame:
         .groupBy("chain_id")
         .agg(F.max_by("outcome", F.struct("started_at", "crawl_id")).alias("chain_outcome"))
     )
-    return roots.join(last, "chain_id").select(
+    out = roots.join(last, "chain_id").select(
         "crawl_id", "chain_id", F.col("depth").cast("int").alias("depth"), "chain_outcome"
     )
+    # One row per crawl: small, and reused by every page-level plan, so it
+    # is written once to the shared folder and read back as a short plan.
+    shared_dir(crawl_runs.sparkSession)
+    return out.checkpoint(eager=True)
 
 
 def resolve_roots(crawl_runs: DataFrame) -> DataFrame:
@@ -52,6 +56,7 @@ def resolve_roots(crawl_runs: DataFrame) -> DataFrame:
         F.coalesce("resumed_from", "crawl_id").alias("anc"),
         F.when(F.col("resumed_from").isNull(), 0).otherwise(1).cast("long").alias("dist"),
     )
+    previous = None
     for round_no in range(1, _MAX_ROUNDS + 1):
         a, b = ptr.alias("a"), ptr.alias("b")
         step = a.join(b, F.col("a.anc") == F.col("b.crawl_id"), "left").select(
@@ -66,6 +71,9 @@ def resolve_roots(crawl_runs: DataFrame) -> DataFrame:
         else:
             step = step.persist()
         moved = step.where("moved").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = step
         ptr = step.drop("moved")
         if not moved:
             return ptr.select("crawl_id", F.col("anc").alias("chain_id"), F.col("dist").alias("depth"))
@@ -105,6 +113,17 @@ def latest_complete_crawl(crawl_runs: DataFrame, chains: DataFrame | None = None
     )
 
 
+def ranked_complete_chains(crawl_runs: DataFrame, chains: DataFrame | None = None) -> DataFrame:
+    """Complete chains per team ranked from the latest (rank 1) by root
+    start, then chain id: ``team_slug, chain_id, rank``.  The window runs
+    over one team's chains, a small table."""
+    from pyspark.sql import Window
+
+    summary = chain_summary(crawl_runs, chains).where(F.col("chain_outcome") == "complete")
+    w = Window.partitionBy("team_slug").orderBy(F.col("root_started_at").desc(), F.col("chain_id").desc())
+    return summary.select("team_slug", "chain_id", F.row_number().over(w).alias("rank"))
+
+
 def chosen_chain_crawls(crawl_runs: DataFrame, keys: DataFrame | None = None,
                         chains: DataFrame | None = None) -> DataFrame:
     """``crawl_id, chain_id, team_slug`` of every crawl in each team's chosen
@@ -113,7 +132,8 @@ def chosen_chain_crawls(crawl_runs: DataFrame, keys: DataFrame | None = None,
     chosen = latest_complete_crawl(crawl_runs, chains).select("team_slug", "chain_id")
     if keys is not None:
         chosen = chosen.join(keys.select(F.col("key").alias("team_slug")), "team_slug", "left_semi")
-    return chains.select("crawl_id", "chain_id").join(chosen, "chain_id")
+    shared_dir(crawl_runs.sparkSession)
+    return chains.select("crawl_id", "chain_id").join(chosen, "chain_id").checkpoint(eager=True)
 
 
 def resume_crawl_plan(crawl_runs: DataFrame, data_pages: DataFrame,
@@ -135,3 +155,37 @@ def resume_crawl_plan(crawl_runs: DataFrame, data_pages: DataFrame,
         F.col("last_crawl_id").alias("resume_from"),
         (F.coalesce(F.col("last_data_page"), F.lit(0)) + 1).cast("int").alias("next_page"),
     )
+
+
+# DuckDB statements of the chain queries over a view named crawl_runs, as an
+# independent check: chains are walked with a recursive CTE instead of
+# pointer jumping.
+CHAIN_WALK_SQL = """
+WITH RECURSIVE walk(crawl_id, chain_id, depth) AS (
+    SELECT crawl_id, crawl_id, 0 FROM crawl_runs WHERE resumed_from IS NULL
+    UNION ALL
+    SELECT c.crawl_id, w.chain_id, w.depth + 1
+    FROM crawl_runs c JOIN walk w ON c.resumed_from = w.crawl_id
+),
+last AS (
+    SELECT chain_id, outcome AS chain_outcome
+    FROM (SELECT w.chain_id, r.outcome,
+                 row_number() OVER (PARTITION BY w.chain_id ORDER BY r.started_at DESC, r.crawl_id DESC) AS rn
+          FROM walk w JOIN crawl_runs r USING (crawl_id))
+    WHERE rn = 1
+),
+chains AS (
+    SELECT w.crawl_id, w.chain_id, CAST(w.depth AS INTEGER) AS depth, l.chain_outcome
+    FROM walk w JOIN last l USING (chain_id)
+)
+"""
+CRAWL_CHAINS_SQL = CHAIN_WALK_SQL + "SELECT crawl_id, chain_id, depth, chain_outcome FROM chains"
+LATEST_COMPLETE_CRAWL_SQL = CHAIN_WALK_SQL + """
+SELECT team_slug, chain_id, started_at
+FROM (SELECT r.team_slug, r.crawl_id AS chain_id, r.started_at,
+             row_number() OVER (PARTITION BY r.team_slug ORDER BY r.started_at DESC, r.crawl_id DESC) AS rn
+      FROM crawl_runs r JOIN (SELECT DISTINCT chain_id, chain_outcome FROM chains) c
+           ON c.chain_id = r.crawl_id
+      WHERE c.chain_outcome = 'complete')
+WHERE rn = 1
+"""

@@ -26,6 +26,19 @@ def fetch_attempts(stat_pages: DataFrame) -> DataFrame:
     return stat_pages.select(*_META).dropDuplicates(["fetch_id"])
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores before Python-side work when the input
+    has fewer partitions than the cluster has cores.
+
+    A large input is split by the file scan into many partitions and is
+    left alone (no shuffle of the markup); a small input with few row
+    groups would otherwise run its parse in a handful of tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parsed_fetches(stat_pages: DataFrame, crawls: DataFrame | None = None) -> DataFrame:
     """``fetch_id, crawl_id, team_slug, page_no, fetched_at, rows`` for every
     distinct status-200 fetch with a body.  ``rows`` is the first table's
@@ -34,9 +47,12 @@ def parsed_fetches(stat_pages: DataFrame, crawls: DataFrame | None = None) -> Da
     ``crawls`` (a ``crawl_id`` column) limits the parse to those crawls; the
     filter is a join on a small table, applied before any page is parsed.
     """
-    ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull())
+    ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select(
+        "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "html"
+    )
     if crawls is not None:
         ok = ok.join(crawls.select("crawl_id").distinct(), "crawl_id", "left_semi")
+    ok = spread_for_python(ok)
     parsed = ok.select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at",
         table_rows(F.col("html")).alias("rows"),
@@ -151,3 +167,31 @@ def union_rows(kept: DataFrame) -> DataFrame:
         "cells",
         "team_slug",
     )
+
+
+# DuckDB statement of the counting-attempt choice over views stat_pages and
+# crawl_runs, as an independent check.
+def _latest_page_attempts_sql() -> str:
+    from pagegrid.operators.crawls import CHAIN_WALK_SQL
+
+    return CHAIN_WALK_SQL + """,
+f AS (SELECT DISTINCT fetch_id, crawl_id, page_no, fetched_at, status FROM stat_pages),
+a AS (SELECT c.chain_id, f.* FROM f JOIN chains c USING (crawl_id)),
+best AS (
+    SELECT chain_id, page_no, fetch_id
+    FROM (SELECT *, row_number() OVER (PARTITION BY chain_id, page_no
+                                       ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+          FROM a WHERE status = 200)
+    WHERE rn = 1
+),
+cnt AS (
+    SELECT chain_id, page_no, count(*) AS attempts,
+           count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failures
+    FROM a GROUP BY chain_id, page_no
+)
+SELECT cnt.chain_id, cnt.page_no, best.fetch_id, cnt.attempts, cnt.failures
+FROM cnt LEFT JOIN best USING (chain_id, page_no)
+"""
+
+
+LATEST_PAGE_ATTEMPTS_SQL = _latest_page_attempts_sql()

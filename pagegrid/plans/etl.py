@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagegrid.operators.cleaning import named_rows, season_values
+from pagegrid.operators.cleaning import clean_names, is_header_repeat, named_rows, season_values
 from pagegrid.operators.crawls import chosen_chain_crawls, crawl_chains
 from pagegrid.operators.pages import counted_pages, kept_pages, union_rows
 from pagegrid.sources.keys import distinct_keys
@@ -35,14 +35,18 @@ def chosen_chain_rows(stat_pages: DataFrame, crawl_runs: DataFrame,
     counted = counted_pages(stat_pages, chosen)
     rows = union_rows(kept_pages(counted))
     teams = chosen.select("chain_id", F.col("team_slug").alias("key")).distinct()
-    return rows.drop("team_slug").join(teams, "chain_id").withColumnRenamed("key", "team_slug")
+    rows = rows.drop("team_slug").join(teams, "chain_id").withColumnRenamed("key", "team_slug")
+    # The chosen chains' rows feed the header, the values and both files;
+    # they are one bounded table per team, so they are written once.
+    return rows.checkpoint()
 
 
-def seasons_from_rows(rows: DataFrame, strict: bool = True) -> DataFrame:
+def seasons_from_rows(rows: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean season rows from chain rows: header bound by name, header
-    repeats dropped, missing markers null, counting stats cast."""
+    repeats dropped, missing markers null, counting stats cast.  Columns
+    named in ``keep`` are carried along."""
     named = named_rows(rows)
-    return named.select("team_slug", *season_values(named, strict=strict))
+    return named.select("team_slug", *season_values(named, strict=strict), *keep)
 
 
 def season_rows(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame) -> DataFrame:
@@ -64,8 +68,98 @@ def stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame
     from pagegrid.operators.cleaning import chain_headers
     from pagegrid.sources.sinks import clean_file_lines, publish_lines, raw_grid_lines
 
-    rows = chosen_chain_rows(stat_pages, crawl_runs, key_lines).checkpoint()
+    rows = chosen_chain_rows(stat_pages, crawl_runs, key_lines)
     seasons = seasons_from_rows(rows).checkpoint()
     publish_lines(raw_grid_lines(rows), f"{out_root}/raw")
     publish_lines(clean_file_lines(rows, chain_headers(rows)), f"{out_root}/clean")
     return seasons
+
+
+def seasons_from_raw_files(records: DataFrame) -> DataFrame:
+    """Season rows from published raw grid files, read as records with their
+    header (``path, row_no, header, fields``): header repeats dropped, names
+    repaired, counting stats cast strictly.  Adds ``run`` and ``team_slug``
+    from the path."""
+    from pagegrid.sources.csvfiles import path_parts
+
+    named = records.withColumnRenamed("fields", "cells").withColumn(
+        "names", F.transform(clean_names(F.col("header")), F.lower)
+    ).where(~is_header_repeat(F.col("cells"), F.col("header")))
+    run, team = path_parts(F.col("path"))
+    values = season_values(named, tokens=())
+    return named.select(run.alias("run"), team.alias("team_slug"), "path", *values)
+
+
+def publish_cleansed(cleaned: DataFrame, root: str) -> None:
+    """Writes one clean CSV file (with header, most home runs first) per
+    source file, under ``root/run=<run>/team_slug=<team>/``."""
+    (
+        cleaned.drop("path")
+        .repartition("run", "team_slug")
+        .sortWithinPartitions("run", "team_slug", F.col("hr").desc())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("header", True)
+        .option("escape", '"')
+        .partitionBy("run", "team_slug")
+        .csv(root)
+    )
+
+
+def republish_by_key(new: DataFrame, existing: DataFrame, root: str) -> DataFrame:
+    """Merges a new season table into the published one by whole-team
+    replacement: teams with new rows get exactly those rows; every other
+    team keeps what was published.  Values are published as text.
+
+    ``existing`` is the published state (written first, so the job can run
+    from nothing); ``new`` then replaces its teams' partitions only, which
+    makes publishing twice the same as publishing once."""
+    from pagegrid.sources.sinks import publish_table
+
+    cols = ("player", "year", "g", "r", "h", "hr")
+    as_text = lambda df: df.select("team_slug", *[F.col(c).cast("string").alias(c) for c in cols])
+    publish_table(as_text(existing), root)
+    publish_table(as_text(new).checkpoint(), root)
+    spark = new.sparkSession
+    return spark.read.parquet(root).select("team_slug", *cols)
+
+
+def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame,
+                          root: str) -> DataFrame:
+    """The season ETL, rebuilding only teams whose chosen chain changed.
+
+    ``root/chains`` records, per team, the chain its published rows came
+    from; it is updated only after that team's rows and files are written,
+    so a run that stops midway is simply run again.  ``root/seasons`` holds
+    the typed season rows partitioned by team (with their chain), and the
+    raw and clean files go to ``root/raw`` and ``root/clean``.  The result
+    is the published season rows of every team's current chosen chain.
+    """
+    from pagegrid.operators.cleaning import chain_headers
+    from pagegrid.sources.sinks import clean_file_lines, publish_lines, publish_table, raw_grid_lines
+
+    spark = stat_pages.sparkSession
+    keys = distinct_keys(key_lines)
+    chains = crawl_chains(crawl_runs)
+    chosen = chosen_chain_crawls(crawl_runs, keys, chains)
+    current = chosen.select("team_slug", "chain_id").distinct().checkpoint()
+    record_path = f"{root}/chains"
+    try:
+        recorded = spark.read.parquet(record_path).select("team_slug", "chain_id")
+    except Exception:  # no run has published yet
+        recorded = spark.createDataFrame([], "team_slug string, chain_id bigint")
+    changed = current.join(recorded, ["team_slug", "chain_id"], "left_anti").checkpoint()
+    if changed.limit(1).count():
+        crawls = chosen.join(changed.select("chain_id"), "chain_id", "left_semi")
+        counted = counted_pages(stat_pages, crawls)
+        rows = union_rows(kept_pages(counted))
+        rows = rows.drop("team_slug").join(changed, "chain_id").checkpoint()
+        new_seasons = seasons_from_rows(rows, keep=("chain_id",)).checkpoint()
+        publish_table(new_seasons, f"{root}/seasons")
+        publish_lines(raw_grid_lines(rows), f"{root}/raw")
+        publish_lines(clean_file_lines(rows, chain_headers(rows)), f"{root}/clean")
+        publish_table(changed, record_path)
+    published = spark.read.parquet(f"{root}/seasons")
+    return published.join(current, ["team_slug", "chain_id"], "left_semi").select(
+        "team_slug", "player", "year", "g", "ab", "r", "h", "2b", "hr", "rbi", "avg"
+    )

@@ -64,3 +64,27 @@ def page_url_fanout(keys: DataFrame, last_page: int = LAST_PAGE,
         F.col("page_no").cast("int").alias("page_no"),
         F.concat(_fill(url_template)(F.col("key")), F.col("page_no").cast("string")).alias("url"),
     )
+
+
+# DuckDB statements of the key queries, over a view named team_keys; they
+# are an independent check of the Spark code above.  The strip pattern lists
+# Unicode white space and the separators U+001C..U+001F.
+_STRIP_SQL = (
+    "regexp_replace(line, '^[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}"
+    "\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g')"
+)
+SCAN_KEY_LIST_SQL = f"SELECT line_no, {_STRIP_SQL} AS key FROM team_keys"
+DISTINCT_KEYS_SQL = f"SELECT DISTINCT key FROM ({SCAN_KEY_LIST_SQL}) WHERE key <> ''"
+KEY_PATHS_SQL = f"""
+SELECT key,
+       'https://www.ballstats.example/' || key || '/stats/all-time-by-season?page=' AS url_template,
+       'data/' || key || '/stats_all-time-by-season.csv' AS raw_path,
+       'data/' || key || '/stats_clean.csv' AS clean_path
+FROM ({DISTINCT_KEYS_SQL})
+"""
+PAGE_URL_FANOUT_SQL = f"""
+SELECT key, CAST(p AS INTEGER) AS page_no,
+       'https://www.ballstats.example/' || key || '/stats/all-time-by-season?page=' || CAST(p AS VARCHAR) AS url
+FROM ({DISTINCT_KEYS_SQL}) AS k, range(1, 5000) AS t(p)
+"""
