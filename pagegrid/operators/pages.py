@@ -112,14 +112,13 @@ def counted_pages(stat_pages: DataFrame, crawl_chain: DataFrame,
 
 def with_stop_page(pages: DataFrame) -> DataFrame:
     """Adds ``stop_page``: the chain's smallest page without data (null when
-    every page has data).  An aggregate joined back, not a window, so one
-    chain never has to sit in one task."""
-    stops = (
-        pages.where(~F.col("has_data"))
-        .groupBy("chain_id")
-        .agg(F.min("page_no").alias("stop_page"))
-    )
-    return pages.join(stops, "chain_id", "left")
+    every page has data).
+
+    A window over one chain's pages: a chain holds at most the crawl's page
+    limit of pages, whatever the size of its team, and the window reads the
+    parsed pages once (a join back of an aggregate would read them twice)."""
+    w = Window.partitionBy("chain_id")
+    return pages.withColumn("stop_page", F.min(F.when(~F.col("has_data"), F.col("page_no"))).over(w))
 
 
 def kept_pages(counted: DataFrame) -> DataFrame:
@@ -144,19 +143,16 @@ def union_rows(kept: DataFrame) -> DataFrame:
     """All table rows of the kept pages, appended in page order:
     ``chain_id, seq, page_no, row_no, cells, team_slug``.
 
-    ``seq`` numbers a chain's rows from 0 with no gaps.  Each page's offset
-    is a running sum over the chain's pages (one small row per page), so the
-    row explode itself needs no window over the whole chain.
+    ``seq`` numbers a chain's rows from 0 with no gaps: each page's offset is
+    a running sum of row counts over the chain's earlier pages (a window over
+    one chain's pages, bounded by the page limit), then the page's rows are
+    exploded in place.
     """
-    sized = kept.where(F.col("rows").isNotNull()).withColumn("n_rows", F.size("rows"))
-    per_page = sized.select("chain_id", "page_no", "n_rows")
-    w = Window.partitionBy("chain_id").orderBy("page_no").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_page.select(
-        "chain_id", "page_no", F.coalesce(F.sum("n_rows").over(w), F.lit(0)).alias("offset")
+    w = Window.partitionBy("chain_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    sized = kept.where(F.col("rows").isNotNull()).withColumn(
+        "offset", F.coalesce(F.sum(F.size("rows")).over(w), F.lit(0))
     )
-    rows = sized.join(offsets, ["chain_id", "page_no"]).select(
+    rows = sized.select(
         "chain_id", "page_no", "team_slug", "offset", F.posexplode("rows").alias("row_no", "cells")
     )
     return rows.select(

@@ -260,6 +260,10 @@ def shared_player_counts_all_pairs(spark, data_dir):
     return A.shared_player_counts(seasons(spark, data_dir))
 
 
+def approx_shared_player_counts(spark, data_dir):
+    return A.approx_shared_player_counts(seasons(spark, data_dir))
+
+
 def approx_distinct_players(spark, data_dir):
     return A.approx_distinct_players(seasons(spark, data_dir))
 

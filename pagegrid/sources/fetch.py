@@ -1,0 +1,114 @@
+"""Fetching pages into a landed table, as Spark jobs.
+
+Two fetchers, both ``mapInPandas`` over a small table of work:
+
+* ``fetch_pages`` walks each key's pages from 1 and stops at the first page
+  without data (no table, a table of at most one row, a 404 or a missing
+  file).  The page count is unknown up front, so the walk for one key runs
+  inside one task; the number of partitions caps the concurrent requests.
+  Other errors are retried, then fail the job, so an outage cannot publish
+  a short table.
+* ``fetch_url_list`` fetches a fixed list of URLs and records failures in an
+  ``error`` column; ``skip_failures`` drops them.
+
+Fetching has side effects and a task may run again, so land the result
+(write it) before anything else reads it.  The fetch function can be
+replaced, which is how tests run without a network.
+"""
+
+from __future__ import annotations
+
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagegrid.functions.html import first_table_rows
+
+PAGE_SCHEMA = "team_slug string, page_no int, url string, status int, html string, error string"
+URL_SCHEMA = "url string, status int, html string, error string"
+
+Fetcher = Callable[[str, dict], tuple[int | None, str | None, str | None]]
+
+
+def urllib_fetch(url: str, headers: dict, timeout: float = 30.0) -> tuple[int | None, str | None, str | None]:
+    """(status, body, error) of one GET; ``file://`` URLs read local files.
+    The body is decoded by its declared charset, else as UTF-8."""
+    request = urllib.request.Request(url, headers=headers or {})
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            raw = response.read()
+            charset = response.headers.get_content_charset() or "utf-8"
+            status = getattr(response, "status", None) or 200
+            return status, raw.decode(charset, errors="replace"), None
+    except urllib.error.HTTPError as exc:
+        return exc.code, None, f"HTTP {exc.code} {exc.reason}"
+    except urllib.error.URLError as exc:
+        reason = exc.reason
+        if isinstance(reason, FileNotFoundError):
+            return 404, None, f"missing file: {reason.filename}"
+        return None, None, f"connection error: {reason}"
+    except OSError as exc:
+        return None, None, f"read error: {exc}"
+
+
+def _has_data(html: str | None) -> bool:
+    rows = first_table_rows(html)
+    return rows is not None and len(rows) > 1
+
+
+def fetch_pages(keys: DataFrame, url_template: str, last_page: int = 4999,
+                headers: dict | None = None, fetch: Fetcher | None = None,
+                retries: int = 2, backoff: float = 1.0, partitions: int | None = None) -> DataFrame:
+    """Walks each key's pages (``key`` column) and returns one row per page
+    fetched, the empty page that ends the list included.
+
+    ``url_template`` holds ``KEY``; the page number is appended."""
+    fetch = fetch or urllib_fetch
+    headers = dict(headers or {})
+    before, after = url_template.split("KEY")
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for key in batch["key"]:
+                for page_no in range(1, last_page + 1):
+                    url = f"{before}{key}{after}{page_no}"
+                    for attempt in range(retries + 1):
+                        status, html, error = fetch(url, headers)
+                        if status == 200 or status == 404:
+                            break
+                        time.sleep(backoff * attempt)
+                    else:
+                        raise RuntimeError(f"giving up on {url}: {error}")
+                    out.append((key, page_no, url, status, html, error))
+                    if status == 404 or not _has_data(html):
+                        break
+            yield pd.DataFrame(out, columns=["team_slug", "page_no", "url", "status", "html", "error"])
+
+    work = keys.select("key").distinct()
+    work = work.repartition(partitions or work.sparkSession.sparkContext.defaultParallelism, "key")
+    return work.mapInPandas(walk, PAGE_SCHEMA)
+
+
+def fetch_url_list(urls: DataFrame, headers: dict | None = None,
+                   fetch: Fetcher | None = None) -> DataFrame:
+    """Fetches every ``url``; a failure gives a row with ``error`` set."""
+    fetch = fetch or urllib_fetch
+    headers = dict(headers or {})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(u, *fetch(u, headers)) for u in batch["url"]]
+            yield pd.DataFrame(rows, columns=["url", "status", "html", "error"])
+
+    return urls.select("url").mapInPandas(run, URL_SCHEMA)
+
+
+def skip_failures(pages: DataFrame) -> DataFrame:
+    """Keeps successful fetches with a body (the skip-on-error policy)."""
+    return pages.where(F.col("error").isNull() & (F.col("status") == 200) & F.col("html").isNotNull())

@@ -1,0 +1,44 @@
+"""Fetching from file:// URLs; the pages are made up for the test."""
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from pagegrid.sources.fetch import fetch_pages, fetch_url_list, skip_failures
+
+TABLE = "<html><body><table><tr><th>A</th></tr>{rows}</table></body></html>"
+
+
+def write_site():
+    root = tempfile.mkdtemp(prefix="pagegrid-site-")
+    pages = {
+        ("alpha", 1): TABLE.format(rows="<tr><td>1</td></tr>"),
+        ("alpha", 2): TABLE.format(rows="<tr><td>2</td></tr>"),
+        ("alpha", 3): TABLE.format(rows=""),
+        ("alpha", 4): TABLE.format(rows="<tr><td>stray</td></tr>"),
+        ("beta", 1): TABLE.format(rows="<tr><td>1</td></tr>"),
+    }
+    for (key, page_no), html in pages.items():
+        os.makedirs(f"{root}/{key}", exist_ok=True)
+        with open(f"{root}/{key}/page{page_no}", "w") as f:
+            f.write(html)
+    return root
+
+
+def test_fetch_pages_walks_to_the_end(spark):
+    root = write_site()
+    keys = spark.createDataFrame([("alpha",), ("beta",), ("gamma",)], "key string")
+    pages = fetch_pages(keys, f"file://{root}/KEY/page", last_page=10, retries=0, backoff=0).collect()
+    got = sorted((r.team_slug, r.page_no, r.status) for r in pages)
+    assert got == [("alpha", 1, 200), ("alpha", 2, 200), ("alpha", 3, 200),
+                   ("beta", 1, 200), ("beta", 2, 404), ("gamma", 1, 404)]
+
+
+def test_fetch_url_list_skips_failures(spark):
+    root = write_site()
+    urls = spark.createDataFrame([(f"file://{root}/alpha/page1",), (f"file://{root}/nope",)], "url string")
+    fetched = fetch_url_list(urls)
+    assert fetched.where(F.col("error").isNotNull()).count() == 1
+    kept = skip_failures(fetched).collect()
+    assert [r.url for r in kept] == [f"file://{root}/alpha/page1"]
