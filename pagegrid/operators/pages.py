@@ -68,15 +68,19 @@ def page_attempts(stat_pages: DataFrame, crawl_chain: DataFrame) -> DataFrame:
     status-200 attempt with the latest ``fetched_at`` (then larger id), null
     when no attempt succeeded.
     """
-    per_crawl = (
-        fetch_attempts(stat_pages)
-        .groupBy("crawl_id", "page_no")
-        .agg(
-            F.first("team_slug").alias("team_slug"),
-            F.max(F.when(F.col("status") == 200, F.struct("fetched_at", "fetch_id"))).alias("best"),
-            F.count("*").alias("attempts"),
-            F.count(F.when(F.col("status").isNull() | (F.col("status") != 200), 1)).alias("failures"),
-        )
+    # Copies of a fetch share its crawl and page, so one shuffle on
+    # (crawl_id, page_no) serves both the dedupe and the per-page counts.
+    meta = stat_pages.select(*_META).repartition("crawl_id", "page_no")
+    distinct = meta.groupBy("crawl_id", "page_no", "fetch_id").agg(
+        F.first("team_slug").alias("team_slug"),
+        F.first("fetched_at").alias("fetched_at"),
+        F.first("status").alias("status"),
+    )
+    per_crawl = distinct.groupBy("crawl_id", "page_no").agg(
+        F.first("team_slug").alias("team_slug"),
+        F.max(F.when(F.col("status") == 200, F.struct("fetched_at", "fetch_id"))).alias("best"),
+        F.count("*").alias("attempts"),
+        F.count(F.when(F.col("status").isNull() | (F.col("status") != 200), 1)).alias("failures"),
     )
     return (
         per_crawl.join(crawl_chain.select("crawl_id", "chain_id"), "crawl_id")
