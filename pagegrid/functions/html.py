@@ -368,6 +368,35 @@ def table_rows(html: Column) -> Column:
     return _first_table_rows_udf(html)
 
 
+TABLE_SHAPE = T.StructType([
+    T.StructField("n_tr", T.IntegerType()),
+    T.StructField("header", T.ArrayType(T.StringType())),
+])
+
+
+def _shape(html: str | None) -> dict | None:
+    rows = first_table_rows(html)
+    if rows is None:
+        return None
+    return {"n_tr": len(rows), "header": rows[0] if rows else None}
+
+
+@F.pandas_udf(TABLE_SHAPE)
+def _table_shape_udf(html: pd.Series) -> pd.DataFrame:
+    shapes = [_shape(h) for h in html]
+    return pd.DataFrame({
+        "n_tr": pd.array([s["n_tr"] if s else None for s in shapes], dtype="Int32"),
+        "header": [s["header"] if s else None for s in shapes],
+    })
+
+
+def table_shape(html: Column) -> Column:
+    """STRUCT<n_tr INT, header ARRAY<STRING>> of the first table: its row
+    count and first row.  Null fields without a table.  For jobs that need
+    only these, so the full rows never leave the task."""
+    return _table_shape_udf(html)
+
+
 @F.pandas_udf(T.StringType())
 def _lead_text_udf(html: pd.Series, tag: pd.Series) -> pd.Series:
     return pd.Series([lead_text(h, t) for h, t in zip(html, tag)], dtype=object)

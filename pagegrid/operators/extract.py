@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pagegrid.functions.html import element_lead_text, head_lead_text
 from pagegrid.functions.text import NULL_TOKENS, null_tokens
-from pagegrid.operators.pages import parsed_fetches
+from pagegrid.operators.pages import fetch_shapes, parsed_fetches
 
 
 def html_table_rows(stat_pages: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def header_layouts(stat_pages: DataFrame) -> DataFrame:
     """Distinct scraped header rows (row 0 of every first table with two or
     more rows) with how many pages, crawls and teams use each, and when it
     was first and last seen."""
-    parsed = parsed_fetches(stat_pages).where(F.size("rows") >= 2)
-    return parsed.groupBy(F.col("rows")[0].alias("header")).agg(
+    shaped = fetch_shapes(stat_pages).where(F.col("n_tr") >= 2)
+    return shaped.groupBy("header").agg(
         F.count("*").alias("pages"),
         F.countDistinct("crawl_id").alias("crawls"),
         F.countDistinct("team_slug").alias("teams"),

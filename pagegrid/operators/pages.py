@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagegrid.functions.html import table_rows
+from pagegrid.functions.html import table_rows, table_shape
 
 _META = ("fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "status")
 
@@ -60,6 +60,22 @@ def parsed_fetches(stat_pages: DataFrame, crawls: DataFrame | None = None) -> Da
     return parsed.dropDuplicates(["fetch_id"])
 
 
+def fetch_shapes(stat_pages: DataFrame, crawls: DataFrame | None = None) -> DataFrame:
+    """Like ``parsed_fetches`` but with only the first table's row count
+    (``n_tr``, null without a table) and first row (``header``), for jobs
+    that look at page sizes and layouts, not cell values."""
+    ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select(
+        "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "html"
+    )
+    if crawls is not None:
+        ok = ok.join(crawls.select("crawl_id").distinct(), "crawl_id", "left_semi")
+    ok = spread_for_python(ok)
+    shaped = ok.select(
+        "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", table_shape(F.col("html")).alias("t")
+    ).select("fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "t.n_tr", "t.header")
+    return shaped.dropDuplicates(["fetch_id"])
+
+
 def page_attempts(stat_pages: DataFrame, crawl_chain: DataFrame) -> DataFrame:
     """Per chain and page: the counting attempt and attempt counts.
 

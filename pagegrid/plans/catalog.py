@@ -142,7 +142,7 @@ def invalid_stat_cells(spark, data_dir):
 
 def crawl_completeness(spark, data_dir):
     pages, runs = _tables(spark, data_dir, "stat_pages", "crawl_runs")
-    parsed = P.parsed_fetches(pages).select("fetch_id", F.coalesce(F.size("rows") >= 2, F.lit(False)).alias("has_data"))
+    parsed = P.fetch_shapes(pages).select("fetch_id", F.coalesce(F.col("n_tr") >= 2, F.lit(False)).alias("has_data"))
     return M.crawl_completeness(runs, P.fetch_attempts(pages), parsed)
 
 
@@ -164,7 +164,7 @@ def pagination_check(spark, data_dir):
 def resume_crawl_plan(spark, data_dir):
     pages, runs = _tables(spark, data_dir, "stat_pages", "crawl_runs")
     chains = K.crawl_chains(runs)
-    parsed = P.parsed_fetches(pages, chains).where(F.size("rows") >= 2)
+    parsed = P.fetch_shapes(pages, chains).where(F.col("n_tr") >= 2)
     data_pages = parsed.join(chains.select("crawl_id", "chain_id"), "crawl_id").select("chain_id", "page_no")
     return K.resume_crawl_plan(runs, data_pages, chains)
 
