@@ -150,42 +150,128 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <![^>]*(?:>|\Z)
       | <\?[^>]*(?:>|\Z)
-      | <(/?)([a-zA-Z][^\t\n\f\r />\x00]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
+      | <(/?)([a-zA-Z][^\t\n\f\r />\x00]*)([^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*)>
     """,
     re.S | re.X,
 )
 _RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in _IGNORED_TEXT}
 
 
-def _feed_regex(html: str, builder) -> None:
-    """Drives ``builder`` with tokens found by ``_TOKEN``.  Script and style
-    content is raw text up to its end tag and is skipped."""
+# Every piece of markup inside a table, for one ``findall`` pass: a text run,
+# a comment, a whole script or style element (raw text up to its end tag), a
+# declaration or processing instruction, a start or end tag, or a stray "<"
+# that starts no tag and so is text.
+_PIECES = re.compile(
+    r"""([^<]+)
+      | (<!--.*?(?:-->|\Z))
+      | (<(?i:script)(?=[\t\n\f\r />])[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*>.*?(?:</(?i:script)\s*>|\Z)
+        |<(?i:style)(?=[\t\n\f\r />])[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*>.*?(?:</(?i:style)\s*>|\Z))
+      | (<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z))
+      | <(/?)([a-zA-Z][^\t\n\f\r />\x00]*)[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*>
+      | (<)
+    """,
+    re.S | re.X,
+)
+
+
+def _first_table_regex(html: str) -> list[list[str]] | None:
+    """The first table's rows, with the same rules as ``_FirstTableBuilder``,
+    as one ``findall`` over the table's markup (the fast path).
+
+    The stack holds tag names only; cells and rows are lists reached from
+    parallel stack slots.  Declarations do not end a text node; comments,
+    tags and script or style elements do."""
     pos = 0
-    n = len(html)
-    while pos < n:
-        m = _TOKEN.search(html, pos)
+    search = _TOKEN.search
+    # Up to the first table start: only comments, raw text and tables matter.
+    while True:
+        m = search(html, pos)
         if m is None:
-            builder.text(unescape(html[pos:]))
-            return
-        if m.start() > pos:
-            builder.text(unescape(html[pos : m.start()]))
+            return None
         pos = m.end()
         name = m.group(2)
-        if name is None:
-            if html.startswith("<!--", m.start()):
-                builder.comment()
+        if name is None or m.group(1):
             continue
         tag = name.lower()
-        if m.group(1):
-            builder.end(tag)
-            continue
-        builder.start(tag)
+        if tag == "table":
+            break
         if tag in _RAW_END:
             close = _RAW_END[tag].search(html, pos)
-            stop = close.start() if close else n
-            pos = close.end() if close else n
-            del stop
-            builder.end(tag)
+            if close is None:
+                return None
+            pos = close.end()
+    stack = ["table"]
+    parts_of: list = [None]
+    cells_of: list = [None]
+    rows: list[list[list[str]]] = []
+    pending: list[str] = []
+
+    def flush():
+        piece = "".join(pending)
+        pending.clear()
+        if "&" in piece:
+            piece = unescape(piece)
+        piece = piece.strip()
+        if piece:
+            for parts in parts_of:
+                if parts is not None:
+                    parts.append(piece)
+
+    for text, comment, raw, decl, slash, name, stray in _PIECES.findall(html, pos):
+        if text or stray:
+            pending.append(text or stray)
+            continue
+        if decl:
+            continue
+        if pending:
+            flush()
+        if comment or raw:
+            continue
+        tag = name.lower()
+        if slash:
+            if tag in _RAW_END:
+                continue
+            for i in range(len(stack) - 1, -1, -1):
+                here = stack[i]
+                if here == tag:
+                    del stack[i:], parts_of[i:], cells_of[i:]
+                    break
+                if here == "table":
+                    break
+            if not stack:
+                break
+            continue
+        if tag in VOID_ELEMENTS:
+            continue
+        if tag == "tr" or tag == "td" or tag == "th":
+            closes = ("tr",) if tag == "tr" else ("td", "th")
+            i = len(stack) - 1
+            while i >= 0 and stack[i] != "table":
+                if stack[i] in closes:
+                    del stack[i:], parts_of[i:], cells_of[i:]
+                    break
+                i -= 1
+        if tag == "tr":
+            cells: list[list[str]] = []
+            rows.append(cells)
+            stack.append(tag)
+            parts_of.append(None)
+            cells_of.append(cells)
+        elif tag == "td" or tag == "th":
+            parts: list[str] = []
+            for open_cells in cells_of:
+                if open_cells is not None:
+                    open_cells.append(parts)
+            stack.append(tag)
+            parts_of.append(parts)
+            cells_of.append(None)
+        else:
+            stack.append(tag)
+            parts_of.append(None)
+            cells_of.append(None)
+    if pending and stack:
+        flush()
+    return [["".join(parts) for parts in row] for row in rows]
 
 
 class _StdlibDriver(HTMLParser):
@@ -219,14 +305,13 @@ def first_table_rows(html: str | None, tokenizer: str = "regex") -> list[list[st
     ``tokenizer`` is ``"regex"`` (fast) or ``"stdlib"`` (``html.parser``)."""
     if html is None:
         return None
+    if tokenizer != "stdlib":
+        return _first_table_regex(html)
     builder = _FirstTableBuilder()
     try:
-        if tokenizer == "stdlib":
-            driver = _StdlibDriver(builder)
-            driver.feed(html)
-            driver.close()
-        else:
-            _feed_regex(html, builder)
+        driver = _StdlibDriver(builder)
+        driver.feed(html)
+        driver.close()
         builder.flush()
     except _StopParsing:
         pass
