@@ -233,3 +233,12 @@ def approx_shared_player_counts(seasons: DataFrame, k: int = 4096) -> DataFrame:
     return joined.select("team_a", "team_b", F.round(estimate).cast("long").alias("shared_est")).where(
         F.col("shared_est") > 0
     )
+
+
+def label_metric_by_key(records: DataFrame, key_value: str, key: str = "team_slug",
+                        metric: str = "hr_record", label: str = "{key} HR record per year") -> DataFrame:
+    """One key's records, with the metric column named after the key (for a
+    report that shows one team at a time): ``year, <key> HR record per year``."""
+    return records.where(F.col(key) == key_value).select(
+        "year", F.col(metric).alias(label.format(key=key_value))
+    )

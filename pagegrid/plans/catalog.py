@@ -228,6 +228,10 @@ def top_record_years(spark, data_dir):
     return A.top_record_years(A.max_by_group(seasons(spark, data_dir)), TOP_K)
 
 
+def label_metric_by_key(spark, data_dir):
+    return A.label_metric_by_key(A.max_by_group(seasons(spark, data_dir)), LEFT_TEAM)
+
+
 def sort_within_key(spark, data_dir):
     return A.sort_within_key(seasons(spark, data_dir))
 

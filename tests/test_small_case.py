@@ -95,6 +95,9 @@ def test_seasons_and_leaderboards(tables):
     records = A.max_by_group(seasons)
     assert sorted(map(tuple, records.collect())) == [("alpha", "2001", 48), ("alpha", "2002", 30),
                                                      ("beta", "2004", 41), ("beta", "2005", 12)]
+    labelled = A.label_metric_by_key(records, "beta")
+    assert labelled.columns == ["year", "beta HR record per year"]
+    assert sorted(map(tuple, labelled.collect())) == [("2004", 41), ("2005", 12)]
     top = A.top_record_years(records, 1)
     assert sorted((r.team_slug, r.year, r.hr_record) for r in top.collect()) == [("alpha", "2001", 48),
                                                                                 ("beta", "2004", 41)]
