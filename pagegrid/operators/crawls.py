@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagegrid.session import shared_dir
+from pagegrid.session import materialize
 
 _MAX_ROUNDS = 64
 
@@ -37,17 +37,16 @@ def crawl_chains(crawl_runs: DataFrame) -> DataFrame:
     out = roots.join(last, "chain_id").select(
         "crawl_id", "chain_id", F.col("depth").cast("int").alias("depth"), "chain_outcome"
     )
-    # One row per crawl: small, and reused by every page-level plan, so it
-    # is written once to the shared folder and read back as a short plan.
-    shared_dir(crawl_runs.sparkSession)
-    return out.checkpoint(eager=True)
+    # The pointer table under it is already materialized by the convergence
+    # check, so this stays a short lazy plan over one row per crawl.
+    return out
 
 
 def resolve_roots(crawl_runs: DataFrame) -> DataFrame:
     """``crawl_id, chain_id, depth`` by pointer jumping until no pointer moves.
 
     Each round is one self-join; a count of moved pointers decides whether
-    another round is needed.  The pointer table is checkpointed to the shared
+    another round is needed.  The pointer table is written to the shared
     folder every few rounds so the lineage stays short.
     """
     spark = crawl_runs.sparkSession
@@ -66,8 +65,7 @@ def resolve_roots(crawl_runs: DataFrame) -> DataFrame:
             (F.col("b.anc").isNotNull() & (F.col("b.anc") != F.col("a.anc"))).alias("moved"),
         )
         if round_no % 4 == 0:
-            shared_dir(spark)
-            step = step.checkpoint(eager=True)
+            step = materialize(step, "crawl-pointers")
         else:
             step = step.persist()
         moved = step.where("moved").limit(1).count()
@@ -132,8 +130,9 @@ def chosen_chain_crawls(crawl_runs: DataFrame, keys: DataFrame | None = None,
     chosen = latest_complete_crawl(crawl_runs, chains).select("team_slug", "chain_id")
     if keys is not None:
         chosen = chosen.join(keys.select(F.col("key").alias("team_slug")), "team_slug", "left_semi")
-    shared_dir(crawl_runs.sparkSession)
-    return chains.select("crawl_id", "chain_id").join(chosen, "chain_id").checkpoint(eager=True)
+    # A few rows per team, used three times by every page plan (attempts,
+    # the parse filter and the team names): written once and read back.
+    return materialize(chains.select("crawl_id", "chain_id").join(chosen, "chain_id"), "chosen-crawls")
 
 
 def resume_crawl_plan(crawl_runs: DataFrame, data_pages: DataFrame,

@@ -26,15 +26,17 @@ def fetch_attempts(stat_pages: DataFrame) -> DataFrame:
     return stat_pages.select(*_META).dropDuplicates(["fetch_id"])
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
+def spread_for_python(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spreads rows over all cores before Python-side work when the input
-    has fewer partitions than the cluster has cores.
+    scan has fewer partitions than the cluster has cores.
 
     A large input is split by the file scan into many partitions and is
     left alone (no shuffle of the markup); a small input with few row
-    groups would otherwise run its parse in a handful of tasks."""
+    groups would otherwise run its parse in a handful of tasks.  ``scan``
+    is the plain scan under ``df`` (its split count is known without
+    running anything)."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if (scan if scan is not None else df).rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -50,9 +52,10 @@ def parsed_fetches(stat_pages: DataFrame, crawls: DataFrame | None = None) -> Da
     ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "html"
     )
+    scan = ok
     if crawls is not None:
         ok = ok.join(crawls.select("crawl_id").distinct(), "crawl_id", "left_semi")
-    ok = spread_for_python(ok)
+    ok = spread_for_python(ok, scan)
     parsed = ok.select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at",
         table_rows(F.col("html")).alias("rows"),
@@ -67,9 +70,10 @@ def fetch_shapes(stat_pages: DataFrame, crawls: DataFrame | None = None) -> Data
     ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "html"
     )
+    scan = ok
     if crawls is not None:
         ok = ok.join(crawls.select("crawl_id").distinct(), "crawl_id", "left_semi")
-    ok = spread_for_python(ok)
+    ok = spread_for_python(ok, scan)
     shaped = ok.select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", table_shape(F.col("html")).alias("t")
     ).select("fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "t.n_tr", "t.header")

@@ -26,7 +26,7 @@ from pagegrid.operators import extract as X
 from pagegrid.operators import monitoring as M
 from pagegrid.operators import pages as P
 from pagegrid.plans import etl as E
-from pagegrid.session import table_path, work_path
+from pagegrid.session import materialize, table_path, work_path
 from pagegrid.sources import csvfiles as V
 from pagegrid.sources import keys as S
 from pagegrid.sources import sinks as W
@@ -110,7 +110,7 @@ def union_pages(spark, data_dir):
 
 
 def cells_to_columns(spark, data_dir):
-    rows = _all_rows(spark, data_dir).select("chain_id", "seq", "cells").checkpoint()
+    rows = materialize(_all_rows(spark, data_dir).select("chain_id", "seq", "cells"), "chain-rows")
     width = rows.agg(F.max(F.size("cells"))).first()[0] or 0
     return rows.select("chain_id", "seq", *[F.get("cells", i).alias(f"_c{i}") for i in range(width)])
 
@@ -310,7 +310,7 @@ def _raw_file_seasons(spark, data_dir):
 
 
 def cleanse_raw_files(spark, data_dir):
-    cleaned = _raw_file_seasons(spark, data_dir).checkpoint()
+    cleaned = materialize(_raw_file_seasons(spark, data_dir), "raw-file-seasons")
     E.publish_cleansed(cleaned, _out(spark, data_dir, "cleanse_raw_files"))
     return cleaned.drop("path")
 
@@ -344,15 +344,15 @@ def _chosen_rows(spark, data_dir):
 
 
 def sink_raw_csv(spark, data_dir):
-    lines = W.raw_grid_lines(_chosen_rows(spark, data_dir)).checkpoint()
+    lines = materialize(W.raw_grid_lines(_chosen_rows(spark, data_dir)), "raw-lines")
     W.publish_lines(lines, _out(spark, data_dir, "raw"))
     return lines
 
 
 def sink_clean_csv(spark, data_dir):
     rows = _chosen_rows(spark, data_dir)
-    E.seasons_from_rows(rows).checkpoint()  # the strict check runs before writing
-    lines = W.clean_file_lines(rows, C.chain_headers(rows)).checkpoint()
+    E.seasons_from_rows(rows).write.format("noop").mode("overwrite").save()  # strict check before writing
+    lines = materialize(W.clean_file_lines(rows, C.chain_headers(rows)), "clean-lines")
     W.publish_lines(lines, _out(spark, data_dir, "clean"))
     return lines
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pagegrid.operators.cleaning import clean_names, is_header_repeat, named_rows, season_values
 from pagegrid.operators.crawls import chosen_chain_crawls, crawl_chains
 from pagegrid.operators.pages import counted_pages, kept_pages, union_rows
+from pagegrid.session import materialize
 from pagegrid.sources.keys import distinct_keys
 
 SEASON_SCHEMA = (
@@ -37,8 +38,9 @@ def chosen_chain_rows(stat_pages: DataFrame, crawl_runs: DataFrame,
     teams = chosen.select("chain_id", F.col("team_slug").alias("key")).distinct()
     rows = rows.drop("team_slug").join(teams, "chain_id").withColumnRenamed("key", "team_slug")
     # The chosen chains' rows feed the header, the values and both files;
-    # they are one bounded table per team, so they are written once.
-    return rows.checkpoint()
+    # they are one bounded table per team, so they are written once to the
+    # shared folder and read back.
+    return materialize(rows, "chain-rows")
 
 
 def seasons_from_rows(rows: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,15 +63,15 @@ def stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame
     first) under ``out_root/clean/team_slug=<key>/``.  Only the teams with
     rows are replaced; a key without pages publishes nothing.
 
-    The chain rows are checkpointed to the shared folder once and feed both
-    files and the returned table.  The strict integer check runs (and fails
+    The chain rows are written once to the shared folder and feed both files
+    and the returned table.  The strict integer check runs (and fails
     the job) before any file is written.
     """
     from pagegrid.operators.cleaning import chain_headers
     from pagegrid.sources.sinks import clean_file_lines, publish_lines, raw_grid_lines
 
     rows = chosen_chain_rows(stat_pages, crawl_runs, key_lines)
-    seasons = seasons_from_rows(rows).checkpoint()
+    seasons = materialize(seasons_from_rows(rows), "seasons")
     publish_lines(raw_grid_lines(rows), f"{out_root}/raw")
     publish_lines(clean_file_lines(rows, chain_headers(rows)), f"{out_root}/clean")
     return seasons
@@ -119,7 +121,7 @@ def republish_by_key(new: DataFrame, existing: DataFrame, root: str) -> DataFram
     cols = ("player", "year", "g", "r", "h", "hr")
     as_text = lambda df: df.select("team_slug", *[F.col(c).cast("string").alias(c) for c in cols])
     publish_table(as_text(existing), root)
-    publish_table(as_text(new).checkpoint(), root)
+    publish_table(materialize(as_text(new), "republish"), root)
     spark = new.sparkSession
     return spark.read.parquet(root).select("team_slug", *cols)
 
@@ -142,19 +144,19 @@ def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_line
     keys = distinct_keys(key_lines)
     chains = crawl_chains(crawl_runs)
     chosen = chosen_chain_crawls(crawl_runs, keys, chains)
-    current = chosen.select("team_slug", "chain_id").distinct().checkpoint()
+    current = materialize(chosen.select("team_slug", "chain_id").distinct(), "chosen-chains")
     record_path = f"{root}/chains"
     try:
         recorded = spark.read.parquet(record_path).select("team_slug", "chain_id")
     except Exception:  # no run has published yet
         recorded = spark.createDataFrame([], "team_slug string, chain_id bigint")
-    changed = current.join(recorded, ["team_slug", "chain_id"], "left_anti").checkpoint()
+    changed = materialize(current.join(recorded, ["team_slug", "chain_id"], "left_anti"), "changed-chains")
     if changed.limit(1).count():
         crawls = chosen.join(changed.select("chain_id"), "chain_id", "left_semi")
         counted = counted_pages(stat_pages, crawls)
         rows = union_rows(kept_pages(counted))
-        rows = rows.drop("team_slug").join(changed, "chain_id").checkpoint()
-        new_seasons = seasons_from_rows(rows, keep=("chain_id",)).checkpoint()
+        rows = materialize(rows.drop("team_slug").join(changed, "chain_id"), "chain-rows")
+        new_seasons = materialize(seasons_from_rows(rows, keep=("chain_id",)), "seasons")
         publish_table(new_seasons, f"{root}/seasons")
         publish_lines(raw_grid_lines(rows), f"{root}/raw")
         publish_lines(clean_file_lines(rows, chain_headers(rows)), f"{root}/clean")

@@ -67,3 +67,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df, label: str):
+    """Writes ``df`` once as a Parquet table under the shared folder and
+    returns a read of it.  This cuts the lineage (a lost executor costs a
+    re-read, not a recompute) and computes the data exactly once; the table
+    name is unique per call, so concurrent jobs never share one."""
+    import uuid
+
+    spark = df.sparkSession
+    path = work_path(spark, "tables", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
