@@ -335,7 +335,8 @@ def yearly_hr_records(spark, data_dir):
 
 def shared_players_report(spark, data_dir):
     table = _latest_clean(spark, data_dir, with_keys=False)
-    return A.latest_shared_players(A.join_shared_players(table, LEFT_TEAM, RIGHT_TEAM), PAIRS_K)
+    top = A.latest_shared_players(A.join_shared_players(table, LEFT_TEAM, RIGHT_TEAM), PAIRS_K)
+    return top.select("pos", *[c for c in top.columns if c != "pos"])
 
 
 def _chosen_rows(spark, data_dir):
