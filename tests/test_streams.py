@@ -31,3 +31,13 @@ def test_restart_lands_each_fetch_once(spark, sf001):
     assert landed.count() == landed.select("fetch_id").distinct().count() == pages.select("fetch_id").distinct().count()
     assert bag(spark_rows(spark.read.parquet(rows_table), ["fetch_id", "row_no", "cells"])) == bag(
         spark_rows(html_table_rows(pages), ["fetch_id", "row_no", "cells"]))
+
+
+def test_bounded_dedupe_gives_the_same_rows(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/stat_pages.parquet")
+    work = tempfile.mkdtemp(prefix="pagegrid-stream-")
+    pages.unionByName(pages.limit(7)).write.parquet(f"{work}/in")
+    stream = read_fetch_stream(spark, f"{work}/in", schema=pages.schema)
+    land_fetches(stream, f"{work}/landed", f"{work}/ck", within="2 days")
+    landed = spark.read.parquet(f"{work}/landed")
+    assert landed.count() == pages.select("fetch_id").distinct().count()
