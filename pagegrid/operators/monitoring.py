@@ -28,11 +28,13 @@ def fetch_error_summary(attempts: DataFrame) -> DataFrame:
 def late_landings(stat_pages: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Fetches that landed more than ``threshold_seconds`` after the fetch,
     with the delay in whole seconds, rounded down."""
+    # Copies of a fetch are equal rows, so filtering before the dedupe is
+    # the same and sends only late fetches through the shuffle.
     micros = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-    distinct = stat_pages.select("fetch_id", "team_slug", "fetched_at", "landed_at").dropDuplicates(["fetch_id"])
-    return distinct.where(micros > threshold_seconds * 1_000_000).select(
+    late = stat_pages.where(micros > threshold_seconds * 1_000_000).select(
         "fetch_id", "team_slug", "fetched_at", F.floor(micros / F.lit(1_000_000)).cast("long").alias("lag_seconds")
     )
+    return late.dropDuplicates(["fetch_id"])
 
 
 def crawl_completeness(crawl_runs: DataFrame, attempts: DataFrame, page_data: DataFrame) -> DataFrame:
@@ -85,11 +87,9 @@ def pagination_check(kept: DataFrame, chosen: DataFrame, page_size: int = 25) ->
 
 def probe_failures(probes: DataFrame) -> DataFrame:
     """Probe requests a skip-on-error fetch leaves out, with the reason."""
-    bad = probes.dropDuplicates(["probe_id"]).where(
-        F.col("status").isNull() | (F.col("status") != 200) | F.col("html").isNull()
-    )
+    bad = probes.where(F.col("status").isNull() | (F.col("status") != 200) | F.col("html").isNull())
     reason = F.coalesce(F.col("error"), F.concat(F.lit("HTTP "), F.col("status").cast("string")))
-    return bad.select("probe_id", "url", "status", reason.alias("reason"))
+    return bad.select("probe_id", "url", "status", reason.alias("reason")).dropDuplicates(["probe_id"])
 
 
 def team_key_coverage(keys: DataFrame, crawl_runs: DataFrame, chain_summary: DataFrame) -> DataFrame:
