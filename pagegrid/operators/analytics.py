@@ -97,10 +97,13 @@ def _side(seasons: DataFrame, team: str, suffix: str, columns=PAIR_COLUMNS) -> D
 
 
 def join_shared_players(seasons: DataFrame, left: str, right: str,
-                        columns=PAIR_COLUMNS) -> DataFrame:
+                        columns=PAIR_COLUMNS, right_seasons: DataFrame | None = None) -> DataFrame:
     """Every left-team season paired with every right-team season of the
-    same player name (exact text; null names never match)."""
-    return _side(seasons, left, "l", columns).join(_side(seasons, right, "r", columns), "player")
+    same player name (exact text; null names never match).  The right
+    team's seasons come from ``right_seasons`` when given (so each side can
+    be built from its own team's pages only)."""
+    other = right_seasons if right_seasons is not None else seasons
+    return _side(seasons, left, "l", columns).join(_side(other, right, "r", columns), "player")
 
 
 def latest_shared_players(pairs: DataFrame, k: int = 100) -> DataFrame:

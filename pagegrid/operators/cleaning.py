@@ -64,20 +64,24 @@ def chain_headers(rows: DataFrame) -> DataFrame:
     return rows.groupBy("chain_id").agg(F.min_by("cells", "seq").alias("header"))
 
 
+def _with_header(rows: DataFrame, headers: DataFrame | None) -> DataFrame:
+    """Rows with their chain's ``header``: the column the rows already carry,
+    else a join with ``headers`` (or with the rows' own first rows)."""
+    if headers is None and "header" in rows.columns:
+        return rows
+    rows = rows.drop("header")
+    headers = headers if headers is not None else chain_headers(rows)
+    return rows.join(headers.select("chain_id", "header"), "chain_id")
+
+
 def promote_header(rows: DataFrame) -> DataFrame:
     """``chain_id, header, repeats``: the first row of each chain and how many
-    of its other rows equal it in every position."""
-    first = rows.groupBy("chain_id").agg(
-        F.min_by("cells", "seq").alias("header"), F.min("seq").alias("first_seq")
-    )
-    repeats = (
-        rows.join(first, "chain_id")
-        .where((F.col("seq") != F.col("first_seq")) & (F.col("cells") == F.col("header")))
-        .groupBy("chain_id")
-        .agg(F.count("*").alias("repeats"))
-    )
-    return first.join(repeats, "chain_id", "left").select(
-        "chain_id", "header", F.coalesce("repeats", F.lit(0)).cast("long").alias("repeats")
+    of its other rows equal it in every position.  One aggregate over rows
+    that carry their chain's header."""
+    rows = _with_header(rows, None)
+    return rows.groupBy("chain_id").agg(
+        F.first("header").alias("header"),
+        (F.count(F.when(F.col("cells") == F.col("header"), 1)) - 1).cast("long").alias("repeats"),
     )
 
 
@@ -97,8 +101,7 @@ def drop_repeated_headers(rows: DataFrame, headers: DataFrame | None = None) ->
     """Drops rows whose marker cell equals the marker, the header row
     included.  Rows whose marker cell is missing, or differs even by case,
     stay.  Chains whose header lacks the marker keep all rows."""
-    headers = headers if headers is not None else chain_headers(rows)
-    return rows.join(headers, "chain_id").where(~is_header_repeat(F.col("cells"), F.col("header")))
+    return _with_header(rows, headers).where(~is_header_repeat(F.col("cells"), F.col("header")))
 
 
 def repair_column_names(headers: DataFrame) -> DataFrame:
@@ -111,9 +114,10 @@ def repair_column_names(headers: DataFrame) -> DataFrame:
 def named_rows(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data rows with their chain's clean lower-case names: adds ``header``
     and ``names``; header repeats are dropped."""
-    headers = headers if headers is not None else chain_headers(rows)
-    headers = headers.select("chain_id", "header", F.transform(clean_names(F.col("header")), F.lower).alias("names"))
-    return rows.join(headers, "chain_id").where(~is_header_repeat(F.col("cells"), F.col("header")))
+    named = _with_header(rows, headers).withColumn(
+        "names", F.transform(clean_names(F.col("header")), F.lower)
+    )
+    return named.where(~is_header_repeat(F.col("cells"), F.col("header")))
 
 
 def season_values(named: DataFrame, columns=SEASON_COLUMNS, int_columns=INT_COLUMNS,

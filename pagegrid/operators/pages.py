@@ -165,19 +165,24 @@ def dropped_pages(counted: DataFrame) -> DataFrame:
 
 def union_rows(kept: DataFrame) -> DataFrame:
     """All table rows of the kept pages, appended in page order:
-    ``chain_id, seq, page_no, row_no, cells, team_slug``.
+    ``chain_id, seq, page_no, row_no, cells, team_slug, header``.
 
     ``seq`` numbers a chain's rows from 0 with no gaps: each page's offset is
     a running sum of row counts over the chain's earlier pages (a window over
     one chain's pages, bounded by the page limit), then the page's rows are
     exploded in place.
     """
-    w = Window.partitionBy("chain_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    sized = kept.where(F.col("rows").isNotNull()).withColumn(
-        "offset", F.coalesce(F.sum(F.size("rows")).over(w), F.lit(0))
+    by_page = Window.partitionBy("chain_id").orderBy("page_no")
+    sized = kept.where(F.col("rows").isNotNull() & (F.size("rows") > 0)).select(
+        "chain_id", "page_no", "team_slug", "rows",
+        F.coalesce(F.sum(F.size("rows")).over(by_page.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("offset"),
+        # The chain's first row (row 0 of its first page with rows), carried
+        # on every row so that naming the cells needs no join back.
+        F.first(F.col("rows")[0]).over(by_page.rowsBetween(Window.unboundedPreceding, 0)).alias("header"),
     )
     rows = sized.select(
-        "chain_id", "page_no", "team_slug", "offset", F.posexplode("rows").alias("row_no", "cells")
+        "chain_id", "page_no", "team_slug", "offset", "header", F.posexplode("rows").alias("row_no", "cells")
     )
     return rows.select(
         "chain_id",
@@ -186,6 +191,7 @@ def union_rows(kept: DataFrame) -> DataFrame:
         F.col("row_no").cast("int").alias("row_no"),
         "cells",
         "team_slug",
+        "header",
     )
 
 

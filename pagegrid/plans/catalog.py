@@ -124,7 +124,7 @@ def drop_repeated_headers(spark, data_dir):
 
 
 def repair_column_names(spark, data_dir):
-    return C.repair_column_names(C.chain_headers(_all_rows(spark, data_dir)))
+    return C.repair_column_names(_all_rows(spark, data_dir).select("chain_id", "header").distinct())
 
 
 def cast_int_strict(spark, data_dir):
@@ -209,10 +209,11 @@ def probe_failures(spark, data_dir):
 
 # -- the season table and its leaderboards ------------------------------------
 
-def seasons(spark, data_dir) -> DataFrame:
-    """The clean season table (the ETL's rows), without publishing."""
+def seasons(spark, data_dir, teams=None, chosen=None) -> DataFrame:
+    """The clean season table (the ETL's rows), without publishing; only
+    ``teams`` when given."""
     pages, runs, key_lines = _tables(spark, data_dir, "stat_pages", "crawl_runs", "team_keys")
-    return E.season_rows(pages, runs, key_lines)
+    return E.season_rows(pages, runs, key_lines, teams=teams, chosen=chosen)
 
 
 def stats_etl(spark, data_dir):
@@ -237,7 +238,7 @@ def sort_within_key(spark, data_dir):
 
 
 def top_seasons(spark, data_dir):
-    return A.top_seasons(seasons(spark, data_dir), LEFT_TEAM, TOP_K)
+    return A.top_seasons(seasons(spark, data_dir, teams=[LEFT_TEAM]), LEFT_TEAM, TOP_K)
 
 
 def all_teams_top_seasons(spark, data_dir):
@@ -249,7 +250,11 @@ def league_top_seasons(spark, data_dir):
 
 
 def join_shared_players(spark, data_dir):
-    return A.join_shared_players(seasons(spark, data_dir), LEFT_TEAM, RIGHT_TEAM)
+    runs, key_lines = _tables(spark, data_dir, "crawl_runs", "team_keys")
+    chosen = E.chosen_crawls(runs, key_lines)
+    left = seasons(spark, data_dir, teams=[LEFT_TEAM], chosen=chosen)
+    right = seasons(spark, data_dir, teams=[RIGHT_TEAM], chosen=chosen)
+    return A.join_shared_players(left, LEFT_TEAM, RIGHT_TEAM, right_seasons=right)
 
 
 def latest_shared_players(spark, data_dir):

@@ -26,21 +26,31 @@ SEASON_SCHEMA = (
 )
 
 
+def chosen_crawls(crawl_runs: DataFrame, key_lines: DataFrame) -> DataFrame:
+    """``crawl_id, chain_id, team_slug`` of every listed team's chosen chain."""
+    return chosen_chain_crawls(crawl_runs, distinct_keys(key_lines), crawl_chains(crawl_runs))
+
+
 def chosen_chain_rows(stat_pages: DataFrame, crawl_runs: DataFrame,
-                      key_lines: DataFrame) -> DataFrame:
+                      key_lines: DataFrame, write: bool = True, teams: list[str] | None = None,
+                      chosen: DataFrame | None = None) -> DataFrame:
     """Table rows of the kept pages of every listed team's chosen chain:
-    ``chain_id, seq, page_no, row_no, cells, team_slug``."""
-    keys = distinct_keys(key_lines)
-    chains = crawl_chains(crawl_runs)
-    chosen = chosen_chain_crawls(crawl_runs, keys, chains)
+    ``chain_id, seq, page_no, row_no, cells, team_slug, header``.
+
+    ``teams`` limits the work to those teams before any page is parsed;
+    ``chosen`` passes in an already built ``chosen_crawls`` table."""
+    if chosen is None:
+        chosen = chosen_crawls(crawl_runs, key_lines)
+    if teams is not None:
+        chosen = chosen.where(F.col("team_slug").isin(*teams))
     counted = counted_pages(stat_pages, chosen)
     rows = union_rows(kept_pages(counted))
     teams = chosen.select("chain_id", F.col("team_slug").alias("key")).distinct()
     rows = rows.drop("team_slug").join(teams, "chain_id").withColumnRenamed("key", "team_slug")
-    # The chosen chains' rows feed the header, the values and both files;
-    # they are one bounded table per team, so they are written once to the
-    # shared folder and read back.
-    return materialize(rows, "chain-rows")
+    # When they feed several outputs (the season table and both files), the
+    # chosen chains' rows (one bounded table per team) are written once to
+    # the shared folder and read back; a single reader takes the lazy plan.
+    return materialize(rows, "chain-rows") if write else rows
 
 
 def seasons_from_rows(rows: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -51,9 +61,12 @@ def seasons_from_rows(rows: DataFrame, strict: bool = True, keep: tuple[str, ...
     return named.select("team_slug", *season_values(named, strict=strict), *keep)
 
 
-def season_rows(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame) -> DataFrame:
-    """The clean season table of every listed team's chosen chain."""
-    return seasons_from_rows(chosen_chain_rows(stat_pages, crawl_runs, key_lines))
+def season_rows(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame,
+                teams: list[str] | None = None, chosen: DataFrame | None = None) -> DataFrame:
+    """The clean season table of every listed team's chosen chain (or of
+    ``teams`` only, parsing only their pages)."""
+    rows = chosen_chain_rows(stat_pages, crawl_runs, key_lines, write=False, teams=teams, chosen=chosen)
+    return seasons_from_rows(rows)
 
 
 def stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame,

@@ -48,7 +48,7 @@ def clean_file_lines(rows: DataFrame, headers: DataFrame) -> DataFrame:
     missing values as empty fields.
 
     ``headers`` has ``chain_id, header`` (the chain's first row)."""
-    named = rows.join(
+    named = rows.drop("header").join(
         headers.select("chain_id", "header", clean_names(F.col("header")).alias("names")), "chain_id"
     ).where(~is_header_repeat(F.col("cells"), F.col("header")))
     ints = {c.upper() for c in INT_COLUMNS}

@@ -50,10 +50,13 @@ def test_incremental_rerun_equals_full(spark, sf001):
     assert bag(spark_rows(got)) == bag(spark_rows(E.season_rows(pages, runs, keys)))
 
 
-@pytest.mark.parametrize("name", ["top_record_years", "latest_shared_players", "max_by_group"])
-def test_leaderboards_run_in_the_jvm_after_the_rows(spark, sf001, name):
+# The page parse is the only Python in a leaderboard plan.  A two-team join
+# has one parse per side, each limited to its own team's crawls.
+@pytest.mark.parametrize("name,parses", [("top_record_years", 1), ("max_by_group", 1),
+                                         ("latest_shared_players", 2)])
+def test_leaderboards_parse_once_and_run_in_the_jvm(spark, sf001, name, parses):
     plan = getattr(catalog, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert plan.count("ArrowEvalPython") == parses and "BatchEvalPython" not in plan
 
 
 def test_attempt_scan_reads_only_metadata(spark, sf001):
