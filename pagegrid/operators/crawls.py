@@ -135,19 +135,24 @@ def chosen_chain_crawls(crawl_runs: DataFrame, keys: DataFrame | None = None,
     return materialize(chains.select("crawl_id", "chain_id").join(chosen, "chain_id"), "chosen-crawls")
 
 
-def resume_crawl_plan(crawl_runs: DataFrame, data_pages: DataFrame,
-                      chains: DataFrame | None = None) -> DataFrame:
-    """Teams whose latest chain ended stopped or failed, with the crawl to
-    continue and the next page to fetch.
-
-    ``data_pages`` has ``chain_id, page_no`` of pages that hold data.
-    """
+def open_latest_chains(crawl_runs: DataFrame, chains: DataFrame | None = None) -> DataFrame:
+    """Teams whose latest chain (latest root start, then larger id) ended
+    stopped or failed: ``team_slug, chain_id, last_crawl_id``."""
     summary = chain_summary(crawl_runs, chains)
     latest = summary.groupBy("team_slug").agg(
         F.max_by(F.struct("chain_id", "last_crawl_id", "chain_outcome"),
                  F.struct("root_started_at", "chain_id")).alias("c")
     ).select("team_slug", "c.*")
-    open_chains = latest.where(F.col("chain_outcome").isin("stopped", "failed"))
+    return latest.where(F.col("chain_outcome").isin("stopped", "failed")).select(
+        "team_slug", "chain_id", "last_crawl_id"
+    )
+
+
+def resume_crawl_plan(open_chains: DataFrame, data_pages: DataFrame) -> DataFrame:
+    """The crawl to continue and the next page to fetch for each open chain.
+
+    ``data_pages`` has ``chain_id, page_no`` of pages that hold data; the
+    next page follows the highest of them, or is 1 when there is none."""
     highest = data_pages.groupBy("chain_id").agg(F.max("page_no").alias("last_data_page"))
     return open_chains.join(highest, "chain_id", "left").select(
         "team_slug",

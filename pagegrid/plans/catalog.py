@@ -164,9 +164,12 @@ def pagination_check(spark, data_dir):
 def resume_crawl_plan(spark, data_dir):
     pages, runs = _tables(spark, data_dir, "stat_pages", "crawl_runs")
     chains = K.crawl_chains(runs)
-    parsed = P.fetch_shapes(pages, chains).where(F.col("n_tr") >= 2)
-    data_pages = parsed.join(chains.select("crawl_id", "chain_id"), "crawl_id").select("chain_id", "page_no")
-    return K.resume_crawl_plan(runs, data_pages, chains)
+    open_chains = materialize(K.open_latest_chains(runs, chains), "open-chains")
+    # Only the open chains' pages are parsed.
+    crawls = chains.select("crawl_id", "chain_id").join(open_chains.select("chain_id"), "chain_id")
+    shapes = P.fetch_shapes(pages, crawls).where(F.col("n_tr") >= 2)
+    data_pages = shapes.join(crawls, "crawl_id").select("chain_id", "page_no")
+    return K.resume_crawl_plan(open_chains, data_pages)
 
 
 # -- html extraction ---------------------------------------------------------
