@@ -49,3 +49,23 @@ def test_shared_counts(spark, case):
                     pairs[(a, b)][1] += teams[a] * teams[b]
     got = spark_rows(catalog.shared_player_counts_all_pairs(spark, data_dir))
     assert bag(got) == bag((a, b, s, n) for (a, b), (s, n) in pairs.items())
+
+
+def test_season_changes_between_crawls(spark, case):
+    data_dir, _ = case
+    runs = brute.load(data_dir, "crawl_runs")
+    chain_of, outcome, by_id = brute.chains(runs)
+    complete = defaultdict(list)
+    for c, o in outcome.items():
+        if o == "complete":
+            complete[by_id[c]["team_slug"]].append((by_id[c]["started_at"], c))
+    pairs = {t: [c for _, c in sorted(cs, reverse=True)[:2]] for t, cs in complete.items() if len(cs) >= 2}
+    rows = brute.chain_rows(data_dir, {c for cs in pairs.values() for c in cs}, chain_of)
+    want = []
+    for team, (new, old) in pairs.items():
+        counts = defaultdict(int)
+        for sign, c in ((1, new), (-1, old)):
+            for rec in brute.clean(rows.get(c, [])):
+                counts[tuple(rec[k] for k in ("player", "year", "g", "r", "h", "hr"))] += sign
+        want += [(team, "added" if d > 0 else "removed", *key, abs(d)) for key, d in counts.items() if d]
+    assert bag(spark_rows(catalog.season_changes_between_crawls(spark, data_dir))) == bag(want)
