@@ -57,6 +57,14 @@ def probe_lead_text(probes: DataFrame, tag: str = "table") -> DataFrame:
     return distinct.select("probe_id", F.lit(tag).alias("tag"), element_lead_text(F.col("html"), tag).alias("lead"))
 
 
+def probe_lead_texts(probes: DataFrame, tags: tuple[str, ...]) -> DataFrame:
+    """``probe_id, tag, lead`` for several tags, each page read once per tag
+    in one pass (the tags are exploded next to the page, not unioned)."""
+    distinct = probes.where(F.col("html").isNotNull()).dropDuplicates(["probe_id"])
+    per_tag = distinct.select("probe_id", "html", F.explode(F.array(*[F.lit(t) for t in tags])).alias("tag"))
+    return per_tag.select("probe_id", "tag", element_lead_text(F.col("html"), F.col("tag")).alias("lead"))
+
+
 def probe_head_text(probes: DataFrame) -> DataFrame:
     """``probe_id, lead``: leading text of the root's first child (head)."""
     distinct = probes.where(F.col("html").isNotNull()).dropDuplicates(["probe_id"])

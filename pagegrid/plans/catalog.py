@@ -190,8 +190,14 @@ def header_layouts(spark, data_dir):
     return X.header_layouts(_read(spark, data_dir, "stat_pages"))
 
 
+LEAD_TAGS = ("table", "title")
+
+
 def html_lead_text(spark, data_dir):
-    return X.probe_lead_text(_read(spark, data_dir, "probe_pages"), "table")
+    """Leading text of the first table and of the title of every probe page,
+    one row per page and tag."""
+    probes = _read(spark, data_dir, "probe_pages")
+    return X.probe_lead_texts(probes, LEAD_TAGS)
 
 
 def html_first_child_text(spark, data_dir):

@@ -62,3 +62,23 @@ def test_root_child_lead():
     assert root_child_lead("<!DOCTYPE html>\n<html>\n<head>\n<meta charset='utf-8'>") == "\n"
     assert root_child_lead("<html><head>  <meta>") == "  "
     assert root_child_lead("<html><body>x</body></html>") is None
+
+
+def test_probe_leads_match_simple_patterns(spark, sf001, odd):
+    import html as htmllib
+    import re
+
+    from compare import bag, spark_rows
+    from pagegrid.plans import catalog
+
+    for folder in (sf001, odd):
+        probes = {r["probe_id"]: r["html"] for r in pq.read_table(f"{folder}/probe_pages.parquet").to_pylist()
+                  if r["html"] is not None}
+        want = []
+        for pid, page in probes.items():
+            t = re.search(r"<table\b[^>]*>([^<]*)", page, re.I)
+            lead = htmllib.unescape(t.group(1)) if t else None
+            want.append((pid, "table", lead or None))
+            m = re.search(r"<title\b[^>]*>(.*?)</title\s*>", page, re.I | re.S)
+            want.append((pid, "title", (htmllib.unescape(m.group(1)) if m else None) or None))
+        assert bag(spark_rows(catalog.html_lead_text(spark, folder))) == bag(want)
