@@ -115,14 +115,23 @@ def page_attempts(stat_pages: DataFrame, crawl_chain: DataFrame) -> DataFrame:
 
 
 def counted_pages(stat_pages: DataFrame, crawl_chain: DataFrame,
-                  parsed: DataFrame | None = None) -> DataFrame:
+                  parsed: DataFrame | None = None, with_rows: bool = True) -> DataFrame:
     """Per chain and page, the counting attempt with its parsed first table:
     ``chain_id, page_no, team_slug, fetch_id, rows, n_tr, has_data``.
 
     ``n_tr`` is the first table's ``<tr>`` count (null without an attempt,
-    a success or a table); a page has data when ``n_tr >= 2``.
+    a success or a table); a page has data when ``n_tr >= 2``.  With
+    ``with_rows=False`` only the counts are parsed and moved (no ``rows``
+    column), for jobs that look at where lists end, not at cells.
     """
     attempts = page_attempts(stat_pages, crawl_chain)
+    if not with_rows:
+        shapes = fetch_shapes(stat_pages, crawl_chain).select("fetch_id", "n_tr")
+        joined = attempts.join(shapes, "fetch_id", "left")
+        return joined.select(
+            "chain_id", "page_no", "team_slug", "fetch_id", "n_tr",
+            F.coalesce(F.col("n_tr") >= 2, F.lit(False)).alias("has_data"),
+        )
     if parsed is None:
         parsed = parsed_fetches(stat_pages, crawl_chain)
     joined = attempts.join(parsed.select("fetch_id", "rows"), "fetch_id", "left")

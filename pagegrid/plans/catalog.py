@@ -88,17 +88,18 @@ def latest_page_attempts(spark, data_dir):
     )
 
 
-def _all_counted(spark, data_dir):
+def _all_counted(spark, data_dir, with_rows=True):
     pages, runs = _tables(spark, data_dir, "stat_pages", "crawl_runs")
-    return P.counted_pages(pages, K.crawl_chains(runs))
+    return P.counted_pages(pages, K.crawl_chains(runs), with_rows=with_rows)
 
 
 def pages_until_empty(spark, data_dir):
-    return P.kept_pages(_all_counted(spark, data_dir)).select("chain_id", "page_no", "fetch_id", "team_slug")
+    kept = P.kept_pages(_all_counted(spark, data_dir, with_rows=False))
+    return kept.select("chain_id", "page_no", "fetch_id", "team_slug")
 
 
 def dropped_pages_report(spark, data_dir):
-    return P.dropped_pages(_all_counted(spark, data_dir))
+    return P.dropped_pages(_all_counted(spark, data_dir, with_rows=False))
 
 
 def _all_rows(spark, data_dir):
@@ -157,7 +158,7 @@ def late_landings(spark, data_dir):
 def pagination_check(spark, data_dir):
     pages, runs, key_lines = _tables(spark, data_dir, "stat_pages", "crawl_runs", "team_keys")
     chosen = K.chosen_chain_crawls(runs, S.distinct_keys(key_lines))
-    kept = P.kept_pages(P.counted_pages(pages, chosen))
+    kept = P.kept_pages(P.counted_pages(pages, chosen, with_rows=False))
     return M.pagination_check(kept, chosen)
 
 
