@@ -90,7 +90,8 @@ def league_top_seasons(seasons: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def _side(seasons: DataFrame, team: str, suffix: str, columns=PAIR_COLUMNS) -> DataFrame:
+def side(seasons: DataFrame, team: str, suffix: str, columns=PAIR_COLUMNS) -> DataFrame:
+    """One team's seasons with a name, columns suffixed for a pair join."""
     return seasons.where((F.col("team_slug") == team) & F.col("player").isNotNull()).select(
         "player", *[F.col(f"`{c}`").alias(f"{c}_{suffix}") for c in columns]
     )
@@ -103,7 +104,7 @@ def join_shared_players(seasons: DataFrame, left: str, right: str,
     team's seasons come from ``right_seasons`` when given (so each side can
     be built from its own team's pages only)."""
     other = right_seasons if right_seasons is not None else seasons
-    return _side(seasons, left, "l", columns).join(_side(other, right, "r", columns), "player")
+    return side(seasons, left, "l", columns).join(side(other, right, "r", columns), "player")
 
 
 def latest_shared_players(pairs: DataFrame, k: int = 100) -> DataFrame:
@@ -245,3 +246,27 @@ def label_metric_by_key(records: DataFrame, key_value: str, key: str = "team_slu
     return records.where(F.col(key) == key_value).select(
         "year", F.col(metric).alias(label.format(key=key_value))
     )
+
+
+def latest_shared_from_sides(left: DataFrame, right: DataFrame, k: int = 100) -> DataFrame:
+    """``latest_shared_players`` of the join of two sides (``player`` plus
+    ``*_l`` / ``*_r`` columns), without building the whole join.
+
+    Pairs sort by left year (descending), player, right year, left and right
+    home runs.  So the first k pairs use only the first k (left year, player)
+    keys that have a match, at most k left rows per key (most home runs
+    first) and at most k right rows per player (earliest year, then most
+    home runs).  Each cut is a per-key limit that Spark applies before the
+    shuffle, so a name with a huge number of seasons on both sides adds at
+    most k rows per side to the join: the result is exact and the join is
+    bounded by k³ rows whatever the data."""
+    names = right.select("player").distinct()
+    matched = left.join(names, "player", "left_semi")
+    keys = (matched.select("year_l", "player").distinct()
+            .orderBy(F.col("year_l").desc_nulls_last(), F.col("player").asc_nulls_last()).limit(k))
+    l = matched.join(keys, (matched.player == keys.player) & matched.year_l.eqNullSafe(keys.year_l), "left_semi")
+    l = top_k_per_key(l, ["year_l", "player"], [F.col("hr_l").desc_nulls_last()], k, pos="_rank").drop("_rank")
+    r = right.join(keys.select("player").distinct(), "player", "left_semi")
+    r = top_k_per_key(r, "player", [F.col("year_r").asc_nulls_last(), F.col("hr_r").desc_nulls_last()], k,
+                      pos="_rank").drop("_rank")
+    return latest_shared_players(l.join(r, "player"), k)

@@ -260,15 +260,21 @@ def league_top_seasons(spark, data_dir):
 
 
 def join_shared_players(spark, data_dir):
+    left, right = _team_sides(spark, data_dir)
+    return A.join_shared_players(left, LEFT_TEAM, RIGHT_TEAM, right_seasons=right)
+
+
+def _team_sides(spark, data_dir):
     runs, key_lines = _tables(spark, data_dir, "crawl_runs", "team_keys")
     chosen = E.chosen_crawls(runs, key_lines)
     left = seasons(spark, data_dir, teams=[LEFT_TEAM], chosen=chosen)
     right = seasons(spark, data_dir, teams=[RIGHT_TEAM], chosen=chosen)
-    return A.join_shared_players(left, LEFT_TEAM, RIGHT_TEAM, right_seasons=right)
+    return left, right
 
 
 def latest_shared_players(spark, data_dir):
-    return A.latest_shared_players(join_shared_players(spark, data_dir), PAIRS_K)
+    left, right = _team_sides(spark, data_dir)
+    return A.latest_shared_from_sides(A.side(left, LEFT_TEAM, "l"), A.side(right, RIGHT_TEAM, "r"), PAIRS_K)
 
 
 def yearly_record_holders(spark, data_dir):
@@ -350,7 +356,7 @@ def yearly_hr_records(spark, data_dir):
 
 def shared_players_report(spark, data_dir):
     table = _latest_clean(spark, data_dir, with_keys=False)
-    top = A.latest_shared_players(A.join_shared_players(table, LEFT_TEAM, RIGHT_TEAM), PAIRS_K)
+    top = A.latest_shared_from_sides(A.side(table, LEFT_TEAM, "l"), A.side(table, RIGHT_TEAM, "r"), PAIRS_K)
     return top.select("pos", *[c for c in top.columns if c != "pos"])
 
 
