@@ -274,7 +274,11 @@ def _team_sides(spark, data_dir):
 
 def latest_shared_players(spark, data_dir):
     left, right = _team_sides(spark, data_dir)
-    return A.latest_shared_from_sides(A.side(left, LEFT_TEAM, "l"), A.side(right, RIGHT_TEAM, "r"), PAIRS_K)
+    # The pruning reads each side several times; each side is one team's
+    # seasons, so it is written once and read back.
+    left_side = materialize(A.side(left, LEFT_TEAM, "l"), "left-side")
+    right_side = materialize(A.side(right, RIGHT_TEAM, "r"), "right-side")
+    return A.latest_shared_from_sides(left_side, right_side, PAIRS_K)
 
 
 def yearly_record_holders(spark, data_dir):

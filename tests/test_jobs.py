@@ -50,10 +50,11 @@ def test_incremental_rerun_equals_full(spark, sf001):
     assert bag(spark_rows(got)) == bag(spark_rows(E.season_rows(pages, runs, keys)))
 
 
-# The page parse is the only Python in a leaderboard plan.  A two-team join
-# has one parse per side, each limited to its own team's crawls.
+# The page parse is the only Python in a leaderboard plan, and runs once.
+# The shared-player report writes each team's side first (each parsed only
+# from its own team's crawls), so its final plan has no parse left.
 @pytest.mark.parametrize("name,parses", [("top_record_years", 1), ("max_by_group", 1),
-                                         ("latest_shared_players", 2)])
+                                         ("latest_shared_players", 0), ("join_shared_players", 2)])
 def test_leaderboards_parse_once_and_run_in_the_jvm(spark, sf001, name, parses):
     plan = getattr(catalog, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == parses and "BatchEvalPython" not in plan
