@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pagegrid.functions.text import lenient_int
 
-SEASON_TEXT = ("player", "year", "g", "ab", "r", "h", "2b", "hr", "rbi", "avg")
 PAIR_COLUMNS = ("year", "g", "r", "h", "hr")
 
 

@@ -20,11 +20,6 @@ from pagegrid.operators.pages import counted_pages, kept_pages, union_rows
 from pagegrid.session import materialize
 from pagegrid.sources.keys import distinct_keys
 
-SEASON_SCHEMA = (
-    "team_slug string, player string, year string, g bigint, ab string, r bigint, "
-    "h bigint, `2b` string, hr bigint, rbi string, avg string"
-)
-
 
 def chosen_crawls(crawl_runs: DataFrame, key_lines: DataFrame) -> DataFrame:
     """``crawl_id, chain_id, team_slug`` of every listed team's chosen chain."""
