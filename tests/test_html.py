@@ -82,3 +82,43 @@ def test_probe_leads_match_simple_patterns(spark, sf001, odd):
             m = re.search(r"<title\b[^>]*>(.*?)</title\s*>", page, re.I | re.S)
             want.append((pid, "title", (htmllib.unescape(m.group(1)) if m else None) or None))
         assert bag(spark_rows(catalog.html_lead_text(spark, folder))) == bag(want)
+
+
+def _head_lead(page):
+    import html as htmllib
+    import re
+
+    m = re.search(r"<html\b[^>]*>[^<]*<([a-zA-Z][^\s/>]*)[^>]*>([^<]*)", page, re.I)
+    if m is None or m.group(1).lower() != "head":
+        return None
+    return htmllib.unescape(m.group(2)) or None
+
+
+def test_probe_titles_and_heads(spark, sf001, odd):
+    import html as htmllib
+    import re
+
+    from compare import bag, spark_rows
+    from pagegrid.plans import catalog
+
+    for folder in (sf001, odd):
+        rows = {r["probe_id"]: r for r in pq.read_table(f"{folder}/probe_pages.parquet").to_pylist()}
+        heads = [(pid, _head_lead(r["html"])) for pid, r in rows.items() if r["html"] is not None]
+        assert bag(spark_rows(catalog.html_first_child_text(spark, folder))) == bag(heads)
+        latest = {}
+        for pid, r in rows.items():
+            if r["status"] == 200 and r["html"] is not None:
+                if r["url"] not in latest or (r["requested_at"], pid) > latest[r["url"]][0]:
+                    latest[r["url"]] = ((r["requested_at"], pid), r)
+        want = []
+        for url, ((_, pid), r) in latest.items():
+            m = re.search(r"<title\b[^>]*>(.*?)</title\s*>", r["html"], re.I | re.S)
+            want.append((url, pid, (htmllib.unescape(m.group(1)) if m else None) or None, _head_lead(r["html"])))
+        assert bag(spark_rows(catalog.probe_titles(spark, folder))) == bag(want)
+        leads = []
+        for pid, r in rows.items():
+            if r["status"] == 200 and r["html"] is not None:
+                t = re.search(r"<table\b[^>]*>([^<]*)", r["html"], re.I)
+                leads.append((pid, r["url"], (htmllib.unescape(t.group(1)) if t else None) or None,
+                              _head_lead(r["html"])))
+        assert bag(spark_rows(catalog.probe_lead_text(spark, folder))) == bag(leads)
