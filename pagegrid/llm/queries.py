@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagegrid.llm import exact_dedup, simhash
+from pagegrid.llm import bpe, decontamination, exact_dedup, language, simhash
+from pagegrid.llm.rows import id_remainder
 from pagegrid.session import materialize, table_path
 
 
@@ -26,3 +27,39 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_copies(prints).select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return decontamination.leaked_items(docs, benchmark).select(
+        F.col("id").alias("doc_id"), "item_id", "share", "changed")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    held_out = id_remainder("doc_id", 3) == 1
+    model = language.fit(docs.where(~held_out))
+    found = language.identify(docs, model)
+    return found.select(
+        F.col("id").alias("doc_id"), (id_remainder("id", 3) == 1).alias("held_out"),
+        F.col("lang").alias("lang_pred"), "score", "ambiguous")
+
+
+def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its ids and decoded text.
+
+    ``vocabulary`` defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    encoded = bpe.encode_texts(docs, vocabulary or default_vocabulary())
+    ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
+    return encoded.select(
+        F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def default_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
