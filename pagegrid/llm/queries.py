@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagegrid.llm import bpe, decontamination, exact_dedup, language, simhash
+from pagegrid.llm import bpe, decontamination, exact_dedup, language, quality, simhash
 from pagegrid.llm.rows import id_remainder
 from pagegrid.session import materialize, table_path
 
@@ -63,3 +63,16 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from four fifths of the labels."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    measured = materialize(quality.measure(docs), "text-statistics")
+    held_out = id_remainder("id", 5) == 0
+    marks = labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")).distinct()
+    model = quality.fit(measured.where(~held_out).join(marks, "id"))
+    return quality.score(measured, model).select(
+        F.col("id").alias("doc_id"), held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
