@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagegrid.llm import bpe, decontamination, exact_dedup, language, quality, simhash
+from pagegrid.llm import bpe, decontamination, exact_dedup, language, quality, simhash, suffix_tree
 from pagegrid.llm.rows import id_remainder
 from pagegrid.session import materialize, table_path
 
@@ -76,3 +76,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(measured, model).select(
         F.col("id").alias("doc_id"), held_out.alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, learned from four fifths of them."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    training = docs.where(id_remainder("doc_id", 5) != 1).select("text")
+    counts = materialize(suffix_tree.word_counts(training), "word-counts")
+    tree = suffix_tree.fit(training, counts)
+    return suffix_tree.score_texts(docs, tree, counts).select(
+        F.col("id").alias("doc_id"), (id_remainder("id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score")
