@@ -6,6 +6,9 @@ piece ends in a marked symbol.  Merges run over a doubly linked list of symbols
 with a priority queue of merge ranks: the queue gives the pair with the lowest
 rank, then the leftmost; a pair whose symbols have changed since it was queued
 is skipped.  A long piece costs n log n steps.
+
+Ids equal those of the ``tokenizers`` library for all characters that its
+Unicode tables know; letters added to Unicode later may be cut elsewhere.
 """
 
 from __future__ import annotations
