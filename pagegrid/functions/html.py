@@ -143,6 +143,10 @@ class _FirstTableBuilder:
         return [["".join(c.parts) for c in row.cells] for row in self.rows]
 
 
+# A tag's attributes.  A quote opens a value only right after an equals sign, so
+# ``title=it's`` holds an ordinary apostrophe.
+_ATTRIBUTES = r"""[^>=]*+(?:=(?:[\t\n\f\r ]*+(?:"[^"]*+"|'[^']*+'))?+[^>=]*+)*+"""
+
 # One token of markup: a comment, a declaration or processing instruction, or
 # a start or end tag whose attributes may hold quoted ``>``.  Text is what lies
 # between tokens.  A ``<`` not followed by a letter is text, as in browsers.
@@ -150,8 +154,8 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <![^>]*(?:>|\Z)
       | <\?[^>]*(?:>|\Z)
-      | <(/?)([a-zA-Z][^\t\n\f\r />\x00]*)([^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*)>
-    """,
+      | <(/?)([a-zA-Z][^\t\n\f\r />\x00]*)(ATTRIBUTES)>
+    """.replace("ATTRIBUTES", _ATTRIBUTES),
     re.S | re.X,
 )
 _RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in _IGNORED_TEXT}
@@ -164,12 +168,12 @@ _RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in _IGNORED_TEXT}
 _PIECES = re.compile(
     r"""([^<]+)
       | (<!--.*?(?:-->|\Z))
-      | (<(?i:script)(?=[\t\n\f\r />])[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*>.*?(?:</(?i:script)\s*>|\Z)
-        |<(?i:style)(?=[\t\n\f\r />])[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*>.*?(?:</(?i:style)\s*>|\Z))
+      | (<(?i:script)(?=[\t\n\f\r />])ATTRIBUTES>.*?(?:</(?i:script)\s*>|\Z)
+        |<(?i:style)(?=[\t\n\f\r />])ATTRIBUTES>.*?(?:</(?i:style)\s*>|\Z))
       | (<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z))
-      | <(/?)([a-zA-Z][^\t\n\f\r />\x00]*)[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*>
+      | <(/?)([a-zA-Z][^\t\n\f\r />\x00]*)ATTRIBUTES>
       | (<)
-    """,
+    """.replace("ATTRIBUTES", _ATTRIBUTES),
     re.S | re.X,
 )
 
@@ -328,6 +332,8 @@ class _LeadTextParser(HTMLParser):
         self.state = 0  # 0 looking, 1 collecting, 2 done
         self.parts: list[str] = []
         self.whole_text = tag in ("title", "textarea")
+        # Whether the standard parser itself keeps markup in such elements.
+        self.keeps_markup = tag in getattr(HTMLParser, "RCDATA_CONTENT_ELEMENTS", ())
 
     def handle_starttag(self, tag, attrs):
         if self.state == 0 and tag == self.tag:
@@ -335,6 +341,8 @@ class _LeadTextParser(HTMLParser):
                 self.state = 2
                 raise _StopParsing
             self.state = 1
+            if self.whole_text and not self.keeps_markup:
+                self.set_cdata_mode(tag)
         elif self.state == 1 and not self.whole_text:
             self.state = 2
             raise _StopParsing
@@ -370,6 +378,8 @@ def lead_text(html: str | None, tag: str) -> str | None:
     if parser.state == 0:
         return None
     text = "".join(parser.parts)
+    if parser.whole_text and not parser.keeps_markup:
+        text = unescape(text)
     return text or None
 
 

@@ -192,50 +192,18 @@ def season_changes(new: DataFrame, old: DataFrame, key: str = "team_slug",
     )
 
 
-def name_sketches(seasons: DataFrame, k: int = 4096) -> DataFrame:
-    """Per team, a bottom-k sketch of its player names: the k smallest
-    distinct 64-bit hashes, ascending (``team_slug, hashes``).
+def approx_shared_player_counts(seasons: DataFrame) -> DataFrame:
+    """Shared player names per team pair (``team_a, team_b, shared_est``), counted
+    on 64-bit hashes of the names.
 
-    Hashes are deduplicated per (team, hash) with map-side combine, and the
-    per-team limit runs on both sides of the shuffle, so no task ever holds
-    more than k hashes of a team, however large the team is."""
+    Two names share a hash about once in 10^19 pairs, so the estimate holds for
+    a small overlap of large teams too, where a sketch of fixed size does not.
+    A hash meets at most one row per team, whatever its number of seasons."""
     hashed = seasons.where(F.col("player").isNotNull()).select(
-        "team_slug", F.xxhash64("player").alias("h")
-    ).distinct()
-    w = Window.partitionBy("team_slug").orderBy("h")
-    small = hashed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
-    return small.groupBy("team_slug").agg(F.array_sort(F.collect_list("h")).alias("hashes"))
-
-
-def approx_shared_player_counts(seasons: DataFrame, k: int = 4096) -> DataFrame:
-    """Estimated shared player names per team pair, from bottom-k sketches.
-
-    For a pair, the k smallest hashes of the two sketches' union are a
-    uniform sample of the union of names; the share of them found in both
-    sketches estimates the Jaccard index, and the k-th smallest hash gives
-    the union's size, (k - 1) / tau.  When the union holds fewer than k
-    hashes, both sketches are complete and the count is exact.  Candidate
-    pairs are those sharing a sampled hash (an equi-join on the hash, never
-    a cross join); a pair sharing none estimates 0 and is left out."""
-    sk = name_sketches(seasons, k)
-    flat = sk.select("team_slug", F.explode("hashes").alias("h"))
-    a = flat.select(F.col("team_slug").alias("team_a"), "h")
-    b = flat.select(F.col("team_slug").alias("team_b"), "h")
-    pairs = a.join(b, "h").where(F.col("team_a") < F.col("team_b")).select("team_a", "team_b").distinct()
-    sa = sk.select(F.col("team_slug").alias("team_a"), F.col("hashes").alias("ha"))
-    sb = sk.select(F.col("team_slug").alias("team_b"), F.col("hashes").alias("hb"))
-    joined = pairs.join(sa, "team_a").join(sb, "team_b")
-    union = F.slice(F.array_sort(F.array_union("ha", "hb")), 1, k)
-    common = F.size(F.array_intersect(union, F.array_intersect("ha", "hb")))
-    n_union = F.size(F.array_union("ha", "hb"))
-    # The k-th smallest hash, mapped from signed 64-bit to (0, 1].
-    tau = (F.element_at(union, k).cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    estimate = F.when(n_union <= k, F.size(F.array_intersect("ha", "hb")).cast("double")).otherwise(
-        common / F.lit(float(k)) * (F.lit(float(k - 1)) / tau)
-    )
-    return joined.select("team_a", "team_b", F.round(estimate).cast("long").alias("shared_est")).where(
-        F.col("shared_est") > 0
-    )
+        "team_slug", F.xxhash64("player").alias("h")).distinct()
+    a, b = hashed.withColumnRenamed("team_slug", "team_a"), hashed.withColumnRenamed("team_slug", "team_b")
+    return a.join(b, "h").where("team_a < team_b").groupBy("team_a", "team_b").agg(
+        F.count("*").alias("shared_est"))
 
 
 def label_metric_by_key(records: DataFrame, key_value: str, key: str = "team_slug",

@@ -51,34 +51,27 @@ def header_layouts(stat_pages: DataFrame) -> DataFrame:
     )
 
 
-def probe_lead_text(probes: DataFrame, tag: str = "table") -> DataFrame:
-    """``probe_id, tag, lead`` for every distinct probe with a body."""
-    distinct = probes.where(F.col("html").isNotNull()).dropDuplicates(["probe_id"])
-    return distinct.select("probe_id", F.lit(tag).alias("tag"), element_lead_text(F.col("html"), tag).alias("lead"))
-
-
 def probe_lead_texts(probes: DataFrame, tags: tuple[str, ...]) -> DataFrame:
-    """``probe_id, tag, lead`` for several tags, each page read once per tag
-    in one pass (the tags are exploded next to the page, not unioned)."""
-    distinct = probes.where(F.col("html").isNotNull()).dropDuplicates(["probe_id"])
-    per_tag = distinct.select("probe_id", "html", F.explode(F.array(*[F.lit(t) for t in tags])).alias("tag"))
-    return per_tag.select("probe_id", "tag", element_lead_text(F.col("html"), F.col("tag")).alias("lead"))
+    """``probe_id, tag, lead`` for every distinct probe with a body.  Pages are
+    parsed where they are read; only the short texts are deduplicated."""
+    leads = F.array(*[F.struct(F.lit(t).alias("tag"), element_lead_text(F.col("html"), t).alias("lead")) for t in tags])
+    return (probes.where(F.col("html").isNotNull()).select("probe_id", F.explode(leads).alias("l"))
+            .select("probe_id", "l.tag", "l.lead").dropDuplicates(["probe_id", "tag"]))
 
 
 def probe_head_text(probes: DataFrame) -> DataFrame:
     """``probe_id, lead``: leading text of the root's first child (head)."""
-    distinct = probes.where(F.col("html").isNotNull()).dropDuplicates(["probe_id"])
-    return distinct.select("probe_id", head_lead_text(F.col("html")).alias("lead"))
+    return probes.where(F.col("html").isNotNull()).select(
+        "probe_id", head_lead_text(F.col("html")).alias("lead")).dropDuplicates(["probe_id"])
 
 
 def probe_page_leads(probes: DataFrame) -> DataFrame:
     """``probe_id, url, table_lead, head_lead`` for successful probes."""
-    ok = probes.where((F.col("status") == 200) & F.col("html").isNotNull()).dropDuplicates(["probe_id"])
-    return ok.select(
+    return probes.where((F.col("status") == 200) & F.col("html").isNotNull()).select(
         "probe_id", "url",
         element_lead_text(F.col("html"), "table").alias("table_lead"),
         head_lead_text(F.col("html")).alias("head_lead"),
-    )
+    ).dropDuplicates(["probe_id"])
 
 
 def probe_titles(probes: DataFrame) -> DataFrame:
@@ -86,9 +79,8 @@ def probe_titles(probes: DataFrame) -> DataFrame:
     latest probe is chosen on metadata first; only it is parsed."""
     ok = probes.where((F.col("status") == 200) & F.col("html").isNotNull())
     latest = ok.groupBy("url").agg(F.max(F.struct("requested_at", "probe_id"))["probe_id"].alias("probe_id"))
-    pages = ok.join(latest, ["url", "probe_id"], "left_semi").dropDuplicates(["probe_id"])
-    return pages.select(
+    return ok.join(latest, ["url", "probe_id"], "left_semi").select(
         "url", "probe_id",
         element_lead_text(F.col("html"), "title").alias("title"),
         head_lead_text(F.col("html")).alias("head_lead"),
-    )
+    ).dropDuplicates(["probe_id"])

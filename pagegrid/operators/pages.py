@@ -26,21 +26,6 @@ def fetch_attempts(stat_pages: DataFrame) -> DataFrame:
     return stat_pages.select(*_META).dropDuplicates(["fetch_id"])
 
 
-def spread_for_python(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spreads rows over all cores before Python-side work when the input
-    scan has fewer partitions than the cluster has cores.
-
-    A large input is split by the file scan into many partitions and is
-    left alone (no shuffle of the markup); a small input with few row
-    groups would otherwise run its parse in a handful of tasks.  ``scan``
-    is the plain scan under ``df`` (its split count is known without
-    running anything)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parsed_fetches(stat_pages: DataFrame, crawls: DataFrame | None = None) -> DataFrame:
     """``fetch_id, crawl_id, team_slug, page_no, fetched_at, rows`` for every
     distinct status-200 fetch with a body.  ``rows`` is the first table's
@@ -52,10 +37,8 @@ def parsed_fetches(stat_pages: DataFrame, crawls: DataFrame | None = None) -> Da
     ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "html"
     )
-    scan = ok
     if crawls is not None:
         ok = ok.join(crawls.select("crawl_id").distinct(), "crawl_id", "left_semi")
-    ok = spread_for_python(ok, scan)
     parsed = ok.select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at",
         table_rows(F.col("html")).alias("rows"),
@@ -70,10 +53,8 @@ def fetch_shapes(stat_pages: DataFrame, crawls: DataFrame | None = None) -> Data
     ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "html"
     )
-    scan = ok
     if crawls is not None:
         ok = ok.join(crawls.select("crawl_id").distinct(), "crawl_id", "left_semi")
-    ok = spread_for_python(ok, scan)
     shaped = ok.select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", table_shape(F.col("html")).alias("t")
     ).select("fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "t.n_tr", "t.header")
@@ -88,30 +69,21 @@ def page_attempts(stat_pages: DataFrame, crawl_chain: DataFrame) -> DataFrame:
     status-200 attempt with the latest ``fetched_at`` (then larger id), null
     when no attempt succeeded.
     """
-    # Copies of a fetch share its crawl and page, so one shuffle on
-    # (crawl_id, page_no) serves both the dedupe and the per-page counts.
-    meta = stat_pages.select(*_META).repartition("crawl_id", "page_no")
-    distinct = meta.groupBy("crawl_id", "page_no", "fetch_id").agg(
-        F.first("team_slug").alias("team_slug"),
-        F.first("fetched_at").alias("fetched_at"),
-        F.first("status").alias("status"),
+    # Fetches of other crawls go before anything is moved.  Copies of a fetch
+    # share its page, so one exchange serves the dedupe and the counts.
+    distinct = (
+        stat_pages.select(*_META).join(crawl_chain.select("crawl_id", "chain_id"), "crawl_id")
+        .repartition("chain_id", "page_no")
+        .groupBy("chain_id", "page_no", "fetch_id")
+        .agg(F.first("team_slug").alias("team_slug"), F.first("fetched_at").alias("fetched_at"),
+             F.first("status").alias("status"))
     )
-    per_crawl = distinct.groupBy("crawl_id", "page_no").agg(
+    return distinct.groupBy("chain_id", "page_no").agg(
         F.first("team_slug").alias("team_slug"),
-        F.max(F.when(F.col("status") == 200, F.struct("fetched_at", "fetch_id"))).alias("best"),
+        F.max(F.when(F.col("status") == 200, F.struct("fetched_at", "fetch_id")))["fetch_id"].alias("fetch_id"),
         F.count("*").alias("attempts"),
         F.count(F.when(F.col("status").isNull() | (F.col("status") != 200), 1)).alias("failures"),
     )
-    return (
-        per_crawl.join(crawl_chain.select("crawl_id", "chain_id"), "crawl_id")
-        .groupBy("chain_id", "page_no")
-        .agg(
-            F.first("team_slug").alias("team_slug"),
-            F.max("best")["fetch_id"].alias("fetch_id"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("failures").alias("failures"),
-        )
-    )
 
 
 def counted_pages(stat_pages: DataFrame, crawl_chain: DataFrame,

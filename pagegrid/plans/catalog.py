@@ -240,7 +240,7 @@ def top_record_years(spark, data_dir):
 
 
 def label_metric_by_key(spark, data_dir):
-    return A.label_metric_by_key(A.max_by_group(seasons(spark, data_dir)), LEFT_TEAM)
+    return A.label_metric_by_key(A.max_by_group(seasons(spark, data_dir, teams=[LEFT_TEAM])), LEFT_TEAM)
 
 
 def sort_within_key(spark, data_dir):
@@ -350,7 +350,7 @@ def team_best_seasons(spark, data_dir):
 def _latest_clean(spark, data_dir, with_keys=True):
     lines, key_lines = _tables(spark, data_dir, "csv_lines", "team_keys")
     keys = S.distinct_keys(key_lines) if with_keys else None
-    return V.latest_clean_files(V.scan_csv_by_key(lines), keys)
+    return V.scan_csv_by_key(V.latest_clean_lines(lines, keys))
 
 
 def yearly_hr_records(spark, data_dir):

@@ -11,6 +11,7 @@ grows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,30 +117,46 @@ def publish_cleansed(cleaned: DataFrame, root: str) -> None:
     )
 
 
+def read_published(spark, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was published there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # none, or an empty folder
+            raise
+        return None
+
+
 def republish_by_key(new: DataFrame, existing: DataFrame, root: str) -> DataFrame:
     """Merges a new season table into the published one by whole-team
     replacement: teams with new rows get exactly those rows; every other
     team keeps what was published.  Values are published as text.
 
-    ``existing`` is the published state (written first, so the job can run
-    from nothing); ``new`` then replaces its teams' partitions only, which
-    makes publishing twice the same as publishing once."""
+    ``existing`` is an earlier table that seeds teams with neither new rows nor
+    a published partition; a partition is written at most once a run, and those
+    of other teams stay untouched, so publishing twice equals publishing once."""
     from pagegrid.sources.sinks import publish_table
 
     cols = ("player", "year", "g", "r", "h", "hr")
     as_text = lambda df: df.select("team_slug", *[F.col(c).cast("string").alias(c) for c in cols])
-    publish_table(as_text(existing), root)
-    publish_table(materialize(as_text(new), "republish"), root)
     spark = new.sparkSession
+    fresh = materialize(as_text(new), "republish")
+    there = fresh.select("team_slug")
+    published = read_published(spark, root)
+    if published is not None:
+        there = there.unionByName(published.select("team_slug"))
+    seed = materialize(as_text(existing).join(there.distinct(), "team_slug", "left_anti"), "republish-seed")
+    publish_table(fresh.unionByName(seed), root)
     return spark.read.parquet(root).select("team_slug", *cols)
 
 
 def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame,
                           root: str) -> DataFrame:
-    """The season ETL, rebuilding only teams whose chosen chain changed.
+    """The season ETL, rebuilding only teams whose chosen chain changed or got
+    further pages (a chain's pages may land late).
 
     ``root/chains`` records, per team, the chain its published rows came
-    from; it is updated only after that team's rows and files are written,
+    from and the number of its fetches; it is updated only after that team's rows and files are written,
     so a run that stops midway is simply run again.  ``root/seasons`` holds
     the typed season rows partitioned by team (with their chain), and the
     raw and clean files go to ``root/raw`` and ``root/clean``.  The result
@@ -152,18 +169,22 @@ def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_line
     keys = distinct_keys(key_lines)
     chains = crawl_chains(crawl_runs)
     chosen = chosen_chain_crawls(crawl_runs, keys, chains)
-    current = materialize(chosen.select("team_slug", "chain_id").distinct(), "chosen-chains")
+    landed = (stat_pages.select("crawl_id", "fetch_id").join(chosen.select("crawl_id", "chain_id"), "crawl_id")
+              .groupBy("chain_id").agg(F.count_distinct("fetch_id").alias("fetches")))
+    current = materialize(
+        chosen.select("team_slug", "chain_id").distinct().join(landed, "chain_id", "left")
+        .select("team_slug", "chain_id", F.coalesce("fetches", F.lit(0)).alias("fetches")), "chosen-chains")
     record_path = f"{root}/chains"
-    try:
-        recorded = spark.read.parquet(record_path).select("team_slug", "chain_id")
-    except Exception:  # no run has published yet
-        recorded = spark.createDataFrame([], "team_slug string, chain_id bigint")
-    changed = materialize(current.join(recorded, ["team_slug", "chain_id"], "left_anti"), "changed-chains")
+    recorded = read_published(spark, record_path)
+    changed = current
+    if recorded is not None and "fetches" in recorded.columns:
+        changed = current.join(recorded, ["team_slug", "chain_id", "fetches"], "left_anti")
+    changed = materialize(changed, "changed-chains")
     if changed.limit(1).count():
         crawls = chosen.join(changed.select("chain_id"), "chain_id", "left_semi")
         counted = counted_pages(stat_pages, crawls)
         rows = union_rows(kept_pages(counted))
-        rows = materialize(rows.drop("team_slug").join(changed, "chain_id"), "chain-rows")
+        rows = materialize(rows.drop("team_slug").join(changed.drop("fetches"), "chain_id"), "chain-rows")
         new_seasons = materialize(seasons_from_rows(rows, keep=("chain_id",)), "seasons")
         publish_table(new_seasons, f"{root}/seasons")
         publish_lines(raw_grid_lines(rows), f"{root}/raw")

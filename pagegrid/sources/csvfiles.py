@@ -1,13 +1,13 @@
 """Published CSV files, held as one row per physical line
 (``path, line_no, line``), read back into records and tables.
 
-A record may span lines when a quoted field holds a line break.  Record
-boundaries come from the running parity of quote characters within a file:
-a line ends a record when the quotes seen so far are balanced.  The running
-count is a window over one file's lines (a file is one team's table, bounded
-by the page limit of a crawl); the line texts of a record are then glued
-with a grouped aggregate and split into fields with a regular expression,
-all in the JVM.
+A record may span lines when a quoted field holds a line break.  Only a quote
+at the start of a field opens a quoted one.  So each line tells whether it
+leaves a quoted field open, once for a start outside and once for a start
+inside one, and a window over the file's lines (a file is one team's table,
+bounded by the page limit of a crawl) follows these answers from line to line.
+The lines of a record are then glued with a grouped aggregate and split into
+fields with a regular expression, all in the JVM.
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ from pagegrid.functions.text import CSV_NULL_TOKENS
 RAW_SUFFIX = "stats_all-time-by-season.csv"
 CLEAN_SUFFIX = "stats_clean.csv"
 
-# One CSV field after the start of the record or a comma: a quoted field
-# (doubled quotes inside) or a run of non-commas.  Possessive quantifiers
-# keep long quoted fields from backtracking.
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after a comma: a quoted field (doubled quotes inside) or a run
+# of non-commas.  Possessive quantifiers keep long fields from backtracking.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A line whose last field is quoted and not closed.
+_OPENS = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
+# From the start of a line inside a quoted field up to the end of that field.
+_CLOSES = r'\A(?:[^"]++|"")*+"[^,]*+,?'
 
 
 def unquote(field: Column) -> Column:
@@ -37,7 +40,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """ARRAY<STRING> of a record's fields."""
-    return F.transform(F.regexp_extract_all(record, F.lit(_FIELD), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), unquote)
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
@@ -46,10 +49,18 @@ def csv_records(lines: DataFrame) -> DataFrame:
     clean = lines.dropDuplicates(["path", "line_no"]).select(
         "path", "line_no", F.regexp_replace("line", "\r$", "").alias("line")
     )
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     w_file = Window.partitionBy("path").orderBy("line_no")
-    staged = clean.withColumn("q", F.sum(quotes).over(w_file.rowsBetween(Window.unboundedPreceding, 0)))
-    staged = staged.withColumn("ends", (F.col("q") % 2 == 0).cast("int"))
+    so_far = w_file.rowsBetween(Window.unboundedPreceding, 0)
+    # Whether a quoted field is open after the line, by whether one was before.
+    from_outside = F.col("line").rlike(_OPENS)
+    from_inside = ~F.col("line").rlike(_CLOSES) | F.regexp_replace("line", _CLOSES, "").rlike(_OPENS)
+    staged = clean.withColumn("outside", from_outside).withColumn("inside", from_inside)
+    # A line with one answer settles the state; later lines keep or turn it.
+    staged = staged.withColumn("turns", F.sum((F.col("outside") & ~F.col("inside")).cast("int")).over(so_far))
+    settled = F.when(F.col("outside") == F.col("inside"), F.struct("outside", "turns"))
+    staged = staged.withColumn("settled", F.last(settled, ignorenulls=True).over(so_far))
+    odd = (F.col("turns") - F.coalesce("settled.turns", F.lit(0))) % 2 == 1
+    staged = staged.withColumn("ends", (F.coalesce("settled.outside", F.lit(False)) == odd).cast("int"))
     # Record number: record ends strictly before this line, plus one.
     staged = staged.withColumn(
         "rec_no",
@@ -119,10 +130,13 @@ def scan_csv_by_key(lines: DataFrame, columns=("player", "year", "g", "ab", "r",
     return body.select(run.alias("run"), team.alias("team_slug"), "path", "line_no", *values)
 
 
-def latest_clean_files(table: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """Rows of each team's clean file from its greatest run (as text),
-    limited to ``keys`` (a ``key`` column) when given."""
-    latest = table.groupBy("team_slug").agg(F.max("run").alias("run"))
+def latest_clean_lines(lines: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The lines of each team's clean file from its greatest run (as text),
+    limited to ``keys`` (a ``key`` column) when given.  Files are chosen by
+    path, so older ones are never parsed and a file with only a header counts."""
+    clean = lines.where(F.col("path").endswith("/" + CLEAN_SUFFIX))
+    run, team = path_parts(F.col("path"))
+    latest = clean.groupBy(team.alias("team_slug")).agg(F.max(F.struct(run.alias("run"), "path"))["path"].alias("path"))
     if keys is not None:
         latest = latest.join(keys.select(F.col("key").alias("team_slug")), "team_slug", "left_semi")
-    return table.join(latest, ["team_slug", "run"], "left_semi")
+    return clean.join(latest, "path", "left_semi")

@@ -122,3 +122,13 @@ def test_probe_titles_and_heads(spark, sf001, odd):
                 leads.append((pid, r["url"], (htmllib.unescape(t.group(1)) if t else None) or None,
                               _head_lead(r["html"])))
         assert bag(spark_rows(catalog.probe_lead_text(spark, folder))) == bag(leads)
+
+
+@pytest.mark.parametrize("before", ["", "<p title=it's>", '<a alt=5">', "<p title = \"a>b's\">"])
+def test_quotes_in_unquoted_attribute_values(before):
+    page = f"<body>{before}<table><tr><td data-name=O'Neil>O'Neil</td><td>7</td></tr></table>"
+    assert first_table_rows(page) == [["O'Neil", "7"]]
+
+
+def test_title_keeps_its_markup():
+    assert lead_text("<title>A <b>x</b> &amp; y</title>", "title") == "A <b>x</b> & y"

@@ -63,3 +63,21 @@ def test_leaderboards_parse_once_and_run_in_the_jvm(spark, sf001, name, parses):
 def test_attempt_scan_reads_only_metadata(spark, sf001):
     plan = catalog.latest_page_attempts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "html" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+# Made-up names: two teams of 20,000 that share 300.
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_small_overlap_of_large_teams(spark, seed):
+    names = lambda team, start: spark.range(start, start + 20_000).select(
+        F.lit(team).alias("team_slug"), F.concat(F.lit(f"p{seed}-"), "id").alias("player"))
+    row = A.approx_shared_player_counts(names("a", 0).unionByName(names("b", 19_700))).first()
+    assert 270 <= row.shared_est <= 330
+
+
+def test_incremental_sees_late_pages(spark, sf001):
+    pages, runs, keys = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("stat_pages", "crawl_runs", "team_keys"))
+    root = tempfile.mkdtemp(prefix="pagegrid-late-")
+    team = runs.select(F.min("team_slug")).first()[0]
+    E.incremental_stats_etl(pages.where((F.col("team_slug") != team) | (F.col("page_no") < 3)), runs, keys, root)
+    got = E.incremental_stats_etl(pages, runs, keys, root)
+    assert bag(spark_rows(got)) == bag(spark_rows(E.season_rows(pages, runs, keys)))
