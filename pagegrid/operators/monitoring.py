@@ -150,3 +150,19 @@ FROM keys k LEFT JOIN crawls c ON c.team_slug = k.key LEFT JOIN complete m ON m.
 
 
 TEAM_KEY_COVERAGE_SQL = _team_key_coverage_sql()
+
+
+def crawl_page_gaps(counted: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Pages before the end of a chain's list that no crawl of the chain tried:
+    ``chain_id, page_no, team_slug``.
+
+    ``counted`` has every tried page of a chain with ``has_data``.  The list ends
+    at its first page without data, or else at the last page tried.  A crawl that
+    resumes too far on leaves such gaps, and they shorten the season table."""
+    ends = counted.groupBy("chain_id").agg(
+        F.coalesce(F.min(F.when(~F.col("has_data"), F.col("page_no"))), F.max("page_no")).alias("stop"))
+    before = ends.where("stop > 1").select(
+        "chain_id", F.explode(F.sequence(F.lit(1), (F.col("stop") - 1).cast("int"))).alias("page_no"))
+    gaps = before.join(counted.select("chain_id", "page_no"), ["chain_id", "page_no"], "left_anti")
+    roots = crawl_runs.select(F.col("crawl_id").alias("chain_id"), "team_slug")
+    return gaps.join(roots, "chain_id").select("chain_id", "page_no", "team_slug")

@@ -435,3 +435,13 @@ def stream_fetch_status_windows(spark, data_dir):
     stream, table, checkpoint = _stream_job(spark, data_dir, "status_windows")
     keep_status_windows(stream, table, checkpoint)
     return spark.read.parquet(table)
+
+
+def crawl_page_gaps(spark, data_dir):
+    """Over both crawlers: their ids never meet."""
+    pages, runs, more_pages, more_runs = _tables(
+        spark, data_dir, "stat_pages", "crawl_runs", "mirror_pages", "mirror_runs")
+    runs = runs.unionByName(more_runs)
+    chains = materialize(K.crawl_chains(runs).select("crawl_id", "chain_id"), "chains")
+    counted = materialize(P.counted_pages(pages.unionByName(more_pages), chains, with_rows=False), "tried-pages")
+    return M.crawl_page_gaps(counted, runs)
