@@ -1,8 +1,7 @@
 """HTML helpers that run inside Spark tasks.
 
 Spark has no lenient HTML reader (``xpath`` needs well-formed XML), so the
-page work is done by small per-page functions on the standard library's
-``html.parser`` tokenizer, wrapped in Arrow-batched pandas UDFs.  Everything
+page work is done by small per-page functions, wrapped in Arrow-batched pandas UDFs.  Everything
 around them (dedupe, selection, explode, ranking) stays in Spark.
 
 Parsing rules for the first table of a page:
@@ -41,108 +40,6 @@ class _StopParsing(Exception):
     pass
 
 
-class _Element:
-    __slots__ = ("tag", "parts", "cells")
-
-    def __init__(self, tag: str):
-        self.tag = tag
-        self.parts: list[str] | None = [] if tag in ("td", "th") else None
-        self.cells: list[_Element] | None = [] if tag == "tr" else None
-
-
-class _FirstTableBuilder:
-    """Builds the rows of the first table from start, end, text and comment
-    events; raises ``_StopParsing`` once that table closes."""
-
-    def __init__(self):
-        self.found = False
-        self.stack: list[_Element] = []
-        self.rows: list[_Element] = []
-        self.ignore_depth = 0
-        self.pending: list[str] = []
-
-    def flush(self) -> None:
-        """Ends the current text node: strips it and adds it to open cells.
-        A text node may arrive in pieces, so they are joined before stripping."""
-        if not self.pending:
-            return
-        piece = "".join(self.pending).strip()
-        self.pending = []
-        if piece:
-            for el in self.stack:
-                if el.parts is not None:
-                    el.parts.append(piece)
-
-    def _innermost_table(self) -> int:
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == "table":
-                return i
-        return -1
-
-    def _close_to(self, names: tuple[str, ...]) -> None:
-        """Pops to and including the nearest open element named in ``names``
-        inside the innermost table; does nothing when there is none."""
-        floor = self._innermost_table()
-        for i in range(len(self.stack) - 1, floor, -1):
-            if self.stack[i].tag in names:
-                del self.stack[i:]
-                return
-
-    def start(self, tag: str) -> None:
-        self.flush()
-        if not self.found:
-            if tag == "table":
-                self.found = True
-                self.stack.append(_Element("table"))
-            return
-        if tag in _IGNORED_TEXT:
-            self.ignore_depth += 1
-            return
-        if tag in VOID_ELEMENTS:
-            return
-        if tag == "tr":
-            self._close_to(("tr",))
-        elif tag in ("td", "th"):
-            self._close_to(("td", "th"))
-        el = _Element(tag)
-        if tag == "tr":
-            self.rows.append(el)
-        elif tag in ("td", "th"):
-            for open_el in self.stack:
-                if open_el.cells is not None:
-                    open_el.cells.append(el)
-        self.stack.append(el)
-
-    def end(self, tag: str) -> None:
-        self.flush()
-        if not self.found:
-            return
-        if tag in _IGNORED_TEXT:
-            if self.ignore_depth:
-                self.ignore_depth -= 1
-            return
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                break
-            if self.stack[i].tag == "table" and tag != "table":
-                return  # end tags do not reach outside their table
-        if not self.stack:
-            raise _StopParsing
-
-    def text(self, data: str) -> None:
-        if self.found and not self.ignore_depth:
-            self.pending.append(data)
-
-    def comment(self) -> None:
-        self.flush()
-
-    def result(self) -> list[list[str]] | None:
-        if not self.found:
-            return None
-        return [["".join(c.parts) for c in row.cells] for row in self.rows]
-
-
 # A tag's attributes.  A quote opens a value only right after an equals sign, so
 # ``title=it's`` holds an ordinary apostrophe.
 _ATTRIBUTES = r"""[^>=]*+(?:=(?:[\t\n\f\r ]*+(?:"[^"]*+"|'[^']*+'))?+[^>=]*+)*+"""
@@ -171,16 +68,29 @@ _PIECES = re.compile(
       | (<(?i:script)(?=[\t\n\f\r />])ATTRIBUTES>.*?(?:</(?i:script)\s*>|\Z)
         |<(?i:style)(?=[\t\n\f\r />])ATTRIBUTES>.*?(?:</(?i:style)\s*>|\Z))
       | (<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z))
-      | <(/?)([a-zA-Z][^\t\n\f\r />\x00]*)ATTRIBUTES>
+      | <(/?)([a-zA-Z][^\t\n\f\r />\x00]*)(ATTRIBUTES)>
       | (<)
     """.replace("ATTRIBUTES", _ATTRIBUTES),
     re.S | re.X,
 )
 
 
-def _first_table_regex(html: str) -> list[list[str]] | None:
-    """The first table's rows, with the same rules as ``_FirstTableBuilder``,
-    as one ``findall`` over the table's markup (the fast path).
+# One attribute: its name, and its value in double quotes, single quotes or none.
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s]*)))?""")
+
+
+def _link_target(attributes: str) -> str | None:
+    """The ``href`` among a tag's attributes; the first one counts."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "href":
+            return unescape("".join(values))
+    return None
+
+
+def _first_table(html: str) -> tuple[list[list[list[str]]], dict[int, str]] | None:
+    """The first table's rows of cells, each a list of text pieces, and the
+    first link target of cells by the ``id`` of their list; None without a
+    table.  One ``findall`` goes over the table's markup.
 
     The stack holds tag names only; cells and rows are lists reached from
     parallel stack slots.  Declarations do not end a text node; comments,
@@ -208,6 +118,7 @@ def _first_table_regex(html: str) -> list[list[str]] | None:
     parts_of: list = [None]
     cells_of: list = [None]
     rows: list[list[list[str]]] = []
+    links: dict[int, str] = {}
     pending: list[str] = []
 
     def flush():
@@ -221,7 +132,7 @@ def _first_table_regex(html: str) -> list[list[str]] | None:
                 if parts is not None:
                     parts.append(piece)
 
-    for text, comment, raw, decl, slash, name, stray in _PIECES.findall(html, pos):
+    for text, comment, raw, decl, slash, name, attributes, stray in _PIECES.findall(html, pos):
         if text or stray:
             pending.append(text or stray)
             continue
@@ -270,56 +181,33 @@ def _first_table_regex(html: str) -> list[list[str]] | None:
             parts_of.append(parts)
             cells_of.append(None)
         else:
+            if tag == "a" and (target := _link_target(attributes)) is not None:
+                for parts in parts_of:
+                    if parts is not None:
+                        links.setdefault(id(parts), target)
             stack.append(tag)
             parts_of.append(None)
             cells_of.append(None)
     if pending and stack:
         flush()
-    return [["".join(parts) for parts in row] for row in rows]
-
-
-class _StdlibDriver(HTMLParser):
-    """Drives a builder with the standard library tokenizer (slower; kept as
-    an independent second reading of the same markup)."""
-
-    def __init__(self, builder):
-        super().__init__(convert_charrefs=True)
-        self.builder = builder
-
-    def handle_starttag(self, tag, attrs):
-        self.builder.start(tag)
-
-    def handle_startendtag(self, tag, attrs):
-        # HTML ignores the slash of a non-void element: <td/> opens a cell.
-        self.builder.start(tag)
-
-    def handle_endtag(self, tag):
-        self.builder.end(tag)
-
-    def handle_data(self, data):
-        self.builder.text(data)
+    return rows, links
 
-    def handle_comment(self, data):
-        self.builder.comment()
 
+def first_table_rows(html: str | None) -> list[list[str]] | None:
+    """Rows of the first table as lists of cell texts; None without a table."""
+    found = _first_table(html) if html is not None else None
+    return found and [["".join(parts) for parts in row] for row in found[0]]
 
-def first_table_rows(html: str | None, tokenizer: str = "regex") -> list[list[str]] | None:
-    """Rows of the first table as lists of cell texts; None without a table.
 
-    ``tokenizer`` is ``"regex"`` (fast) or ``"stdlib"`` (``html.parser``)."""
-    if html is None:
+def first_table_links(html: str | None) -> dict | None:
+    """``rows`` as in ``first_table_rows``, and ``links``: for each cell the
+    target of its first link, or None."""
+    found = _first_table(html) if html is not None else None
+    if found is None:
         return None
-    if tokenizer != "stdlib":
-        return _first_table_regex(html)
-    builder = _FirstTableBuilder()
-    try:
-        driver = _StdlibDriver(builder)
-        driver.feed(html)
-        driver.close()
-        builder.flush()
-    except _StopParsing:
-        pass
-    return builder.result()
+    rows, links = found
+    return {"rows": [["".join(parts) for parts in row] for row in rows],
+            "links": [[links.get(id(parts)) for parts in row] for row in rows]}
 
 
 class _LeadTextParser(HTMLParser):
@@ -463,6 +351,21 @@ def table_rows(html: Column) -> Column:
     return _first_table_rows_udf(html)
 
 
+LINKED_ROWS = T.StructType([T.StructField("rows", CELL_ROWS), T.StructField("links", CELL_ROWS)])
+
+
+@F.pandas_udf(LINKED_ROWS)
+def _linked_rows_udf(html: pd.Series) -> pd.DataFrame:
+    tables = [first_table_links(h) or {"rows": None, "links": None} for h in html]
+    return pd.DataFrame(tables, columns=["rows", "links"], dtype=object)
+
+
+def linked_table_rows(html: Column) -> Column:
+    """STRUCT<rows, links>: ``table_rows`` with the target of each cell's first
+    link (null without one) in an array of the same shape."""
+    return _linked_rows_udf(html)
+
+
 TABLE_SHAPE = T.StructType([
     T.StructField("n_tr", T.IntegerType()),
     T.StructField("header", T.ArrayType(T.StringType())),

@@ -121,20 +121,55 @@ def latest_shared_players(pairs: DataFrame, k: int = 100) -> DataFrame:
 def yearly_record_holders(seasons: DataFrame) -> DataFrame:
     """Per team and year: the record and every distinct player holding it.
 
-    Players are first grouped per (team, year, value); the second aggregate
-    keeps, per team and year, the player set of the largest value."""
-    hr = F.col("hr").try_cast("int")
-    per_value = seasons.groupBy("team_slug", "year", hr.alias("v")).agg(
-        F.collect_set("player").alias("players")
-    )
-    best = per_value.groupBy("team_slug", "year").agg(
-        F.max_by("players", F.col("v")).alias("players"), F.max("v").alias("hr_record")
-    )
-    return best.select(
-        "team_slug", "year", "hr_record",
-        F.when(F.col("hr_record").isNull(), F.array().cast("array<string>"))
-        .otherwise(F.array_sort(F.col("players"))).alias("holders"),
-    )
+    A window over one team's season finds the record, so names are gathered for
+    the record alone and nothing moves twice."""
+    season = Window.partitionBy("team_slug", "year")
+    rated = seasons.select("team_slug", "year", "player", F.col("hr").try_cast("int").alias("hr"))
+    best = rated.withColumn("hr_record", F.max("hr").over(season)).where("hr <=> hr_record")
+    return best.groupBy("team_slug", "year").agg(
+        F.first("hr_record").alias("hr_record"),
+        F.array_sort(F.collect_set(F.when(F.col("hr").isNotNull(), F.col("player")))).alias("holders"))
+
+
+def career_totals(seasons: DataFrame) -> DataFrame:
+    """One row per ``player_ref`` of ``seasons`` (one row per team, player and
+    year): name in the latest year, teams, years, totals and the best home-run
+    year over all teams.  Seasons without a year count in the totals only."""
+    totals = ("g", "r", "h", "hr")
+    years = seasons.groupBy("player_ref", "year").agg(
+        F.min("player").alias("player"), F.collect_set("team_slug").alias("teams"),
+        *[F.sum(c).alias(c) for c in totals])
+    # The least of (-home runs, year): most home runs, then the earliest year.
+    best = F.min(F.when(F.col("year").isNotNull(), F.struct((-F.col("hr")).alias("low"), "year")))
+    return years.groupBy("player_ref").agg(
+        F.coalesce(F.max_by("player", "year"), F.min("player")).alias("player"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("teams")))).alias("teams"),
+        F.count("year").alias("seasons"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        *[F.sum(c).alias(c) for c in totals], best.alias("best")
+    ).select("player_ref", "player", "teams", "seasons", "first_year", "last_year", *totals,
+             (-F.col("best.low")).alias("best_hr"), F.col("best.year").alias("best_year"))
+
+
+def season_history(seasons: DataFrame, chains: DataFrame) -> DataFrame:
+    """The versions of every season line over a team's complete crawls.
+
+    ``seasons`` has one row per chain, player and year; ``chains`` numbers each
+    team's chains (``chain_id, team_slug, pos, started_at, next_started_at``).  A
+    version lasts while successive chains show the same values; a season that
+    returns starts a new one.  The windows run over one player's year, which has
+    at most one row per chain."""
+    values = ("player", "g", "r", "h", "hr")
+    line = Window.partitionBy("team_slug", "player_ref", "year").orderBy("pos")
+    now, before = F.struct(*values), F.lag(F.struct("pos", F.struct(*values).alias("v"))).over(line)
+    same = before.isNotNull() & (before["pos"] == F.col("pos") - 1) & before["v"].eqNullSafe(now)
+    shown = seasons.join(chains, "chain_id").withColumn("starts", (~F.coalesce(same, F.lit(False))).cast("int"))
+    first = F.min_by(F.struct("chain_id", *values, "started_at"), "pos")
+    return (
+        shown.withColumn("version", F.sum("starts").over(line))
+        .groupBy("team_slug", "player_ref", "year", "version")
+        .agg(first.alias("f"), F.max_by("next_started_at", "pos").alias("valid_to"))
+        .select("team_slug", "player_ref", "year", "f.chain_id", *[f"f.{c}" for c in values],
+                F.col("f.started_at").alias("valid_from"), "valid_to"))
 
 
 def player_teams(seasons: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ plain equi-join that Spark can broadcast or shuffle as its size requires.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegrid.session import materialize
@@ -115,13 +115,22 @@ def ranked_complete_chains(crawl_runs: DataFrame, chains: DataFrame | None = Non
     """Complete chains per team ranked from the latest (rank 1) by root
     start, then chain id: ``team_slug, chain_id, rank``.  The window runs
     over one team's chains, a small table."""
-    from pyspark.sql import Window
-
     summary = chain_summary(crawl_runs, chains).where(F.col("chain_outcome") == "complete")
     w = Window.partitionBy("team_slug").orderBy(F.col("root_started_at").desc(), F.col("chain_id").desc())
     return summary.select("team_slug", "chain_id", F.row_number().over(w).alias("rank"))
 
 
+def numbered_complete_chains(crawl_runs: DataFrame, chains: DataFrame | None = None) -> DataFrame:
+    """Complete chains per team numbered from the earliest (1) by root start,
+    then chain id: ``chain_id, team_slug, pos, started_at, next_started_at``,
+    the last being the start of the team's next complete chain."""
+    summary = chain_summary(crawl_runs, chains).where(F.col("chain_outcome") == "complete")
+    w = Window.partitionBy("team_slug").orderBy("root_started_at", "chain_id")
+    return summary.select("chain_id", "team_slug", F.row_number().over(w).alias("pos"),
+                          F.col("root_started_at").alias("started_at"),
+                          F.lead("root_started_at").over(w).alias("next_started_at"))
+
+
 def chosen_chain_crawls(crawl_runs: DataFrame, keys: DataFrame | None = None,
                         chains: DataFrame | None = None) -> DataFrame:
     """``crawl_id, chain_id, team_slug`` of every crawl in each team's chosen

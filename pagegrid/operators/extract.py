@@ -8,11 +8,11 @@ parsed rows rather than on the markup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagegrid.functions.html import element_lead_text, head_lead_text
-from pagegrid.functions.text import NULL_TOKENS, null_tokens
+from pagegrid.functions.html import element_lead_text, head_lead_text, table_rows
+from pagegrid.functions.text import NULL_TOKENS, lenient_int, null_tokens
 from pagegrid.operators.pages import fetch_shapes, parsed_fetches
 
 
@@ -74,13 +74,34 @@ def probe_page_leads(probes: DataFrame) -> DataFrame:
     ).dropDuplicates(["probe_id"])
 
 
-def probe_titles(probes: DataFrame) -> DataFrame:
-    """Per URL, the latest successful probe's title and head text.  The
-    latest probe is chosen on metadata first; only it is parsed."""
+def _latest_by_url(probes: DataFrame, *parsed: Column) -> DataFrame:
+    """``url, probe_id`` and the ``parsed`` columns of each URL's latest
+    successful probe.  Every probe is parsed where it is read, so that only what
+    the parse gives is moved and compared."""
     ok = probes.where((F.col("status") == 200) & F.col("html").isNotNull())
-    latest = ok.groupBy("url").agg(F.max(F.struct("requested_at", "probe_id"))["probe_id"].alias("probe_id"))
-    return ok.join(latest, ["url", "probe_id"], "left_semi").select(
-        "url", "probe_id",
-        element_lead_text(F.col("html"), "title").alias("title"),
-        head_lead_text(F.col("html")).alias("head_lead"),
-    ).dropDuplicates(["probe_id"])
+    return ok.select("url", "requested_at", F.struct("probe_id", *parsed).alias("p")).groupBy("url").agg(
+        F.max_by("p", F.struct("requested_at", "p.probe_id")).alias("p")).select("url", "p.*")
+
+
+def probe_titles(probes: DataFrame) -> DataFrame:
+    """Per URL, the latest successful probe's title and head text."""
+    return _latest_by_url(probes, element_lead_text(F.col("html"), "title").alias("title"),
+                          head_lead_text(F.col("html")).alias("head_lead"))
+
+
+def standings_table(probes: DataFrame) -> DataFrame:
+    """``url, row_no, as_of, team, w, l``: the rows after the first of each
+    URL's first table, from its latest successful probe.
+
+    The first row names the columns, in any case and order.  A missing cell is
+    null, and so are wins and losses that are no plain integers and a date that
+    the URL's ``date`` parameter does not give."""
+    tables = _latest_by_url(probes, table_rows(F.col("html")).alias("rows"))
+    names = F.transform(F.col("rows")[0], F.lower)
+    cell = lambda name: F.get("cells", F.array_position("names", F.lit(name)).cast("int") - 1)
+    as_of = F.regexp_extract("url", r"^[^?#]*\?(?:[^#]*?&)?date=(\d{4}-\d{2}-\d{2})(?:[&#]|\z)", 1).try_cast("date")
+    return tables.where(F.size("rows") > 0).select(
+        "url", as_of.alias("as_of"), names.alias("names"), F.posexplode("rows").alias("row_no", "cells")
+    ).where("row_no > 0").select(
+        "url", F.col("row_no").cast("int").alias("row_no"), "as_of", cell("team").alias("team"),
+        lenient_int(cell("w")).alias("w"), lenient_int(cell("l")).alias("l"))

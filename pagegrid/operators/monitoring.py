@@ -108,6 +108,21 @@ def team_key_coverage(keys: DataFrame, crawl_runs: DataFrame, chain_summary: Dat
     )
 
 
+def header_drift(headers: DataFrame, chains: DataFrame) -> DataFrame:
+    """Each team's complete chains with a header, numbered in time order:
+    ``team_slug, pos, chain_id, started_at, header, new_layout``.
+
+    ``new_layout`` marks the first chain with a header that none of the team's
+    earlier chains has.  ``headers`` has ``chain_id, header``, ``chains`` has
+    ``chain_id, team_slug, started_at``: one small row per crawl."""
+    in_time = [F.col("started_at"), F.col("chain_id")]
+    team, layout = Window.partitionBy("team_slug"), Window.partitionBy("team_slug", "header")
+    found = headers.join(chains, "chain_id").withColumn("pos", F.row_number().over(team.orderBy(*in_time)))
+    first = F.row_number().over(layout.orderBy(*in_time)) == 1
+    return found.select("team_slug", F.col("pos").cast("int").alias("pos"), "chain_id", "started_at", "header",
+                        (first & (F.col("pos") > 1)).alias("new_layout"))
+
+
 # DuckDB statements of the monitoring queries over views named as the
 # tables, as an independent check of the Spark code above.
 FETCH_ERROR_SUMMARY_SQL = """

@@ -4,18 +4,18 @@ table, and cutting each chain's page list at its end.
 Scale notes.  ``stat_pages`` is the large table; its ``html`` column is the
 bulk.  HTML is never shuffled: pages are parsed where they are read (a narrow
 map over Arrow batches), and only parsed rows, much smaller than the markup,
-move between tasks.  Work that looks at attempts uses only the metadata
-columns, which Parquet column pruning keeps out of the scan.  Per-chain steps
-use aggregations with map-side combine and joins on small per-page tables, so
-a team with a third of all pages spreads over many tasks.
+move between tasks.  They move once, to the task of their chain, where the
+attempt choice, the end of the list and the row numbers all find them.  A
+crawl's page limit bounds a chain, and a team with a third of all pages has
+many.  Work that looks at attempts alone reads only the metadata columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagegrid.functions.html import table_rows, table_shape
+from pagegrid.functions.html import linked_table_rows, table_rows, table_shape
 
 _META = ("fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "status")
 
@@ -26,30 +26,18 @@ def fetch_attempts(stat_pages: DataFrame) -> DataFrame:
     return stat_pages.select(*_META).dropDuplicates(["fetch_id"])
 
 
-def parsed_fetches(stat_pages: DataFrame, crawls: DataFrame | None = None) -> DataFrame:
-    """``fetch_id, crawl_id, team_slug, page_no, fetched_at, rows`` for every
-    distinct status-200 fetch with a body.  ``rows`` is the first table's
-    rows (null when the page has no table).
-
-    ``crawls`` (a ``crawl_id`` column) limits the parse to those crawls; the
-    filter is a join on a small table, applied before any page is parsed.
-    """
-    ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select(
-        "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "html"
-    )
-    if crawls is not None:
-        ok = ok.join(crawls.select("crawl_id").distinct(), "crawl_id", "left_semi")
-    parsed = ok.select(
-        "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at",
-        table_rows(F.col("html")).alias("rows"),
-    )
-    return parsed.dropDuplicates(["fetch_id"])
+def parsed_fetches(stat_pages: DataFrame) -> DataFrame:
+    """``fetch_id, rows`` for every distinct status-200 fetch with a body.
+    ``rows`` is the first table's rows (null when the page has no table)."""
+    ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull())
+    return ok.select("fetch_id", table_rows(F.col("html")).alias("rows")).dropDuplicates(["fetch_id"])
 
 
 def fetch_shapes(stat_pages: DataFrame, crawls: DataFrame | None = None) -> DataFrame:
-    """Like ``parsed_fetches`` but with only the first table's row count
-    (``n_tr``, null without a table) and first row (``header``), for jobs
-    that look at page sizes and layouts, not cell values."""
+    """Every distinct status-200 fetch with a body, with its first table's row
+    count (``n_tr``, null without a table) and first row (``header``), for jobs
+    that look at page sizes and layouts, not cell values.  ``crawls`` (a
+    ``crawl_id`` column, a small table) limits the parse to those crawls."""
     ok = stat_pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select(
         "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "html"
     )
@@ -86,33 +74,42 @@ def page_attempts(stat_pages: DataFrame, crawl_chain: DataFrame) -> DataFrame:
     )
 
 
-def counted_pages(stat_pages: DataFrame, crawl_chain: DataFrame,
-                  parsed: DataFrame | None = None, with_rows: bool = True) -> DataFrame:
-    """Per chain and page, the counting attempt with its parsed first table:
-    ``chain_id, page_no, team_slug, fetch_id, rows, n_tr, has_data``.
+def _parsed(html: Column, detail: str) -> Column:
+    if detail == "shape":
+        return table_shape(html)
+    return linked_table_rows(html) if detail == "links" else F.struct(table_rows(html).alias("rows"))
 
-    ``n_tr`` is the first table's ``<tr>`` count (null without an attempt,
-    a success or a table); a page has data when ``n_tr >= 2``.  With
-    ``with_rows=False`` only the counts are parsed and moved (no ``rows``
-    column), for jobs that look at where lists end, not at cells.
+
+def counted_pages(stat_pages: DataFrame, crawl_chain: DataFrame, detail: str = "rows",
+                  parse_first: bool = False) -> DataFrame:
+    """Per chain and page, the counting attempt with its parsed first table:
+    ``chain_id, page_no, team_slug, fetch_id, fetched_at, n_tr, has_data`` and
+    what ``detail`` names: ``rows`` the table's rows, ``links`` these and the
+    cells' link targets, ``shape`` only the first row (``header``).
+
+    ``n_tr`` is the first table's ``<tr>`` count (null without a success or a
+    table); a page has data when ``n_tr >= 2``.  ``crawl_chain`` limits the work
+    to its crawls.  A short one filters the pages before the parse; with
+    ``parse_first``, for one that names most crawls, only parsed rows are joined
+    with it, since a long one cannot go to every task.
     """
-    attempts = page_attempts(stat_pages, crawl_chain)
-    if not with_rows:
-        shapes = fetch_shapes(stat_pages, crawl_chain).select("fetch_id", "n_tr")
-        joined = attempts.join(shapes, "fetch_id", "left")
-        return joined.select(
-            "chain_id", "page_no", "team_slug", "fetch_id", "n_tr",
-            F.coalesce(F.col("n_tr") >= 2, F.lit(False)).alias("has_data"),
-        )
-    if parsed is None:
-        parsed = parsed_fetches(stat_pages, crawl_chain)
-    joined = attempts.join(parsed.select("fetch_id", "rows"), "fetch_id", "left")
-    n_tr = F.size("rows")
-    return joined.select(
-        "chain_id", "page_no", "team_slug", "fetch_id", "rows",
-        F.when(F.col("rows").isNotNull(), n_tr).alias("n_tr"),
-        F.coalesce(n_tr >= 2, F.lit(False)).alias("has_data"),
+    meta = [F.col(c) for c in _META]
+    chains = crawl_chain.select("crawl_id", "chain_id")
+    table = _parsed(F.when(F.col("status") == 200, F.col("html")), detail).alias("table")
+    if parse_first:
+        fetches = stat_pages.select(*meta, table).join(chains, "crawl_id")
+    else:
+        fetches = stat_pages.select(*meta, "html").join(chains, "crawl_id").select("chain_id", *meta, table)
+    best = F.max_by(F.struct("fetch_id", "fetched_at", "table"),
+                    F.when(F.col("status") == 200, F.struct("fetched_at", "fetch_id")))
+    pages = (
+        fetches.repartition("chain_id").groupBy("chain_id", "page_no")
+        .agg(F.first("team_slug").alias("team_slug"), best.alias("best"))
+        .select("chain_id", "page_no", "team_slug", "best.fetch_id", "best.fetched_at", "best.table.*")
     )
+    if detail != "shape":
+        pages = pages.withColumn("n_tr", F.when(F.col("rows").isNotNull(), F.size("rows")))
+    return pages.withColumn("has_data", F.coalesce(F.col("n_tr") >= 2, F.lit(False)))
 
 
 def with_stop_page(pages: DataFrame) -> DataFrame:
@@ -144,9 +141,16 @@ def dropped_pages(counted: DataFrame) -> DataFrame:
     )
 
 
+def page_headers(kept: DataFrame) -> DataFrame:
+    """``chain_id, header``: the first table row of each chain's first page, from
+    kept pages with their ``shape``."""
+    return kept.groupBy("chain_id").agg(F.min_by("header", "page_no").alias("header"))
+
+
 def union_rows(kept: DataFrame) -> DataFrame:
     """All table rows of the kept pages, appended in page order:
-    ``chain_id, seq, page_no, row_no, cells, team_slug, header``.
+    ``chain_id, seq, page_no, row_no, cells, team_slug, header``; pages with
+    ``links`` add the row's ``links`` and the page's ``fetched_at``.
 
     ``seq`` numbers a chain's rows from 0 with no gaps: each page's offset is
     a running sum of row counts over the chain's earlier pages (a window over
@@ -154,25 +158,27 @@ def union_rows(kept: DataFrame) -> DataFrame:
     exploded in place.
     """
     by_page = Window.partitionBy("chain_id").orderBy("page_no")
+    extra = ["links", "fetched_at"] if "links" in kept.columns else []
     sized = kept.where(F.col("rows").isNotNull() & (F.size("rows") > 0)).select(
-        "chain_id", "page_no", "team_slug", "rows",
+        "chain_id", "page_no", "team_slug", "rows", *extra,
         F.coalesce(F.sum(F.size("rows")).over(by_page.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("offset"),
         # The chain's first row (row 0 of its first page with rows), carried
         # on every row so that naming the cells needs no join back.
         F.first(F.col("rows")[0]).over(by_page.rowsBetween(Window.unboundedPreceding, 0)).alias("header"),
     )
-    rows = sized.select(
-        "chain_id", "page_no", "team_slug", "offset", "header", F.posexplode("rows").alias("row_no", "cells")
-    )
+    zipped = F.arrays_zip(F.col("rows").alias("cells"), *[F.col("links").alias("links") for _ in extra[:1]])
+    rows = sized.select("chain_id", "page_no", "team_slug", "offset", "header", *extra[1:],
+                        F.posexplode(zipped).alias("row_no", "row"))
     return rows.select(
         "chain_id",
         (F.col("offset") + F.col("row_no")).cast("long").alias("seq"),
         "page_no",
         F.col("row_no").cast("int").alias("row_no"),
-        "cells",
+        "row.cells",
         "team_slug",
         "header",
+        *["row.links" for _ in extra[:1]], *extra[1:],
     )
 
 

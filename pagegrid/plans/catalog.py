@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the Parquet tables
 (``stat_pages``, ``crawl_runs``, ``probe_pages``, ``csv_lines``,
-``team_keys``) and returns a DataFrame.  Jobs that publish files write them
+``team_keys``, ``published_files``) and returns a DataFrame.  Jobs that publish files write them
 under the session's shared folder (``spark.checkpoint.dir``), in a folder
 named after the data folder, so reruns replace their own output only.
 
@@ -88,18 +88,18 @@ def latest_page_attempts(spark, data_dir):
     )
 
 
-def _all_counted(spark, data_dir, with_rows=True):
+def _all_counted(spark, data_dir, detail="rows"):
     pages, runs = _tables(spark, data_dir, "stat_pages", "crawl_runs")
-    return P.counted_pages(pages, K.crawl_chains(runs), with_rows=with_rows)
+    return P.counted_pages(pages, K.crawl_chains(runs), detail, parse_first=True)
 
 
 def pages_until_empty(spark, data_dir):
-    kept = P.kept_pages(_all_counted(spark, data_dir, with_rows=False))
+    kept = P.kept_pages(_all_counted(spark, data_dir, "shape"))
     return kept.select("chain_id", "page_no", "fetch_id", "team_slug")
 
 
 def dropped_pages_report(spark, data_dir):
-    return P.dropped_pages(_all_counted(spark, data_dir, with_rows=False))
+    return P.dropped_pages(_all_counted(spark, data_dir, "shape"))
 
 
 def _all_rows(spark, data_dir):
@@ -125,7 +125,8 @@ def drop_repeated_headers(spark, data_dir):
 
 
 def repair_column_names(spark, data_dir):
-    return C.repair_column_names(_all_rows(spark, data_dir).select("chain_id", "header").distinct())
+    return C.repair_column_names(
+        P.page_headers(P.kept_pages(_all_counted(spark, data_dir, "shape"))).select("header").distinct())
 
 
 def cast_int_strict(spark, data_dir):
@@ -158,7 +159,7 @@ def late_landings(spark, data_dir):
 def pagination_check(spark, data_dir):
     pages, runs, key_lines = _tables(spark, data_dir, "stat_pages", "crawl_runs", "team_keys")
     chosen = K.chosen_chain_crawls(runs, S.distinct_keys(key_lines))
-    kept = P.kept_pages(P.counted_pages(pages, chosen, with_rows=False))
+    kept = P.kept_pages(P.counted_pages(pages, chosen, "shape"))
     return M.pagination_check(kept, chosen)
 
 
@@ -217,6 +218,10 @@ def probe_failures(spark, data_dir):
     return M.probe_failures(_read(spark, data_dir, "probe_pages"))
 
 
+def standings_table(spark, data_dir):
+    return X.standings_table(_read(spark, data_dir, "probe_pages"))
+
+
 # -- the season table and its leaderboards ------------------------------------
 
 def seasons(spark, data_dir, teams=None, chosen=None) -> DataFrame:
@@ -281,6 +286,32 @@ def latest_shared_players(spark, data_dir):
     return A.latest_shared_from_sides(left_side, right_side, PAIRS_K)
 
 
+def career_totals(spark, data_dir):
+    """Over the latest complete crawl of every listed team."""
+    pages, runs, key_lines = _tables(spark, data_dir, "stat_pages", "crawl_runs", "team_keys")
+    rows = E.chosen_chain_rows(pages, runs, key_lines, write=False, detail="links")
+    return A.career_totals(E.player_seasons(rows))
+
+
+def _complete_chains(spark, data_dir, detail):
+    """The numbered complete chains of every team, and their kept pages."""
+    pages, runs = _tables(spark, data_dir, "stat_pages", "crawl_runs")
+    crawls = K.crawl_chains(runs)
+    chains = materialize(K.numbered_complete_chains(runs, crawls), "complete-chains")
+    crawls = crawls.select("crawl_id", "chain_id").join(chains, "chain_id", "left_semi")
+    return chains, P.kept_pages(P.counted_pages(pages, crawls, detail, parse_first=True))
+
+
+def season_history(spark, data_dir):
+    chains, kept = _complete_chains(spark, data_dir, "links")
+    return A.season_history(E.player_seasons(P.union_rows(kept), "chain_id"), chains)
+
+
+def header_drift_by_team(spark, data_dir):
+    chains, kept = _complete_chains(spark, data_dir, "shape")
+    return M.header_drift(P.page_headers(kept), chains)
+
+
 def yearly_record_holders(spark, data_dir):
     return A.yearly_record_holders(seasons(spark, data_dir))
 
@@ -378,7 +409,7 @@ def sink_raw_csv(spark, data_dir):
 def sink_clean_csv(spark, data_dir):
     rows = _chosen_rows(spark, data_dir)
     E.seasons_from_rows(rows).write.format("noop").mode("overwrite").save()  # strict check before writing
-    lines = materialize(W.clean_file_lines(rows, C.chain_headers(rows)), "clean-lines")
+    lines = materialize(W.clean_file_lines(rows), "clean-lines")
     W.publish_lines(lines, _out(spark, data_dir, "clean"))
     return lines
 
@@ -394,6 +425,11 @@ def incremental_stats_etl(spark, data_dir):
     return E.incremental_stats_etl(pages, runs, key_lines, _out(spark, data_dir, "incremental"))
 
 
+def published_vs_landed(spark, data_dir):
+    files, pages, runs = _tables(spark, data_dir, "published_files", "stat_pages", "crawl_runs")
+    return E.published_vs_landed(files, pages, runs)
+
+
 # -- streams -----------------------------------------------------------------
 
 def _stream_job(spark, data_dir, job):
@@ -443,5 +479,6 @@ def crawl_page_gaps(spark, data_dir):
         spark, data_dir, "stat_pages", "crawl_runs", "mirror_pages", "mirror_runs")
     runs = runs.unionByName(more_runs)
     chains = materialize(K.crawl_chains(runs).select("crawl_id", "chain_id"), "chains")
-    counted = materialize(P.counted_pages(pages.unionByName(more_pages), chains, with_rows=False), "tried-pages")
+    counted = materialize(
+        P.counted_pages(pages.unionByName(more_pages), chains, "shape", parse_first=True), "tried-pages")
     return M.crawl_page_gaps(counted, runs)

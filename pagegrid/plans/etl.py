@@ -15,10 +15,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagegrid.operators.cleaning import clean_names, is_header_repeat, named_rows, season_values
+from pagegrid.operators.analytics import season_changes
+from pagegrid.operators.cleaning import cell_by_name, clean_names, is_header_repeat, named_rows, season_values
 from pagegrid.operators.crawls import chosen_chain_crawls, crawl_chains
 from pagegrid.operators.pages import counted_pages, kept_pages, union_rows
 from pagegrid.session import materialize
+from pagegrid.sources.csvfiles import CLEAN_COLUMNS, file_lines, records_by_name
 from pagegrid.sources.keys import distinct_keys
 
 
@@ -29,17 +31,18 @@ def chosen_crawls(crawl_runs: DataFrame, key_lines: DataFrame) -> DataFrame:
 
 def chosen_chain_rows(stat_pages: DataFrame, crawl_runs: DataFrame,
                       key_lines: DataFrame, write: bool = True, teams: list[str] | None = None,
-                      chosen: DataFrame | None = None) -> DataFrame:
+                      chosen: DataFrame | None = None, detail: str = "rows") -> DataFrame:
     """Table rows of the kept pages of every listed team's chosen chain:
     ``chain_id, seq, page_no, row_no, cells, team_slug, header``.
 
     ``teams`` limits the work to those teams before any page is parsed;
-    ``chosen`` passes in an already built ``chosen_crawls`` table."""
+    ``chosen`` passes in an already built ``chosen_crawls`` table, and ``detail``
+    goes to ``counted_pages``."""
     if chosen is None:
         chosen = chosen_crawls(crawl_runs, key_lines)
     if teams is not None:
         chosen = chosen.where(F.col("team_slug").isin(*teams))
-    counted = counted_pages(stat_pages, chosen)
+    counted = counted_pages(stat_pages, chosen, detail)
     rows = union_rows(kept_pages(counted))
     teams = chosen.select("chain_id", F.col("team_slug").alias("key")).distinct()
     rows = rows.drop("team_slug").join(teams, "chain_id").withColumnRenamed("key", "team_slug")
@@ -65,6 +68,22 @@ def season_rows(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFra
     return seasons_from_rows(rows)
 
 
+def player_seasons(rows: DataFrame, key: str = "team_slug") -> DataFrame:
+    """Season rows told apart by player: ``key, player_ref, year, player, g, r, h,
+    hr``, from chain rows with ``links``.
+
+    ``player_ref`` is the target of the player cell's first link, else the
+    player's name.  A list that shifts between page fetches can show a season
+    twice; the row fetched last, then the later one in the list, counts."""
+    named = named_rows(rows)
+    link = cell_by_name(F.col("links"), F.col("names"), "player").alias("link")
+    values = named.select(key, link, "fetched_at", "page_no", "row_no", *season_values(named))
+    return (
+        values.groupBy(key, F.coalesce("link", "player").alias("player_ref"), "year")
+        .agg(F.max_by(F.struct("player", "g", "r", "h", "hr"), F.struct("fetched_at", "page_no", "row_no")).alias("s"))
+        .select(key, "player_ref", "year", "s.*"))
+
+
 def stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame,
               out_root: str) -> DataFrame:
     """Runs the season ETL and publishes, per team, the raw grid file under
@@ -76,13 +95,12 @@ def stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame
     and the returned table.  The strict integer check runs (and fails
     the job) before any file is written.
     """
-    from pagegrid.operators.cleaning import chain_headers
     from pagegrid.sources.sinks import clean_file_lines, publish_lines, raw_grid_lines
 
     rows = chosen_chain_rows(stat_pages, crawl_runs, key_lines)
     seasons = materialize(seasons_from_rows(rows), "seasons")
     publish_lines(raw_grid_lines(rows), f"{out_root}/raw")
-    publish_lines(clean_file_lines(rows, chain_headers(rows)), f"{out_root}/clean")
+    publish_lines(clean_file_lines(rows), f"{out_root}/clean")
     return seasons
 
 
@@ -150,6 +168,32 @@ def republish_by_key(new: DataFrame, existing: DataFrame, root: str) -> DataFram
     return spark.read.parquet(root).select("team_slug", *cols)
 
 
+def published_vs_landed(files: DataFrame, stat_pages: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Season rows that differ between each team's latest published file and the
+    landed pages of the crawl chain it was built from: ``team_slug, side``, the
+    season's columns as text, and ``n``.
+
+    ``side`` is where a row has ``n`` more copies: ``file`` or ``pages``.  An
+    empty field and a missing column count as null."""
+    latest = materialize(
+        files.groupBy("team_slug").agg(F.max_by(F.struct("file_id", "crawl_id"), F.struct("published_at", "file_id"))
+                                       .alias("f")).select("team_slug", "f.*"), "latest-files")
+    chosen = files.select("file_id", "content").join(F.broadcast(latest.select("file_id")), "file_id", "left_semi")
+    in_file = records_by_name(file_lines(chosen, "file_id", "content")).join(
+        latest.select(F.col("file_id").alias("path"), "team_slug"), "path").select(
+        "team_slug", *[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in CLEAN_COLUMNS])
+
+    teams = latest.select(F.col("crawl_id").alias("chain_id"), "team_slug")
+    crawls = materialize(
+        crawl_chains(crawl_runs).select("crawl_id", "chain_id").join(teams, "chain_id", "left_semi"), "published-crawls")
+    rows = union_rows(kept_pages(counted_pages(stat_pages, crawls)))
+    landed = seasons_from_rows(rows.drop("team_slug").join(teams, "chain_id")).select(
+        "team_slug", *[F.col(f"`{c}`").cast("string").alias(c) for c in CLEAN_COLUMNS])
+    changes = season_changes(in_file, landed, columns=CLEAN_COLUMNS)
+    side = F.when(F.col("change") == "added", "file").otherwise("pages").alias("side")
+    return changes.select("team_slug", side, *[F.col(f"`{c}`") for c in CLEAN_COLUMNS], "n")
+
+
 def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame,
                           root: str) -> DataFrame:
     """The season ETL, rebuilding only teams whose chosen chain changed or got
@@ -162,7 +206,6 @@ def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_line
     raw and clean files go to ``root/raw`` and ``root/clean``.  The result
     is the published season rows of every team's current chosen chain.
     """
-    from pagegrid.operators.cleaning import chain_headers
     from pagegrid.sources.sinks import clean_file_lines, publish_lines, publish_table, raw_grid_lines
 
     spark = stat_pages.sparkSession
@@ -188,7 +231,7 @@ def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_line
         new_seasons = materialize(seasons_from_rows(rows, keep=("chain_id",)), "seasons")
         publish_table(new_seasons, f"{root}/seasons")
         publish_lines(raw_grid_lines(rows), f"{root}/raw")
-        publish_lines(clean_file_lines(rows, chain_headers(rows)), f"{root}/clean")
+        publish_lines(clean_file_lines(rows), f"{root}/clean")
         publish_table(changed, record_path)
     published = spark.read.parquet(f"{root}/seasons")
     return published.join(current, ["team_slug", "chain_id"], "left_semi").select(

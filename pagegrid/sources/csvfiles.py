@@ -111,23 +111,39 @@ def scan_csv_skip_rows(lines: DataFrame, skip: int = 1,
     )
 
 
-def scan_csv_by_key(lines: DataFrame, columns=("player", "year", "g", "ab", "r", "h", "2b",
-                                                "hr", "rbi", "avg")) -> DataFrame:
-    """Clean files read with their own headers into one table:
-    ``run, team_slug, path, line_no`` plus ``columns``, all text.  Values bind
-    to columns by header name (case-insensitive), never by position; a column
-    a file lacks is null; empty fields stay empty strings."""
-    recs = csv_records(lines.where(F.col("path").endswith("/" + CLEAN_SUFFIX)))
+CLEAN_COLUMNS = ("player", "year", "g", "ab", "r", "h", "2b", "hr", "rbi", "avg")
+
+
+def records_by_name(lines: DataFrame, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
+    """Files read with their own headers: ``path, line_no`` plus ``columns``, all
+    text.  Values bind to columns by header name (case-insensitive), never by
+    position; a column a file lacks is null; empty fields stay empty strings."""
+    recs = csv_records(lines)
     header = recs.where(F.col("rec_no") == 1).select(
         "path", F.transform("fields", F.lower).alias("names")
     )
     body = recs.where(F.col("rec_no") > 1).join(header, "path")
-    run, team = path_parts(F.col("path"))
     values = [
         F.get(F.col("fields"), F.array_position("names", F.lit(c)).cast("int") - 1).alias(c)
         for c in columns
     ]
-    return body.select(run.alias("run"), team.alias("team_slug"), "path", "line_no", *values)
+    return body.select("path", "line_no", *values)
+
+
+def scan_csv_by_key(lines: DataFrame, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
+    """Clean files as one table: ``run, team_slug, path, line_no`` plus
+    ``columns``, read as in ``records_by_name``."""
+    table = records_by_name(lines.where(F.col("path").endswith("/" + CLEAN_SUFFIX)), columns)
+    run, team = path_parts(F.col("path"))
+    return table.select(run.alias("run"), team.alias("team_slug"), "path", "line_no", *columns)
+
+
+def file_lines(files: DataFrame, path: str, content: str) -> DataFrame:
+    """``path, line_no, line`` of whole files held in one column.  The line end
+    that closes a file begins no further line."""
+    text = F.regexp_replace(content, "\\r?\\n\\z", "")
+    return files.select(F.col(path).alias("path"), F.posexplode(F.split(text, "\n")).alias("i", "line")).select(
+        "path", (F.col("i") + 1).alias("line_no"), "line")
 
 
 def latest_clean_lines(lines: DataFrame, keys: DataFrame | None = None) -> DataFrame:

@@ -41,16 +41,13 @@ def raw_grid_lines(rows: DataFrame) -> DataFrame:
     return first.unionByName(body)
 
 
-def clean_file_lines(rows: DataFrame, headers: DataFrame) -> DataFrame:
+def clean_file_lines(rows: DataFrame) -> DataFrame:
     """Clean file lines per team from chain rows: line 1 is the clean column
     names (upper-case, page order), then each season in that column order,
     most home runs first.  Integer columns are written in plain decimal,
-    missing values as empty fields.
-
-    ``headers`` has ``chain_id, header`` (the chain's first row)."""
-    named = rows.drop("header").join(
-        headers.select("chain_id", "header", clean_names(F.col("header")).alias("names")), "chain_id"
-    ).where(~is_header_repeat(F.col("cells"), F.col("header")))
+    missing values as empty fields.  Rows carry their chain's ``header``."""
+    named = rows.withColumn("names", clean_names(F.col("header"))).where(
+        ~is_header_repeat(F.col("cells"), F.col("header")))
     ints = {c.upper() for c in INT_COLUMNS}
 
     def out_value(name, cell):

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-from pagegrid.functions.html import first_table_rows
+from table_reader import first_table_rows
 
 NULLS = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
          "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
@@ -65,6 +65,12 @@ def chosen_chains(data_dir, restrict=True):
 
 
 def chain_rows(data_dir, chain_ids, chain_of):
+    kept = chain_pages(data_dir, chain_ids, chain_of)
+    return {c: [cells for _, table in pages for cells in table] for c, pages in kept.items()}
+
+
+def chain_pages(data_dir, chain_ids, chain_of, read=first_table_rows):
+    """Per chain, its kept pages in order: pairs of the fetch and its table."""
     fetches = {}
     for r in load(data_dir, "stat_pages"):
         fetches[r["fetch_id"]] = r
@@ -76,17 +82,16 @@ def chain_rows(data_dir, chain_ids, chain_of):
     out = defaultdict(list)
     for c in chain_ids:
         nos = sorted(p for (cc, p) in pages if cc == c)
-        table = {}
+        table, fetch = {}, {}
         for p in nos:
             ok = [r for r in pages[(c, p)] if r["status"] == 200]
             best = max(ok, key=lambda r: (r["fetched_at"], r["fetch_id"])) if ok else None
-            rows = first_table_rows(best["html"], "stdlib") if best and best["html"] is not None else None
-            table[p] = rows
+            fetch[p], table[p] = best, read(best["html"]) if best else None
         stop = min([p for p in nos if table[p] is None or len(table[p]) < 2], default=None)
         for p in nos:
             if stop is not None and p >= stop:
                 continue
-            out[c].extend(table[p] or [])
+            out[c].append((fetch[p], table[p]))
     return out
 
 

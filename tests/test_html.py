@@ -1,7 +1,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from pagegrid.functions.html import first_table_rows, lead_text, root_child_lead
+import table_reader
+from pagegrid.functions.html import first_table_links, first_table_rows, lead_text, root_child_lead
+
+READERS = pytest.mark.parametrize("read", [first_table_rows, table_reader.first_table_rows])
 
 ROW_CASES = [
     ("<th><b>G</b> <b>G</b></th><td> 7 </td>", [["GG", "7"]]),
@@ -24,28 +27,39 @@ def page(row_html):
             + "</tr></table><table><tr><td>legend</td></tr></table></body></html>")
 
 
-@pytest.mark.parametrize("tokenizer", ["regex", "stdlib"])
+@READERS
 @pytest.mark.parametrize("row,expected", ROW_CASES)
-def test_first_table_row_cases(row, expected, tokenizer):
-    assert first_table_rows(page(row), tokenizer) == expected
+def test_first_table_row_cases(row, expected, read):
+    assert read(page(row)) == expected
 
 
-@pytest.mark.parametrize("tokenizer", ["regex", "stdlib"])
-def test_no_table_and_unclosed_rows(tokenizer):
-    assert first_table_rows("<p>no table</p>", tokenizer) is None
-    assert first_table_rows(None, tokenizer) is None
-    assert first_table_rows("<table><tr><td>a<tr><td>b</table>", tokenizer) == [["a"], ["b"]]
+@READERS
+def test_no_table_and_unclosed_rows(read):
+    assert read("<p>no table</p>") is None
+    assert read(None) is None
+    assert read("<table><tr><td>a<tr><td>b</table>") == [["a"], ["b"]]
     # A table inside a script is not a table.
     doc = "<script>var s='<table><tr><td>x</td></tr></table>';</script><table><tr><td>y</td></tr></table>"
-    assert first_table_rows(doc, tokenizer) == [["y"]]
+    assert read(doc) == [["y"]]
 
 
-def test_tokenizers_agree_on_landed_pages(sf001, odd):
+def test_readers_agree_on_landed_pages(sf001, odd):
     for folder in (sf001, odd):
         pages = pq.read_table(f"{folder}/stat_pages.parquet", columns=["html"]).column("html").to_pylist()
         for html in pages:
             if html is not None:
-                assert first_table_rows(html) == first_table_rows(html, "stdlib")
+                found, want = first_table_links(html), table_reader.first_table_cells(html)
+                assert first_table_rows(html) == (found and found["rows"])
+                pairs = found and [list(zip(*row)) for row in zip(found["rows"], found["links"])]
+                assert pairs == want
+
+
+def test_first_link_of_a_cell():
+    cells = """<td><a name=x>n</a> <A class="href" title='href="no"' HREF=/p/1?a=1&amp;b>A</A><a href='/p/2'>B</a></td>
+        <td>none</td><td><a href>empty</a></td>"""
+    assert first_table_links(page(cells)) == {"rows": [["nAB", "none", "empty"]], "links": [["/p/1?a=1&b", None, ""]]}
+    assert table_reader.first_table_cells(page(cells)) == [[("nAB", "/p/1?a=1&b"), ("none", None), ("empty", "")]]
+    assert first_table_links("<p>") is None
 
 
 def test_lead_text():

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from pagegrid.functions.html import first_table_rows
+from table_reader import first_table_rows
 from pagegrid.plans import catalog
 
 

@@ -45,7 +45,7 @@ def test_bounded_dedupe_gives_the_same_rows(spark, sf001):
 
 def test_stream_yearly_records_match_pages(spark, data_root):
     import brute
-    from pagegrid.functions.html import first_table_rows
+    from table_reader import first_table_rows
     from pagegrid.plans import catalog
 
     data_dir = f"{data_root}/odd"
@@ -53,7 +53,7 @@ def test_stream_yearly_records_match_pages(spark, data_root):
     for f in brute.load(data_dir, "stat_pages"):
         if f["status"] != 200 or f["html"] is None:
             continue
-        t = first_table_rows(f["html"], "stdlib")
+        t = first_table_rows(f["html"])
         if not t or len(t) < 2:
             continue
         head = t[0]
