@@ -34,12 +34,9 @@ def crawl_chains(crawl_runs: DataFrame) -> DataFrame:
         .groupBy("chain_id")
         .agg(F.max_by("outcome", F.struct("started_at", "crawl_id")).alias("chain_outcome"))
     )
-    out = roots.join(last, "chain_id").select(
+    return roots.join(last, "chain_id").select(
         "crawl_id", "chain_id", F.col("depth").cast("int").alias("depth"), "chain_outcome"
     )
-    # The pointer table under it is already materialized by the convergence
-    # check, so this stays a short lazy plan over one row per crawl.
-    return out
 
 
 def resolve_roots(crawl_runs: DataFrame) -> DataFrame:
@@ -47,9 +44,9 @@ def resolve_roots(crawl_runs: DataFrame) -> DataFrame:
 
     Each round is one self-join; a count of moved pointers decides whether
     another round is needed.  The pointer table is written to the shared
-    folder every few rounds so the lineage stays short.
+    folder every few rounds so the lineage stays short, and at the end, so that
+    no cached blocks stay behind.
     """
-    spark = crawl_runs.sparkSession
     ptr = crawl_runs.select(
         "crawl_id",
         F.coalesce("resumed_from", "crawl_id").alias("anc"),
@@ -74,7 +71,10 @@ def resolve_roots(crawl_runs: DataFrame) -> DataFrame:
         previous = step
         ptr = step.drop("moved")
         if not moved:
-            return ptr.select("crawl_id", F.col("anc").alias("chain_id"), F.col("dist").alias("depth"))
+            roots = materialize(
+                ptr.select("crawl_id", F.col("anc").alias("chain_id"), F.col("dist").alias("depth")), "crawl-roots")
+            step.unpersist()
+            return roots
     raise RuntimeError("crawl_runs: resumed_from forms a cycle")
 
 

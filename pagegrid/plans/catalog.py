@@ -458,19 +458,19 @@ def stream_table_rows(spark, data_dir):
 
 
 def stream_yearly_records(spark, data_dir):
-    from pagegrid.streaming.fetches import keep_yearly_records
+    from pagegrid.streaming.fetches import keep_yearly_records, read_result
 
     stream, table, checkpoint = _stream_job(spark, data_dir, "yearly_records")
     keep_yearly_records(stream, table, checkpoint)
-    return spark.read.parquet(table)
+    return read_result(spark, table)
 
 
 def stream_fetch_status_windows(spark, data_dir):
-    from pagegrid.streaming.fetches import keep_status_windows
+    from pagegrid.streaming.fetches import keep_status_windows, read_result
 
     stream, table, checkpoint = _stream_job(spark, data_dir, "status_windows")
     keep_status_windows(stream, table, checkpoint)
-    return spark.read.parquet(table)
+    return read_result(spark, table)
 
 
 def crawl_page_gaps(spark, data_dir):

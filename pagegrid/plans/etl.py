@@ -11,7 +11,6 @@ grows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,16 +134,6 @@ def publish_cleansed(cleaned: DataFrame, root: str) -> None:
     )
 
 
-def read_published(spark, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was published there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # none, or an empty folder
-            raise
-        return None
-
-
 def republish_by_key(new: DataFrame, existing: DataFrame, root: str) -> DataFrame:
     """Merges a new season table into the published one by whole-team
     replacement: teams with new rows get exactly those rows; every other
@@ -153,7 +142,7 @@ def republish_by_key(new: DataFrame, existing: DataFrame, root: str) -> DataFram
     ``existing`` is an earlier table that seeds teams with neither new rows nor
     a published partition; a partition is written at most once a run, and those
     of other teams stay untouched, so publishing twice equals publishing once."""
-    from pagegrid.sources.sinks import publish_table
+    from pagegrid.sources.sinks import publish_table, read_published
 
     cols = ("player", "year", "g", "r", "h", "hr")
     as_text = lambda df: df.select("team_slug", *[F.col(c).cast("string").alias(c) for c in cols])
@@ -206,7 +195,13 @@ def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_line
     raw and clean files go to ``root/raw`` and ``root/clean``.  The result
     is the published season rows of every team's current chosen chain.
     """
-    from pagegrid.sources.sinks import clean_file_lines, publish_lines, publish_table, raw_grid_lines
+    from pagegrid.sources.sinks import (
+        clean_file_lines,
+        publish_lines,
+        publish_table,
+        raw_grid_lines,
+        read_published,
+    )
 
     spark = stat_pages.sparkSession
     keys = distinct_keys(key_lines)

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on.  On a cluster these come from the cluster's own
 # configuration; the values here only fill what is unset.
@@ -69,14 +70,28 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def materialize(df, label: str):
+#: Where each Spark application of this process keeps its intermediate tables.
+_table_folders: dict[str, str] = {}
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` once as a Parquet table under the shared folder and
     returns a read of it.  This cuts the lineage (a lost executor costs a
     re-read, not a recompute) and computes the data exactly once; the table
-    name is unique per call, so concurrent jobs never share one."""
-    import uuid
-
+    name is unique per call, so concurrent jobs never share one.
+    ``delete_tables`` removes them all."""
     spark = df.sparkSession
-    path = work_path(spark, "tables", f"{label}-{uuid.uuid4().hex}")
+    folder = _table_folders.setdefault(
+        spark.sparkContext.applicationId, work_path(spark, "tables", uuid.uuid4().hex))
+    path = f"{folder}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def delete_tables(spark: SparkSession) -> None:
+    """Deletes the tables that ``materialize`` wrote in this application.  Call it
+    when the results built on them are saved; they cannot be read afterwards."""
+    folder = _table_folders.pop(spark.sparkContext.applicationId, None)
+    if folder is not None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

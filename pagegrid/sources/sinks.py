@@ -10,6 +10,7 @@ folder is left as it was.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +102,16 @@ def publish_table(df: DataFrame, root: str, key: str = "team_slug") -> None:
     )
 
 
+def read_published(spark, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was published there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # none, or an empty folder
+            raise
+        return None
+
+
 def read_published_lines(spark, root: str) -> DataFrame:
     """Reads published files back as ``team_slug, line_no, line``, in file
     order (each file is read whole, so line order is kept)."""

@@ -9,10 +9,11 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
-    from pagegrid.session import local_session
+    from pagegrid.session import delete_tables, local_session
 
     session = local_session(cores=8, shuffle_partitions=8)
     yield session
+    delete_tables(session)
 
 
 @pytest.fixture(scope="session")

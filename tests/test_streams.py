@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from compare import bag, spark_rows
 from pagegrid.operators.extract import html_table_rows
-from pagegrid.streaming.fetches import extract_table_rows, land_fetches, read_fetch_stream
+from pagegrid.streaming.fetches import (
+    replace_result,
+    extract_table_rows,
+    land_fetches,
+    read_fetch_stream,
+    read_result,
+)
 
 
 def test_restart_lands_each_fetch_once(spark, sf001):
@@ -71,3 +77,16 @@ def test_stream_yearly_records_match_pages(spark, data_root):
                 best.setdefault(key, None)
     got = spark_rows(catalog.stream_yearly_records(spark, data_dir), ["team_slug", "year", "hr_record"])
     assert bag(got) == bag((t, y, v) for (t, y), v in best.items())
+
+
+def test_a_replayed_batch_keeps_the_finished_result(spark):
+    table = tempfile.mkdtemp(prefix="pagegrid-result-")
+    write = replace_result(table)
+    write(spark.range(3), 0)
+    write(spark.range(5), 1)
+    spark.range(9).write.parquet(f"{table}/results/2")  # a batch that stopped before it was noted
+    assert read_result(spark, table).count() == 5
+    write(spark.range(0), 1)
+    assert read_result(spark, table).count() == 5
+    write(spark.range(7), 2)
+    assert read_result(spark, table).count() == 7
