@@ -445,7 +445,8 @@ def land_pages_stream(spark, data_dir):
     stream, table, checkpoint = _stream_job(spark, data_dir, "landed")
     land_fetches(stream, table, checkpoint)
     return spark.read.parquet(table).select(
-        "fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "landed_at", "status", "html", "error"
+        "fetch_id", "crawl_id", "team_slug", "page_no", "url", "fetched_at", "landed_at", "status",
+        "content_type", "html", "error"
     )
 
 
