@@ -6,6 +6,10 @@ words inside a sentence become typed placeholders, and all other words lose
 their case and outer signs.  Runs of ``WINDOW`` canonical words are hashed and
 joined with those of the benchmark.
 
+A copy can lose its capitals or its punctuation, and then other words look like
+names.  The benchmark, the small side, is therefore hashed in three readings:
+names as capitals inside sentences, no names, and all capitalized words as names.
+
 The placeholders of a match must be consistent: where the item repeats a
 value, the document must repeat one value too.  A question with new figures
 passes this test; two lists of numbers that only look alike do not.
@@ -46,6 +50,9 @@ UNITS = frozenset("""
     cent cents mph kmh kph hz khz mhz ghz kw v kj cal kcal
 """.split())
 
+#: Which capitalized words are names.
+INSIDE_SENTENCES, NONE, ALL = range(3)
+
 #: What a word is, in the lowest three bits of its code; the next bit tells
 #: that it ends a sentence.
 NOTHING, PLAIN, CAPITALIZED, NUMBER, UNIT = range(5)
@@ -78,9 +85,21 @@ class WordCodes(dict):
         return code
 
 
-def template_hashes(text: str | None, codes: WordCodes, width: int) -> tuple[np.ndarray, list[str], np.ndarray]:
+def long_runs(flags: np.ndarray, width: int) -> np.ndarray:
+    """Which of ``flags`` belong to at least ``width`` set ones in a row."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    lengths = edges[1::2] - edges[::2]
+    out = np.zeros(len(flags) + 1, np.int8)
+    out[edges[::2][lengths >= width]] = 1
+    out[edges[1::2][lengths >= width]] = -1
+    return np.cumsum(out[:-1]).astype(bool)
+
+
+def template_hashes(text: str | None, codes: WordCodes, width: int,
+                    names: int = INSIDE_SENTENCES) -> tuple[np.ndarray, list[str], np.ndarray]:
     """The hash of each run of ``width`` canonical words, the words, and which
-    of them are placeholders.  A run of placeholders only has the hash 0."""
+    of them are placeholders.  A run of placeholders only has the hash 0.
+    ``width`` capitalized words in a row are a title, not names."""
     words: list[str] = []
     opens_line = []
     for line in (text or "").split("\n"):
@@ -96,7 +115,10 @@ def template_hashes(text: str | None, codes: WordCodes, width: int) -> tuple[np.
     count = len(solid) - width + 1
     if count <= 0:
         return np.zeros(0, np.int64), [], np.zeros(0, bool)
-    name = (kind == CAPITALIZED) & ~opens
+    name = kind == CAPITALIZED
+    name &= ~long_runs(name, width) & (names != NONE)
+    if names != ALL:
+        name &= ~opens
     unit = kind == UNIT
     unit[0] = False
     unit[1:] &= kind[:-1] == NUMBER
@@ -111,11 +133,13 @@ def template_hashes(text: str | None, codes: WordCodes, width: int) -> tuple[np.
     return np.where(plain, total, np.uint64(0)).view(np.int64), [words[i] for i in solid], slots
 
 
-def template_windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None) -> DataFrame:
+def template_windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None,
+                     readings: tuple[int, ...] = (INSIDE_SENTENCES,)) -> DataFrame:
     """``id, digest, pos, windows, hash, slots`` for the template windows of
     ``rows`` (``id, digest, text``): the window's place, the number of windows of
     the text, and the values of the window's placeholders, others being empty.
-    With the bit map ``wanted``, only windows whose hash is marked there.
+    With the bit map ``wanted``, only windows whose hash is marked there.  A window
+    has one row for each different hash that the ``readings`` of names give it.
     """
     marks = rows.sparkSession.sparkContext.broadcast(wanted)
 
@@ -124,22 +148,28 @@ def template_windows(rows: DataFrame, width: int, wanted: np.ndarray | None = No
         core = codes.core
         for batch in batches:
             for row in range(batch.num_rows):
-                hashes, words, slots = template_hashes(batch.column(2)[row].as_py(), codes, width)
-                found = hashes != 0
-                if marked is not None:
-                    at = hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)
-                    found &= (marked[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                places = np.flatnonzero(found)
-                for start in range(0, len(places), 10_000):
-                    some = places[start:start + 10_000]
-                    values = [[core.search(words[i])[0].lower() if slots[i] else "" for i in range(p, p + width)]
-                              for p in some.tolist()]
-                    same = np.full(len(some), row)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(same)), batch.column(1).take(pa.array(same)),
-                         pa.array(some, pa.int32()), pa.array(np.full(len(some), np.count_nonzero(hashes)), pa.int32()),
-                         pa.array(hashes[some]), pa.array(values, pa.list_(pa.string()))],
-                        names=["id", "digest", "pos", "windows", "hash", "slots"])
+                text, before = batch.column(2)[row].as_py(), []
+                for names in readings:
+                    hashes, words, slots = template_hashes(text, codes, width, names)
+                    found = hashes != 0
+                    for other in before:
+                        found &= hashes != other
+                    before.append(hashes)
+                    found &= before[0] != 0
+                    if marked is not None:
+                        at = hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)
+                        found &= (marked[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    places = np.flatnonzero(found)
+                    for start in range(0, len(places), 10_000):
+                        some = places[start:start + 10_000]
+                        values = [[core.search(words[i])[0].lower() if slots[i] else "" for i in range(p, p + width)]
+                                  for p in some.tolist()]
+                        same = np.full(len(some), row)
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column(0).take(pa.array(same)), batch.column(1).take(pa.array(same)),
+                             pa.array(some, pa.int32()), pa.array(np.full(len(some), np.count_nonzero(before[0])), pa.int32()),
+                             pa.array(hashes[some]), pa.array(values, pa.list_(pa.string()))],
+                            names=["id", "digest", "pos", "windows", "hash", "slots"])
 
     kind = dict(rows.dtypes)["id"]
     return rows.select("id", "digest", "text").mapInArrow(
@@ -171,11 +201,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     an id and differ in text are checked one by one.  An empty table on either
     side gives an empty result.
     """
-    def windows(df, key, column, wanted=None):
+    def windows(df, key, column, *how):
         rows = df.select(F.col(key).alias("id"), text_digest(column).alias("digest"), F.col(column).alias("text"))
-        return template_windows(rows, window, wanted)
+        return template_windows(rows, window, *how)
 
-    items = materialize(windows(benchmark, item_id, item_text), "benchmark-windows")
+    items = materialize(windows(
+        benchmark, item_id, item_text, None, (INSIDE_SENTENCES, NONE, ALL)), "benchmark-windows")
     i, d = items.alias("i"), windows(docs, doc_id, text, hash_map(items)).alias("d")
     if items.count() <= BROADCAST_WINDOWS:
         i = F.broadcast(i)

@@ -73,7 +73,9 @@ QUESTION = "Every morning Anna buys 12 apples and 3 kg of flour, then Anna gives
 
 @pytest.mark.parametrize("text,found", [
     (QUESTION, True),
-    ("Intro words first. " + QUESTION.upper() + " More after it.", False),  # names become words in capitals
+    ("Intro words first. " + QUESTION.upper() + " More after it.", True),
+    ("intro words first " + QUESTION.lower(), True), ("Intro " + QUESTION.title(), True),
+    ("after these words " + QUESTION.replace(",", "").replace(".", "").replace("?", ""), True),
     (QUESTION.replace("Anna", "Bertha").replace("12", "90").replace("kg", "lb"), True),
     ("Every morning people buy bread. How many are left?", False), (None, False), ("", False),
 ])
