@@ -7,9 +7,11 @@ of a text is scored in the longest context that the tree holds; words that a
 context does not list share what it leaves over, in the proportions of the next
 shorter context.  Without any context a word has its smoothed share of all words.
 
-Contexts and listed words need a share of all training words, so the tree has a
-size bound however large the corpus is, and goes to every task.  The counts of
-all other words stay a table and are joined to the texts that hold them.
+The tree grows with the corpus, but more slowly: the count that a context needs
+rises with the 3/4th power of the number of training words, so the number of
+contexts rises with its fourth root at most.  Even for 10^13 words the tree fits
+in the memory of every task.  The counts of all other words stay a table and are
+joined to the texts that hold them.
 """
 
 from __future__ import annotations
@@ -29,16 +31,22 @@ from pagegrid.session import materialize
 #: Closes every text; no word holds white space.
 END = b"\n"
 MAX_CONTEXT = 3
-#: Words with this share of the training words go to every task: 1,000,000 at most.
-WORD_SHARE = 1e-6
-#: Runs of words with this share can be contexts or listed: 333,333 per length at most.
-RUN_SHARE = 3e-6
+#: Of ``n`` training words, runs of words can be contexts or listed from
+#: ``n ** 0.75 / RUNS`` occurrences on: ``RUNS * n ** 0.25`` runs per length at most.
+RUNS = 7_500
+#: The same for the single words that go to every task.
+WORDS = 22_500
 #: Weight, in words, of the shorter context's distribution in a longer one.
 SMOOTHING = 4.0
 #: Texts handled at once, and counts held by one task before it passes them on.
 TEXTS, HELD = 500, 2_000_000
 
 
+def least_count(total: int, scale: int) -> float:
+    """The occurrences needed among ``total`` words; one never suffices."""
+    return max(2.0, total ** 0.75 / scale)
+
+
 def words(text: str | None) -> list[bytes]:
     """A text's words and its end: A-Z lower-cased, split at ASCII white space."""
     return [*(text or "").encode().lower().split(), END]
@@ -168,10 +176,10 @@ def fit(texts: DataFrame, counts: DataFrame) -> SuffixTree:
     ``word_counts``.  Without any texts every word is new."""
     size = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
     total = size.total or 0
-    frequent = counts.where((F.col("n") >= max(2, WORD_SHARE * total)) | (F.col("word") == F.lit(END))).toPandas()
+    frequent = counts.where((F.col("n") >= least_count(total, WORDS)) | (F.col("word") == F.lit(END))).toPandas()
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
     n = frequent["n"].to_numpy(np.int64)
-    least = max(2, RUN_SHARE * total)
+    least = least_count(total, RUNS)
     symbols = [bytes(w) for w in frequent["word"]]
     if END not in symbols:
         return SuffixTree(total, size.distinct, [END], np.zeros(1, np.int64), 0)
