@@ -82,8 +82,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document, learned from four fifths of them."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     training = docs.where(id_remainder("doc_id", 5) != 1).select("text")
-    counts = materialize(suffix_tree.word_counts(training), "word-counts")
-    tree = suffix_tree.fit(training, counts)
-    return suffix_tree.score_texts(docs, tree, counts).select(
+    tree = suffix_tree.fit(training)
+    return suffix_tree.score_texts(docs, tree).select(
         F.col("id").alias("doc_id"), (id_remainder("id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -7,44 +7,40 @@ of a text is scored in the longest context that the tree holds; words that a
 context does not list share what it leaves over, in the proportions of the next
 shorter context.  Without any context a word has its smoothed share of all words.
 
-The tree grows with the corpus, but more slowly: the count that a context needs
-rises with the 3/4th power of the number of training words, so the number of
-contexts rises with its fourth root at most.  Even for 10^13 words the tree fits
-in the memory of every task.  The counts of all other words stay a table and are
-joined to the texts that hold them.
+Every run of words that occurs ``LEAST`` times can be a context or be listed,
+however large the corpus is.  Runs are known by 64-bit codes and stay in tables.
+
+A text's log probability is a sum over the runs in it: a run's weight is what it
+adds where its last word is listed, and what it leaves over as a context.  So
+texts are scored by a join of their runs with the weights.  The ``HEAD`` most
+frequent weights go to every task, which spares their many rows the join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagegrid.llm.decontamination import MAP_BITS, hash_map
 from pagegrid.session import materialize
 
-#: Closes every text; no word holds white space.
+#: Closes every text, and stands before its first word; no word holds white space.
 END = b"\n"
 MAX_CONTEXT = 3
-#: Of ``n`` training words, runs of words can be contexts or listed from
-#: ``n ** 0.75 / RUNS`` occurrences on: ``RUNS * n ** 0.25`` runs per length at most.
-RUNS = 7_500
-#: The same for the single words that go to every task.
-WORDS = 22_500
+#: Occurrences that a run needs to be a context or listed; one never suffices.
+LEAST = 2
 #: Weight, in words, of the shorter context's distribution in a longer one.
 SMOOTHING = 4.0
-#: Texts handled at once, and counts held by one task before it passes them on.
-TEXTS, HELD = 500, 2_000_000
-
-
-def least_count(total: int, scale: int) -> float:
-    """The occurrences needed among ``total`` words; one never suffices."""
-    return max(2.0, total ** 0.75 / scale)
+#: Weights that go to every task.
+HEAD = 500_000
+#: Texts handled at once, runs counted at once, and words remembered by one task.
+TEXTS, HELD, REMEMBERED = 500, 2_000_000, 500_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -52,204 +48,219 @@ def words(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all rows of ``texts`` (one text column)."""
+class WordCodes(dict):
+    """Codes of words, worked out once for each word."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        code = self[word] = xxhash.xxh64_intdigest(word)
+        return code
+
+
+def run_code(context: Column, suffix: Column, length: int) -> Column:
+    """The code of a run of ``length`` words from those of the run without its
+    last and without its first word."""
+    by = 13 * (length - 1)
+    return F.shiftleft(context, by).bitwiseOR(F.shiftrightunsigned(context, 64 - by)).bitwiseXOR(suffix)
+
+
+def text_runs(texts: list[str | None], codes: WordCodes, longest: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """For the lengths 1 to ``longest``, the code of the run that ends at each
+    word; each word's place in its text, the opening ``END`` having 0; and where
+    texts begin.  A run is inside its text if the place is at least its length
+    less one."""
+    found: list[bytes] = []
+    begins = []
+    for text in texts:
+        begins.append(len(found))
+        found.append(END)
+        found += words(text)
+    starts = np.array(begins)
+    place = np.arange(len(found)) - np.repeat(starts, np.diff(starts, append=len(found)))
+    runs = [np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))]
+    for length in range(2, longest + 1):
+        by, shorter = 13 * (length - 1), runs[-1]
+        context = np.roll(shorter, 1)
+        runs.append((context << np.uint64(by) | context >> np.uint64(64 - by)) ^ shorter)
+    return runs, place, starts
+
+
+def marked(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Which ``codes`` the bit map of ``hash_map`` holds, with some others."""
+    at = codes >> np.uint64(64 - MAP_BITS)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def run_counts(texts: DataFrame, length: int, shorter: DataFrame | None = None) -> DataFrame:
+    """``context, suffix, n``: the runs of ``length`` words over all rows of
+    ``texts`` (one text column), by the codes of the run without its last and
+    without its first word.  A single word has the context 0 and is its own suffix.
+
+    A run cannot occur more often than its parts, so runs with a part that is not
+    in ``shorter`` (``code``) may be missing.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(
+        None if shorter is None else hash_map(shorter.select(F.col("code").alias("hash"))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        codes, fresh, held = WordCodes(), [], 0
 
         def passed_on() -> pa.RecordBatch:
+            run, context, suffix = (np.concatenate(x) for x in zip(*fresh))
+            _, first, n = np.unique(run, return_index=True, return_counts=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], names=["word", "n"])
+                [pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)],
+                names=["context", "suffix", "n"])
 
         for batch in batches:
-            for text in batch.column(0):
-                held.update(words(text.as_py()))
-                if len(held) > HELD // 4:
+            for start in range(0, batch.num_rows, TEXTS):
+                runs, place, _ = text_runs(batch.column(0).slice(start, TEXTS).to_pylist(), codes, length)
+                at = np.flatnonzero(place >= max(length - 1, 1))
+                if length == 1:
+                    fresh.append((runs[0][at], np.zeros(len(at), np.uint64), runs[0][at]))
+                else:
+                    known = marked(bits.value, runs[-2])
+                    at = at[known[at] & known[at - 1]]
+                    fresh.append((runs[-1][at], runs[-2][at - 1], runs[-2][at]))
+                held += len(at)
+                if held > HELD:
                     yield passed_on()
-                    held.clear()
-        yield passed_on()
+                    fresh, held = [], 0
+        if fresh:
+            yield passed_on()
 
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (texts.mapInArrow(count, "context long, suffix long, n long")
+            .groupBy("context", "suffix").agg(F.sum("n").alias("n")))
 
 
 @dataclass
 class SuffixTree:
-    total: int                  # training words, ends included
+    total: int          # training words, ends included
     distinct: int
-    symbols: list[bytes]        # frequent words, most frequent first
-    counts: np.ndarray          # of the symbols
-    usable: int                 # symbols before this one can stand in runs
-    runs: list[np.ndarray] = field(default_factory=list)      # [L - 2]: sorted codes of runs of L words
-    listed: list[np.ndarray] = field(default_factory=list)    # log10 probability of a run's last word
-    leftover: list[np.ndarray] = field(default_factory=list)  # [d - 1]: log10 factor of a context of d words
-    kept: list[np.ndarray] = field(default_factory=list)      # whether the context is a state
+    #: ``code, n, known, base, more``: a run's count, whether it is a single word, what
+    #: that adds to the log10 share of a word never seen, and what contexts add.
+    weights: DataFrame
 
     def share(self, count):
-        """log10 of a word's smoothed share; a word never seen has the count 0."""
-        return np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
-
-    def encode(self, texts: list[str | None], ids: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The words of ``texts``, their symbols (-1: none), and where texts begin."""
-        all_words: list[bytes] = []
-        begins = []
-        for text in texts:
-            begins.append(len(all_words))
-            all_words += words(text)
-        return all_words, np.fromiter(map(ids.get, all_words, repeat(-1)), np.int64, len(all_words)), np.array(begins)
-
-    def walk(self, symbols: np.ndarray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For context lengths 1, 2, ...: the number of the context before each
-        word, and the code of the run that the word makes with it, or -1."""
-        usable = symbols < self.usable
-        run = np.where(usable, symbols, -1)
-        after_end = np.concatenate([[True], symbols[:-1] == end])
-        for length in range(1, MAX_CONTEXT + 1):
-            context = np.concatenate([[end], run[:-1]])
-            if length > 1:
-                context[after_end] = -1  # a context does not reach into the text before
-            code = np.where((context >= 0) & usable & (symbols >= 0), context * self.usable + symbols, -1)
-            yield context, code
-            if length > len(self.runs):
-                return
-            run = find(self.runs[length - 1], code)
-
-    def score(self, symbols: np.ndarray, end: int) -> np.ndarray:
-        """log10 probability of each word; for words without a symbol, only what
-        the contexts add to their share."""
-        out = np.where(symbols >= 0, self.share(self.counts)[symbols], 0.0)
-        for length, (context, code) in enumerate(self.walk(symbols, end), 1):
-            if length > len(self.runs):
-                break
-            state = (context >= 0) & self.kept[length - 1][context]
-            run = find(self.runs[length - 1], code)
-            longer = np.where(run >= 0, self.listed[length - 1][run], out + self.leftover[length - 1][context])
-            out = np.where(state, longer, out)
-        return out
-
-
-def find(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The places of ``wanted`` in the sorted ``codes``, or -1."""
-    at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-    return np.where((wanted >= 0) & (codes[at] == wanted), at, -1)
-
-
-def run_counts(texts: DataFrame, tree: SuffixTree, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted codes and counts of the runs one word longer than the tree's longest,
-    over all rows of ``texts``, with a count of at least ``least``."""
-    length = len(tree.runs) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = {word: i for i, word in enumerate(tree.symbols)}
-        codes, counts, fresh = np.zeros(0, np.int64), np.zeros(0, np.int64), []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            new, n = np.unique(np.concatenate([np.zeros(0, np.int64), *fresh]), return_counts=True)
-            both, place = np.unique(np.concatenate([codes, new]), return_inverse=True)
-            return both, np.bincount(place, np.concatenate([counts, n]), len(both)).astype(np.int64)
+        """A word's smoothed share; a word never seen has the count 0."""
+        return (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+
+
+def fit(texts: DataFrame) -> SuffixTree:
+    """A tree over all rows of ``texts`` (one text column).  Without any texts
+    every word is new."""
+    single = materialize(run_counts(texts, 1).select(F.col("suffix").alias("code"), "n"), "word-counts")
+    size = single.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
+    tree = SuffixTree(size.total or 0, size.distinct, single)
+    none = F.lit(0.0)
+    parts = [single.select("code", "n", F.lit(1).alias("known"), F.log10(2 * F.col("n") + 1).alias("base"), none.alias("more"))]
+    # Runs of the length before, with the probability of their last word.
+    level = single.where(F.col("n") >= LEAST).select("code", "n", tree.share(F.col("n")).alias("p"))
+    for length in range(2, MAX_CONTEXT + 2):
+        runs = run_counts(texts, length, level).where(F.col("n") >= LEAST)
+        listed = (F.col("n") + SMOOTHING * F.col("low")) / (F.col("context_n") + SMOOTHING)
+        runs = materialize(
+            runs.join(level.select(F.col("code").alias("suffix"), F.col("p").alias("low")), "suffix")
+            .join(level.select(F.col("code").alias("context"), F.col("n").alias("context_n")), "context"),
+            "word-runs").withColumn("listed", listed)
+        sums = runs.groupBy("context").agg(
+            F.first("context_n").alias("context_n"), F.count("*").alias("size"), F.sum("n").alias("counted"),
+            F.sum("listed").alias("listed"), F.sum("low").alias("low"),
+            F.sum(F.col("n") * F.log2(F.col("listed") / F.col("low"))).alias("gain"))
+        left = F.greatest(1 - F.col("listed"), F.lit(1e-9)) / F.greatest(1 - F.col("low"), F.lit(1e-9))
+        rest = F.col("context_n") - F.col("counted")
+        pays = F.col("gain") + rest * F.log2(left) > 0.5 * F.log2(F.col("context_n") + 1) * (F.col("size") + 1)
+        states = materialize(sums.where(pays).select("context", F.log10(left).alias("leftover")), "contexts")
+        state = F.col("leftover").isNotNull()
+        level = materialize(runs.join(states, "context", "left").select(
+            run_code(F.col("context"), F.col("suffix"), length).alias("code"), "n",
+            F.when(state, F.col("listed")).otherwise(F.col("low")).alias("p"),
+            F.when(state, F.log10(F.col("listed") / F.col("low")) - F.col("leftover")).alias("more")), "listed-runs")
+        parts.append(states.select(F.col("context").alias("code"), F.lit(0).alias("n"), F.lit(0).alias("known"),
+                                   none.alias("base"), F.col("leftover").alias("more")))
+        parts.append(level.where("more is not null").select(
+            "code", "n", F.lit(0).alias("known"), none.alias("base"), "more"))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    # A context that is not listed itself has the count 0 here and is joined.
+    tree.weights = materialize(
+        every.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("n", "known", "base", "more")]), "run-weights")
+    return tree
 
-        def passed_on() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["code", "n"])
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                _, symbols, _ = tree.encode(batch.column(0).slice(start, TEXTS).to_pylist(), ids)
-                *_, (_, code) = tree.walk(symbols, ids[END])
-                fresh.append(code[code >= 0])
-                if sum(map(len, fresh)) > HELD:
-                    codes, counts = merged()
-                    fresh = []
-                if len(codes) > 2 * HELD:
-                    yield passed_on()
-                    codes, counts = codes[:0], counts[:0]
-        codes, counts = merged()
-        yield passed_on()
-
-    assert length <= MAX_CONTEXT
-    found = (texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).toPandas().sort_values("code"))
-    return found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-
-
-def fit(texts: DataFrame, counts: DataFrame) -> SuffixTree:
-    """A tree over all rows of ``texts`` (one text column) with their
-    ``word_counts``.  Without any texts every word is new."""
-    size = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
-    total = size.total or 0
-    frequent = counts.where((F.col("n") >= least_count(total, WORDS)) | (F.col("word") == F.lit(END))).toPandas()
-    frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
-    n = frequent["n"].to_numpy(np.int64)
-    least = least_count(total, RUNS)
-    symbols = [bytes(w) for w in frequent["word"]]
-    if END not in symbols:
-        return SuffixTree(total, size.distinct, [END], np.zeros(1, np.int64), 0)
-    tree = SuffixTree(total, size.distinct, symbols, n, max(int((n >= least).sum()), symbols.index(END) + 1))
-
-    # Of the runs of the length before: count, log10 probability of the last
-    # word, and the place of the run without its first word.
-    context_n, before, shorter = n[:tree.usable], tree.share(n[:tree.usable]), None
-    for length in range(1, MAX_CONTEXT + 1):
-        codes, counted = run_counts(texts, tree, least)
-        if not len(codes):
-            break
-        context, last = np.divmod(codes, tree.usable)
-        suffix = last if shorter is None else find(tree.runs[-1], shorter[context] * tree.usable + last)
-        low = 10 ** before[suffix]
-        size = len(context_n)
-        listed = (counted + SMOOTHING * low) / (context_n[context] + SMOOTHING)
-        sums = lambda x: np.bincount(context, x, size)
-        leftover = np.maximum(1 - sums(listed), 1e-9) / np.maximum(1 - sums(low), 1e-9)
-        rest = np.maximum(context_n - sums(counted), 0)
-        gain = sums(counted * np.log2(listed / low)) + rest * np.log2(leftover)
-        kept = gain > 0.5 * np.log2(context_n + 1) * (sums(np.ones(len(codes))) + 1)
-        kept &= sums(counted) > 0
-        tree.runs.append(codes)
-        tree.listed.append(np.log10(listed))
-        tree.leftover.append(np.log10(leftover))
-        tree.kept.append(kept)
-        before = np.where(kept[context], np.log10(listed), before[suffix])
-        context_n, shorter = counted, suffix
-    return tree
+def most_frequent(weights: DataFrame, head: int) -> int:
+    """The count from which on at most ``head`` rows of ``weights`` remain."""
+    power = F.floor(4 * F.log2(F.col("n") + 1)).cast("int")
+    least, rows = None, 0
+    for row in weights.groupBy(power.alias("power")).agg(
+            F.count("*").alias("rows"), F.min("n").alias("least"), F.max("n").alias("most")).orderBy(F.desc("power")).collect():
+        rows += row.rows
+        if rows > head:
+            return row.most + 1
+        least = row.least
+    return least or 0
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, doc_id: str = "doc_id",
-                text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, doc_id: str = "doc_id", text: str = "text",
+                head: int = HEAD) -> DataFrame:
     """``id, n_tokens, n_known, base_score, score`` for every row of ``docs``: the
     words and ends of its whole text, how many the training texts hold, and the
     log10 probability of the text by word shares alone and by the tree.
 
     A null text counts as empty: its end alone is scored.
     """
+    least = most_frequent(tree.weights, head)
+    frequent = tree.weights.where(F.col("n") >= least).toPandas()
+    codes = frequent["code"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(codes)
+    rare = tree.weights.where(F.col("n") < least)
+    shared = docs.sparkSession.sparkContext.broadcast((
+        codes[order], [frequent[c].to_numpy(np.float64)[order] for c in ("known", "base", "more")],
+        hash_map(rare.select(F.col("code").alias("hash")))))
+    unseen = float(np.log10(tree.share(0)))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = {word: i for i, word in enumerate(tree.symbols)}
-        share = tree.share(tree.counts)
+        (sorted_codes, weights, bits), remembered = shared.value, WordCodes()
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 rows = batch.slice(start, TEXTS)
-                found, symbols, begins = tree.encode(rows.column(2).to_pylist(), ids)
-                known = symbols >= 0
-                sums = [np.add.reduceat(x, begins) for x in (
-                    np.ones(len(found), np.int64), (known & (tree.counts[symbols] > 0)).astype(np.int64),
-                    np.where(known, share[symbols], 0.0), tree.score(symbols, ids[END]))]
-                rare = np.flatnonzero(~known)
-                offsets = np.searchsorted(rare, np.append(begins, len(found)))
+                runs, place, starts = text_runs(rows.column(2).to_pylist(), remembered, MAX_CONTEXT + 1)
+                sums, others, owners = [np.zeros(len(starts)) for _ in weights], [], []
+                owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(place)))
+                for length, run in enumerate(runs, 1):
+                    inside = np.flatnonzero(place >= max(length - 1, 1))
+                    run, of = run[inside], owner[inside]
+                    at = np.searchsorted(sorted_codes, run)
+                    at[at == len(sorted_codes)] = 0
+                    found = sorted_codes[at] == run if len(sorted_codes) else np.zeros(len(run), bool)
+                    for total, weight in zip(sums, weights):
+                        total += np.bincount(of[found], weight[at[found]], len(starts))
+                    other = ~found & marked(bits, run)
+                    others.append(run[other])
+                    owners.append(of[other])
+                owners = np.concatenate(owners)
+                order = np.argsort(owners, kind="stable")
+                offsets = np.searchsorted(owners[order], np.arange(len(starts) + 1))
+                n_tokens = np.diff(starts, append=len(place)) - 1
+                known, base, more = sums
+                base = base + n_tokens * unseen
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), *map(pa.array, sums), pa.ListArray.from_arrays(
-                        pa.array(offsets, pa.int32()), pa.array([found[i] for i in rare], pa.binary()))],
+                    [rows.column(0), rows.column(1), pa.array(n_tokens), pa.array(known.astype(np.int64)), pa.array(base),
+                     pa.array(base + more), pa.ListArray.from_arrays(
+                         pa.array(offsets, pa.int32()), pa.array(np.concatenate(others)[order].view(np.int64)))],
                     names=["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     kind = dict(docs.dtypes)[doc_id]
     parts = materialize(
         docs.select(F.monotonically_increasing_id().alias("row"), doc_id, text).mapInArrow(
-            score, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>"),
+            score, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"),
         "text-scores")
-    norm = tree.total + 0.5 * (tree.distinct + 1)
-    n = F.coalesce("n", F.lit(0))
-    rare = (parts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10((n + 0.5) / norm)).alias("rare_score"),
-                                F.sum((n > 0).cast("long")).alias("rare_known")))
-    more = lambda c: F.coalesce(c, F.lit(0))
-    return parts.drop("rare").join(rare, "row", "left").select(
-        "id", "n_tokens", (F.col("n_known") + more("rare_known")).alias("n_known"),
-        (F.col("base_score") + more("rare_score")).alias("base_score"),
-        (F.col("score") + more("rare_score")).alias("score"))
+    added = (parts.select("row", F.explode("rare").alias("code")).join(rare.drop("n"), "code")
+             .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")]))
+    plus = lambda c: F.coalesce(c, F.lit(0))
+    return parts.drop("rare").join(added, "row", "left").select(
+        "id", "n_tokens", (F.col("n_known") + plus("known")).alias("n_known"),
+        (F.col("base_score") + plus("base")).alias("base_score"),
+        (F.col("score") + plus("base") + plus("more")).alias("score"))

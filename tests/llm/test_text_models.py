@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from pagegrid.llm import language, quality, secrets, suffix_tree
@@ -57,7 +56,43 @@ def test_quality_without_labels_and_of_odd_texts(spark):
     assert quality.score(rows.limit(0), model).count() == 0
 
 
-def test_suffix_tree_counts_and_sums_to_one(spark):
+def plain_tree(texts):
+    """The suffix tree in plain Python: ``probability(context, word)`` and the
+    number of contexts of each length."""
+    runs = Counter()
+    for text in texts:
+        row = (suffix_tree.END, *suffix_tree.words(text))
+        runs.update(row[i:i + n] for n in range(1, 5) for i in range(n == 1, len(row) - n + 1))
+    known = {r: n for r, n in runs.items() if len(r) == 1}
+    total, norm = sum(known.values()), sum(known.values()) + 0.5 * (len(known) + 1)
+    states = {}
+
+    def probability(context, word):
+        if not context:
+            return (runs[word,] + 0.5) / norm
+        if context not in states:
+            return probability(context[1:], word)
+        listed, left = states[context]
+        return listed[word] if word in listed else left * probability(context[1:], word)
+
+    for length in (1, 2, 3):
+        follow = {}
+        for run, n in runs.items():
+            if len(run) == length + 1 and n >= 2:
+                follow.setdefault(run[:-1], {})[run[-1]] = n
+        for context, counts in follow.items():
+            low = {w: probability(context[1:], w) for w in counts}
+            listed = {w: (n + 4 * low[w]) / (runs[context] + 4) for w, n in counts.items()}
+            left = max(1 - sum(listed.values()), 1e-9) / max(1 - sum(low.values()), 1e-9)
+            gain = sum(n * math.log2(listed[w] / low[w]) for w, n in counts.items())
+            gain += (runs[context] - sum(counts.values())) * math.log2(left)
+            if gain > 0.5 * math.log2(runs[context] + 1) * (len(counts) + 1):
+                states[context] = listed, left
+    return probability, Counter(map(len, states)), known, total
+
+
+@pytest.mark.parametrize("head", [0, 20, 10**6])
+def test_suffix_tree_counts_and_sums_to_one(spark, head):
     rng = random.Random(4)
     follow = {w: rng.choices("abcdefgh", k=2) for w in "abcdefgh"}
     texts = []
@@ -66,31 +101,37 @@ def test_suffix_tree_counts_and_sums_to_one(spark):
         while len(text) < 30:
             text.append(rng.choice(follow[text[-1]]))
         texts.append(" ".join(text))
-    train = spark.createDataFrame([(t,) for t in texts[:200]] + [(None,), ("Rare\u00e9",)], "text string")
-    counts = suffix_tree.word_counts(train).cache()
-    tree = suffix_tree.fit(train, counts)
-    assert tree.runs and tree.kept[0].any()
-
-    expected = Counter(w for r in train.collect() for w in suffix_tree.words(r.text))
-    total, norm = sum(expected.values()), sum(expected.values()) + 0.5 * (len(expected) + 1)
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts[200:] + [None, "", "new A"])], "doc_id long, text string")
-    got = {r.id: r for r in suffix_tree.score_texts(docs, tree, counts).collect()}
-    for i, text in docs.collect():
+    texts[:20] = ["a c h b d a g e"] * 20
+    train = texts[:200] + [None, "Rare\u00e9"]
+    tree = suffix_tree.fit(spark.createDataFrame([(t,) for t in train], "text string"))
+    probability, states, expected, total = plain_tree(train)
+    assert states[1] and states[2] and states[3]
+    assert (tree.total, tree.distinct) == (total, len(expected))
+
+    docs = dict(enumerate(texts[200:] + [None, "", "new A", texts[0]]))
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = {r.id: r for r in suffix_tree.score_texts(rows, tree, head=head).collect()}
+    for i, text in docs.items():
         words = suffix_tree.words(text)
-        assert got[i].n_tokens == len(words) and got[i].n_known == sum(expected[w] > 0 for w in words)
-        assert math.isclose(got[i].base_score, sum(math.log10((expected[w] + 0.5) / norm) for w in words), rel_tol=1e-9)
-    assert tree.total == total
+        assert got[i].n_tokens == len(words) and got[i].n_known == sum((w,) in expected for w in words)
+        assert math.isclose(got[i].base_score, sum(math.log10(probability((), w)) for w in words), rel_tol=1e-9)
+        row = (suffix_tree.END, *words)
+        score = sum(math.log10(probability(row[max(k - 3, 0):k], row[k])) for k in range(1, len(row)))
+        assert math.isclose(got[i].score, score, rel_tol=1e-9)
     assert sum(got[i].score for i in range(100)) > 0.7 * sum(got[i].base_score for i in range(100))
 
     # In any context all words together, with one for those never seen, have the probability 1.
-    ids = {w: i for i, w in enumerate(tree.symbols)}
-    rest = [w for w in expected if w not in ids]
-    for context in ([b"a"], [b"b", b"c"], [*map(str.encode, texts[0].split()[:4])]):
-        start = np.array([ids[w] for w in context])
-        last = lambda s: tree.score(np.append(start, s), ids[suffix_tree.END])[-1]
-        shares = [10 ** last(i) for i in ids.values()]
-        shares += [10 ** (last(-1) + tree.share(expected[w])) for w in rest] + [10 ** (last(-1) + tree.share(0))]
-        assert math.isclose(sum(shares), 1, rel_tol=1e-6)
+    for context in ((b"a",), (b"b", b"c"), (b"c", b"h", b"b")):
+        assert math.isclose(sum(probability(context, w) for w, in [*expected, (b"never seen",)]), 1, rel_tol=1e-6)
+
+
+def test_suffix_tree_keeps_a_phrase_in_a_large_corpus(spark):
+    filler = spark.range(100).selectExpr(
+        "array_join(transform(sequence(1, 10000), x -> hex(xxhash64(id, x))), ' ') as text")
+    phrase = spark.createDataFrame([("violet harbour lantern",)] * 3, "text string")
+    tree = suffix_tree.fit(filler.unionByName(phrase))
+    row = suffix_tree.score_texts(phrase.limit(1).selectExpr("1 as doc_id", "text"), tree).first()
+    assert row.score > 0.5 * row.base_score
 
 
 def test_secrets_are_told_from_harmless_runs(spark):
