@@ -1,7 +1,9 @@
 """Secrets in texts: candidates by pattern, false alarms removed by a forest.
 
-A candidate is a long run of the characters that keys and tokens are made of.
-Most such runs are harmless: long words, paths, names.  A random forest, trained
+A candidate is a long run of the characters that keys and tokens are made of, or
+a value without white space, also a shorter one and with any signs, that is
+assigned to a name like ``password``.  Most candidates are harmless: long words,
+paths, names.  A random forest, trained
 from labelled findings, tells them apart by the candidate's length, the
 transitions between its characters, how much of it dictionary words cover, and
 the path and words around it.
@@ -26,10 +28,22 @@ MIN_PROBABILITY = 0.5
 #: for each word of a text.
 DICTIONARY_SHARE = 1e-3
 
-CANDIDATE = regex.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+#: A long run.  ``=`` belongs to it only as padding at its end, not between a name and a value.
+CANDIDATE = regex.compile(r"""(?x)
+    (?<=["'`]) [A-Za-z0-9+/_.~-]{16,}+ ={1,2} (?=["'`])
+    | [A-Za-z0-9+/_.~-]{16,}+ (?: ={1,2} (?![A-Za-z0-9+/_.~="'`-]) )?""")
 #: Words that name a secret when they stand before a value.
 NAMING = regex.compile(r"(?i)(secret|token|passw|pwd|credential|auth|bearer|api|key|private|access|signature)")
-ASSIGNED = regex.compile(r"""[:=]\s*["'`]?$""")
+ASSIGNED = regex.compile(r"""(?:[:=]|=>)\s*["'`]?$""")
+#: A value of eight characters or more that is assigned to such a name.  Without
+#: quotes it ends before the next assignment and before closing punctuation.
+NAMED_VALUE = regex.compile(r"(?x)" + NAMING.pattern + r"""
+    [\w-]{0,40} ["'`\]]{0,2} \s{0,3} (?: => | := | = | : ) \s{0,3}
+    (?! ["'`]? [\w.-]+ = [^=\s"'`&,;)] )
+    (?: " (?P<value> (?: \\\S | [^\s"\\] ){8,}+ ) "
+      | ' (?P<value> (?: \\\S | [^\s'\\] ){8,}+ ) '
+      | ` (?P<value> [^\s`]{8,}+ ) `
+      | (?P<value> (?: (?! [&,;] [\w.-]+ [=:] ) [^\s"'`] ){8,} ) (?<! [.,;:)\]}>] ) )""")
 #: Words that come with harmless long values.
 HARMLESS = regex.compile(r"(?i)(sha\d*|md5|digest|checksum|commit|uuid|hash|example|revision|etag)")
 
@@ -37,6 +51,19 @@ FEATURES = ("length", "distinct", "kind_changes", "digits", "capitals", "vowel_p
             "in_path", "path_signs", "named", "assigned", "quoted", "harmless_word")
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of ``text`` begin and end, in order.  Runs inside an
+    assigned value are no candidates of their own."""
+    named = [m.span("value") for m in NAMED_VALUE.finditer(text)]
+    spans, at = list(named), 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(named) and named[at][1] <= m.start():
+            at += 1
+        if at == len(named) or named[at][0] >= m.end():
+            spans.append(m.span())
+    return sorted(spans)
+
+
 def features(value: str, before: str, after: str, dictionary: frozenset[str]) -> list[float]:
     """The numbers that describe a candidate and its surroundings, in the order of
     ``FEATURES``."""
@@ -77,10 +104,9 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_i
             out: list[tuple] = []
             for row, text in enumerate(batch.column(1)):
                 text = text.as_py() or ""
-                for m in CANDIDATE.finditer(text):
-                    before = text[max(m.start() - AROUND, 0):m.start()]
-                    out.append((row, m.start(), m[0], before,
-                                features(m[0], before, text[m.end():m.end() + AROUND], dictionary)))
+                for start, end in candidate_spans(text):
+                    value, before = text[start:end], text[max(start - AROUND, 0):start]
+                    out.append((row, start, value, before, features(value, before, text[end:end + AROUND], dictionary)))
             for at in range(0, len(out), 5000):
                 row, start, value, before, numbers = zip(*out[at:at + 5000])
                 yield pa.RecordBatch.from_arrays(

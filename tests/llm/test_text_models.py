@@ -146,3 +146,19 @@ def test_secrets_are_told_from_harmless_runs(spark):
     out = secrets.scan(found, forest)
     assert {r.id for r in out.select("id").collect()} == {1} and out.count() == 60
     assert secrets.scan(found.limit(0), forest).count() == 0
+
+
+@pytest.mark.parametrize("text,value", [  # all values are made up
+    ("API_KEY=0a1b2c3d4e5f60718293", "0a1b2c3d4e5f60718293"), ("run token=Zk3vQ9xB7w now", "Zk3vQ9xB7w"),
+    ('{"password": "h7!kQ@2#"}', "h7!kQ@2#"), ("passwd='a$b&c*d!e@f#g$h&i*'", "a$b&c*d!e@f#g$h&i*"),
+    ("?token=abcdef12345&page=2", "abcdef12345"), ("auth: api_key=Q1w2E3r4T5,", "Q1w2E3r4T5"),
+    ("secret => 'QUJDREVGR0hJSktMTU5PUA=='", "QUJDREVGR0hJSktMTU5PUA=="),
+    ("Authorization: Bearer abcdefgh12345678xyz", "abcdefgh12345678xyz"),
+    ('data "QUJDREVGR0hJSktMTU5PUA==" end', "QUJDREVGR0hJSktMTU5PUA=="), ("colour: greenish", None), ("password: short", None),
+])
+def test_secret_candidates_are_the_values_alone(text, value):
+    spans = secrets.candidate_spans(text)
+    assert [text[a:b] for a, b in spans] == ([value] if value else [])
+    if value and "=" in text[:spans[0][0]]:
+        numbers = dict(zip(secrets.FEATURES, secrets.features(value, text[:spans[0][0]], "", frozenset())))
+        assert numbers["assigned"] and numbers["named"]
