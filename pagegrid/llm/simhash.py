@@ -139,7 +139,11 @@ def near_copies(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the
-    smallest id.  Documents without an id stay, one for each distinct text."""
-    prints = materialize(fingerprints(docs, doc_id, text), "simhash")
-    kept = near_copies(prints).where("id is null or id = component")
-    return keep_chosen(docs, kept.select("id", "digest"), doc_id, text)
+    smallest id, and of those the one with the smallest digest.  Documents without
+    an id come last."""
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("first")
+    groups = materialize(fingerprints(docs, doc_id, text).groupBy("fingerprint").agg(first), "simhash")
+    # Fingerprints stand for the ids here, since every document has one.
+    linked = near_copies(groups.withColumn("id", F.col("fingerprint")))
+    kept = linked.groupBy("component").agg(F.min("first").alias("first"))
+    return keep_chosen(docs, kept.select("first.id", "first.digest"), doc_id, text)
