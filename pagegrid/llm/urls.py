@@ -6,10 +6,15 @@ so a host with few labels is judged mostly by its domain, and a domain with few
 by its suffix.  How much a prior weighs is estimated from how far the rates of
 a level differ.  A page is blocked if the lower bound of its host's bad rate is
 above a limit.  Everything is DataFrame functions.
+
+A registered domain is a public suffix, like ``com`` or ``co.uk``, with one more
+label.  Suffixes of several labels come from a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,22 @@ from pagegrid.session import materialize
 MAX_BAD_RATE = 0.5
 BOUND_DEVIATIONS = 1.64
 
+#: Common public suffixes of several labels, in the notation of publicsuffix.org:
+#: ``*`` stands for any label and ``!`` marks an exception.
+PUBLIC_SUFFIXES = tuple(f"{name}.{country}" for country, names in {
+    "uk": "co org me ltd plc net ac gov nhs police", "au": "com net org edu gov asn id",
+    "jp": "co ne or ac go ad ed gr lg", "nz": "co net org ac govt geek gen school iwi maori",
+    "kr": "co ne or re pe go ac", "in": "co net org gen firm ind ac edu res gov", "za": "co net org web ac gov",
+    "br": "com net org gov edu art blog eco ind inf tv", "cn": "com net org gov edu ac", "tw": "com net org gov edu idv",
+    "hk": "com net org gov edu idv", "sg": "com net org gov edu", "my": "com net org gov edu name",
+    "mx": "com net org gob edu", "ar": "com net org gob edu", "co": "com net org gov edu nom", "pe": "com net org gob edu nom",
+    "tr": "com net org gov edu web gen bel k12", "il": "co net org ac gov muni k12", "id": "co net or web ac go sch my",
+    "th": "co net or in ac go", "ph": "com net org gov edu", "vn": "com net org gov edu", "pk": "com net org gov edu",
+    "ua": "com net org gov edu in", "pl": "com net org gov edu info", "sa": "com net org gov edu",
+    "eg": "com net org gov edu", "ng": "com net org gov edu", "ke": "co ne or ac go", "at": "co or ac gv",
+    "es": "com nom org gob edu", "pt": "com org gov edu", "gr": "com net org gov edu", "hu": "co org info",
+}.items() for name in names.split()) + ("*.sch.uk", "*.bd", "*.ck", "!www.ck")
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 
@@ -38,6 +59,22 @@ def last_labels(host: Column, n: int) -> Column:
     return F.substring_index(host, ".", -n)
 
 
+def domain_and_suffix(host: Column, suffixes: Iterable[str] = PUBLIC_SUFFIXES) -> tuple[Column, Column]:
+    """The registered domain and the public suffix of a host.  The longest entry
+    of ``suffixes`` that fits counts; without one the last label is the suffix.  A
+    host that is a suffix itself is its own domain."""
+    listed: dict[tuple[str, int], list[str]] = {}
+    for entry in suffixes:
+        kind = entry[:1] if entry[:1] in ("!", "*") else ""
+        name = entry.removeprefix("!").removeprefix("*.")
+        listed.setdefault((kind, name.count(".") + 1), []).append(name)
+    fits = lambda kinds, more: [F.when(last_labels(host, n).isin(names), F.lit(n + more))
+                                for (kind, n), names in listed.items() if kind == kinds]
+    size = F.coalesce(*fits("!", -1), F.greatest(F.lit(1), F.lit(1), *fits("", 0), *fits("*", 1)))
+    last = lambda n: F.call_function("substring_index", host, F.lit("."), -n)
+    return last(size + 1), last(size)
+
+
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
     """The longest fitting rule as ``rule, verdict``, or null.
 
@@ -60,7 +97,7 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return F.array_max(F.filter(named, fits))
 
 
-def bad_rates(labelled: DataFrame) -> DataFrame:
+def bad_rates(labelled: DataFrame, suffixes: Iterable[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """The posterior bad rate of every host of ``labelled`` (``host, bad``):
     ``host, domain, suffix, rate, deviation``, with the same columns for domains
     (``host`` null), for suffixes (``domain`` null too) and for all pages.
@@ -68,10 +105,11 @@ def bad_rates(labelled: DataFrame) -> DataFrame:
     Rows with a null ``bad`` are left out.  Without labels there is one row for
     all pages, with the rate 0.5.
     """
+    domain, suffix = domain_and_suffix(F.col("host"), suffixes)
     hosts = materialize(
         labelled.where("bad is not null").groupBy("host").agg(
             F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("k"))
-        .withColumn("domain", last_labels(F.col("host"), 2)).withColumn("suffix", last_labels(F.col("host"), 1)),
+        .withColumn("domain", domain).withColumn("suffix", suffix),
         "host-outcomes")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     alpha, beta = (total.k or 0) + 1.0, (total.n or 0) - (total.k or 0) + 1.0
@@ -103,17 +141,20 @@ def bad_rates(labelled: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, str]],
-               page_id: str = "page_id", url: str = "url") -> DataFrame:
+               page_id: str = "page_id", url: str = "url",
+               suffixes: Iterable[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """``id, host, path, rule, verdict, bad_rate`` for every row of ``pages``.
 
     A fitting rule decides.  Else the page is blocked if the lower bound of the
     bad rate is above ``MAX_BAD_RATE``: that of its host, or of the nearest level
-    with labels.  Null urls and urls without ``://`` have an empty host and path.
+    with labels.  ``suffixes`` lists the public suffixes.  Null urls and urls without ``://`` have an empty host and path.
     """
-    rates = materialize(bad_rates(labelled), "url-reputation")
+    suffixes = tuple(suffixes)
+    rates = materialize(bad_rates(labelled, suffixes), "url-reputation")
+    domain, suffix = domain_and_suffix(F.col("host"), suffixes)
     lower = (F.col("rate") - BOUND_DEVIATIONS * F.col("deviation")).alias("lower")
     parts = pages.select(F.col(page_id).alias("id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    parts = parts.withColumn("domain", last_labels(F.col("host"), 2)).withColumn("suffix", last_labels(F.col("host"), 1))
+    parts = parts.withColumn("domain", domain).withColumn("suffix", suffix)
     found = (
         parts
         .join(rates.where("host is not null").select("host", F.struct("rate", lower).alias("h")), "host", "left")

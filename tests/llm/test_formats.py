@@ -68,6 +68,24 @@ def test_urls_rules_and_reputation(spark):
     assert urls.judge_urls(pages, labelled.limit(0), []).where("verdict = 'allow'").count() == 8
 
 
+def test_urls_under_suffixes_of_several_labels(spark):
+    hosts = {"a.co.uk": "a.co.uk co.uk", "x.y.co.uk": "y.co.uk co.uk", "co.uk": "co.uk co.uk", "w.example.com": "example.com com",
+             "net": "net net", "": " ", "q.b.a.ck": "b.a.ck a.ck", "x.www.ck": "www.ck ck", "ck": "ck ck"}
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    domain, suffix = urls.domain_and_suffix(rows["host"], ["co.uk", "*.ck", "!www.ck"])
+    assert {r.host: f"{r.d} {r.s}" for r in rows.select("host", domain.alias("d"), suffix.alias("s")).collect()} == hosts
+
+    labelled = spark.createDataFrame(
+        [(f"{h}.spam.co.uk", True) for h in "abcd" for _ in range(60)]
+        + [(f"www.fine{i}.co.uk", False) for i in range(40) for _ in range(60)] + [("thin.spam.co.uk", True)],
+        "host string, bad boolean")
+    pages = spark.createDataFrame(
+        [(1, "http://thin.spam.co.uk/"), (2, "http://new.spam.co.uk/"), (3, "http://new.fine1.co.uk/"), (4, "http://other.co.uk/")],
+        "page_id long, url string")
+    got = {r.id: r.verdict for r in urls.judge_urls(pages, labelled, []).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "allow"}
+
+
 QUESTION = "Every morning Anna buys 12 apples and 3 kg of flour, then Anna gives 5 apples to Tom. How many are left?"
 
 
