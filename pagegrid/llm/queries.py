@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagegrid.llm import bpe, decontamination, exact_dedup, language, quality, simhash, suffix_tree
+from pagegrid.llm import bpe, decontamination, embedding_dedup, exact_dedup, language, quality, simhash, suffix_tree
 from pagegrid.llm.rows import id_remainder
 from pagegrid.session import materialize, table_path
 
@@ -86,3 +86,11 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_tree.score_texts(docs, tree).select(
         F.col("id").alias("doc_id"), (id_remainder("id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its near copies of the same label."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return embedding_dedup.near_vectors(vectors).select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"))
