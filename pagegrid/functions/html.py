@@ -212,7 +212,7 @@ def first_table_links(html: str | None) -> dict | None:
 
 class _LeadTextParser(HTMLParser):
     """Text right after the start tag of the first element with a given name,
-    up to its first child element (or comment) or its end."""
+    up to its first child element or its end.  Comments are passed over."""
 
     def __init__(self, tag: str):
         super().__init__(convert_charrefs=True)
@@ -243,11 +243,6 @@ class _LeadTextParser(HTMLParser):
             self.state = 2
             raise _StopParsing
 
-    def handle_comment(self, data):
-        if self.state == 1 and not self.whole_text:
-            self.state = 2
-            raise _StopParsing
-
     def handle_data(self, data):
         if self.state == 1:
             self.parts.append(data)
@@ -310,11 +305,6 @@ class _RootChildParser(HTMLParser):
             self.state = 3
             raise _StopParsing
 
-    def handle_comment(self, data):
-        if self.state == 2:
-            self.state = 3
-            raise _StopParsing
-
     def handle_data(self, data):
         if self.state == 2:
             self.parts.append(data)

@@ -168,7 +168,8 @@ def resume_crawl_plan(spark, data_dir):
     chains = K.crawl_chains(runs)
     open_chains = materialize(K.open_latest_chains(runs, chains), "open-chains")
     # Only the open chains' pages are parsed.
-    crawls = chains.select("crawl_id", "chain_id").join(open_chains.select("chain_id"), "chain_id")
+    crawls = materialize(
+        chains.select("crawl_id", "chain_id").join(open_chains.select("chain_id"), "chain_id"), "open-crawls")
     shapes = P.fetch_shapes(pages, crawls).where(F.col("n_tr") >= 2)
     data_pages = shapes.join(crawls, "crawl_id").select("chain_id", "page_no")
     return K.resume_crawl_plan(open_chains, data_pages)
@@ -336,7 +337,7 @@ def season_changes_between_crawls(spark, data_dir):
     pages, runs = _tables(spark, data_dir, "stat_pages", "crawl_runs")
     chains = K.crawl_chains(runs)
     ranked = K.ranked_complete_chains(runs, chains).where(F.col("rank") <= 2)
-    crawls = chains.select("crawl_id", "chain_id").join(ranked, "chain_id")
+    crawls = materialize(chains.select("crawl_id", "chain_id").join(ranked, "chain_id"), "compared-crawls")
     rows = P.union_rows(P.kept_pages(P.counted_pages(pages, crawls)))
     rows = rows.drop("team_slug").join(ranked, "chain_id")
     side = E.seasons_from_rows(rows, keep=("rank",))

@@ -13,15 +13,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagegrid.operators.analytics import season_changes
-from pagegrid.operators.cleaning import cell_by_name, clean_names, is_header_repeat, named_rows, season_values
+from pagegrid.operators.cleaning import (
+    INT_COLUMNS,
+    SEASON_COLUMNS,
+    cell_by_name,
+    clean_names,
+    is_header_repeat,
+    named_rows,
+    season_values,
+)
 from pagegrid.operators.crawls import chosen_chain_crawls, crawl_chains
 from pagegrid.operators.pages import counted_pages, kept_pages, union_rows
 from pagegrid.session import materialize
 from pagegrid.sources.csvfiles import CLEAN_COLUMNS, file_lines, records_by_name
 from pagegrid.sources.keys import distinct_keys
 
+#: The season table, which holds the counting stats as numbers.
+SEASONS = T.StructType([T.StructField(c, T.LongType() if c in INT_COLUMNS else T.StringType())
+                        for c in ("team_slug", *SEASON_COLUMNS)])
+
 
 def chosen_crawls(crawl_runs: DataFrame, key_lines: DataFrame) -> DataFrame:
     """``crawl_id, chain_id, team_slug`` of every listed team's chosen chain."""
@@ -135,26 +148,20 @@ def publish_cleansed(cleaned: DataFrame, root: str) -> None:
 
 
 def republish_by_key(new: DataFrame, existing: DataFrame, root: str) -> DataFrame:
-    """Merges a new season table into the published one by whole-team
-    replacement: teams with new rows get exactly those rows; every other
-    team keeps what was published.  Values are published as text.
+    """Merges a new season table into published ones by whole-team replacement:
+    teams with new rows get exactly those, every other team keeps its rows of
+    ``existing``.  Values are text.
 
-    ``existing`` is an earlier table that seeds teams with neither new rows nor
-    a published partition; a partition is written at most once a run, and those
-    of other teams stay untouched, so publishing twice equals publishing once."""
-    from pagegrid.sources.sinks import publish_table, read_published
+    Only the partitions of teams with new rows are written under ``root``, each at
+    most once a run, so publishing twice equals publishing once.  No rows on either
+    side give the other side."""
+    from pagegrid.sources.sinks import publish_table
 
     cols = ("player", "year", "g", "r", "h", "hr")
     as_text = lambda df: df.select("team_slug", *[F.col(c).cast("string").alias(c) for c in cols])
-    spark = new.sparkSession
     fresh = materialize(as_text(new), "republish")
-    there = fresh.select("team_slug")
-    published = read_published(spark, root)
-    if published is not None:
-        there = there.unionByName(published.select("team_slug"))
-    seed = materialize(as_text(existing).join(there.distinct(), "team_slug", "left_anti"), "republish-seed")
-    publish_table(fresh.unionByName(seed), root)
-    return spark.read.parquet(root).select("team_slug", *cols)
+    publish_table(fresh, root)
+    return fresh.unionByName(as_text(existing).join(fresh.select("team_slug").distinct(), "team_slug", "left_anti"))
 
 
 def published_vs_landed(files: DataFrame, stat_pages: DataFrame, crawl_runs: DataFrame) -> DataFrame:
@@ -188,12 +195,13 @@ def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_line
     """The season ETL, rebuilding only teams whose chosen chain changed or got
     further pages (a chain's pages may land late).
 
-    ``root/chains`` records, per team, the chain its published rows came
+    ``root/built`` records, per team, the chain its published rows came
     from and the number of its fetches; it is updated only after that team's rows and files are written,
-    so a run that stops midway is simply run again.  ``root/seasons`` holds
-    the typed season rows partitioned by team (with their chain), and the
+    so a run that stops midway is simply run again.  ``root/season-rows`` holds
+    the typed season rows partitioned by team, with the same two marks, and the
     raw and clean files go to ``root/raw`` and ``root/clean``.  The result
-    is the published season rows of every team's current chosen chain.
+    is the published season rows that carry the marks of their team's current
+    chain: a team whose chain no longer gives rows has none.
     """
     from pagegrid.sources.sinks import (
         clean_file_lines,
@@ -212,23 +220,24 @@ def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_line
     current = materialize(
         chosen.select("team_slug", "chain_id").distinct().join(landed, "chain_id", "left")
         .select("team_slug", "chain_id", F.coalesce("fetches", F.lit(0)).alias("fetches")), "chosen-chains")
-    record_path = f"{root}/chains"
+    record_path = f"{root}/built"
     recorded = read_published(spark, record_path)
     changed = current
-    if recorded is not None and "fetches" in recorded.columns:
-        changed = current.join(recorded, ["team_slug", "chain_id", "fetches"], "left_anti")
+    marks = ["team_slug", "chain_id", "fetches"]
+    if recorded is not None:
+        changed = current.join(recorded, marks, "left_anti")
     changed = materialize(changed, "changed-chains")
     if changed.limit(1).count():
         crawls = chosen.join(changed.select("chain_id"), "chain_id", "left_semi")
         counted = counted_pages(stat_pages, crawls)
         rows = union_rows(kept_pages(counted))
-        rows = materialize(rows.drop("team_slug").join(changed.drop("fetches"), "chain_id"), "chain-rows")
-        new_seasons = materialize(seasons_from_rows(rows, keep=("chain_id",)), "seasons")
-        publish_table(new_seasons, f"{root}/seasons")
+        rows = materialize(rows.drop("team_slug").join(changed, "chain_id"), "chain-rows")
+        new_seasons = materialize(seasons_from_rows(rows, keep=("chain_id", "fetches")), "seasons")
+        publish_table(new_seasons, f"{root}/season-rows")
         publish_lines(raw_grid_lines(rows), f"{root}/raw")
         publish_lines(clean_file_lines(rows), f"{root}/clean")
         publish_table(changed, record_path)
-    published = spark.read.parquet(f"{root}/seasons")
-    return published.join(current, ["team_slug", "chain_id"], "left_semi").select(
-        "team_slug", "player", "year", "g", "ab", "r", "h", "2b", "hr", "rbi", "avg"
-    )
+    published = read_published(spark, f"{root}/season-rows")
+    if published is None:  # nothing has had rows yet
+        return spark.createDataFrame([], SEASONS)
+    return published.join(current, marks, "left_semi").select(*SEASONS.fieldNames())

@@ -146,3 +146,9 @@ def test_quotes_in_unquoted_attribute_values(before):
 
 def test_title_keeps_its_markup():
     assert lead_text("<title>A <b>x</b> &amp; y</title>", "title") == "A <b>x</b> & y"
+
+
+def test_comments_do_not_end_a_lead_text():
+    page = "<!--a--><html><!--b--><head> H <!-- c -->I<title>T</title></head><table> A <!--x--> B<tr><td>C</td></tr></table>"
+    assert lead_text(page, "table") == " A  B"
+    assert root_child_lead(page) == " H I"

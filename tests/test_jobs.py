@@ -81,3 +81,59 @@ def test_incremental_sees_late_pages(spark, sf001):
     E.incremental_stats_etl(pages.where((F.col("team_slug") != team) | (F.col("page_no") < 3)), runs, keys, root)
     got = E.incremental_stats_etl(pages, runs, keys, root)
     assert bag(spark_rows(got)) == bag(spark_rows(E.season_rows(pages, runs, keys)))
+
+
+def _tables(spark, folder):
+    return [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("stat_pages", "crawl_runs", "team_keys")]
+
+
+def test_incremental_drops_a_team_whose_first_page_lost_its_table(spark, sf001):
+    pages, runs, keys = _tables(spark, sf001)
+    root = tempfile.mkdtemp(prefix="pagegrid-emptied-")
+    E.incremental_stats_etl(pages, runs, keys, root)
+    team = E.chosen_crawls(runs, keys).orderBy("team_slug").first()
+    # Made up: a later attempt of page 1 that holds no table lands after the first run.
+    first = pages.where((F.col("crawl_id") == team.crawl_id) & (F.col("page_no") == 1)).limit(1)
+    later = first.withColumns({"fetch_id": F.lit(-5).cast("long"), "status": F.lit(200), "html": F.lit("<p>none</p>"),
+                               "fetched_at": F.lit("2027-01-01").cast("timestamp")})
+    pages = pages.unionByName(later)
+    got = E.incremental_stats_etl(pages, runs, keys, root)
+    assert bag(spark_rows(got)) == bag(spark_rows(E.season_rows(pages, runs, keys)))
+    assert got.where(F.col("team_slug") == team.team_slug).isEmpty()
+
+
+def test_publishing_from_empty_tables(spark, sf001):
+    pages, runs, keys = _tables(spark, sf001)
+    root = tempfile.mkdtemp(prefix="pagegrid-empty-")
+    for _ in range(2):
+        got = E.incremental_stats_etl(pages.limit(0), runs.limit(0), keys.limit(0), f"{root}/seasons")
+        assert got.isEmpty() and got.schema == E.season_rows(pages, runs, keys).schema
+    none = E.season_rows(pages, runs, keys).limit(0)
+    assert E.republish_by_key(none, none, f"{root}/republish").isEmpty()
+
+
+def test_republish_shows_the_latest_file_of_a_team_without_new_rows(spark, sf001):
+    rows = catalog.seasons(spark, sf001)
+    root = tempfile.mkdtemp(prefix="pagegrid-latest-")
+    E.republish_by_key(rows.where("team_slug > 'm'"), rows, root)
+    newer = rows.where("team_slug < 'm'").dropDuplicates(["team_slug"])
+    got = E.republish_by_key(rows.where("team_slug > 'p'"), newer, root)
+    assert got.where("team_slug < 'm'").count() == newer.count()
+    assert got.where("team_slug > 'm' and team_slug < 'p'").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["resume_crawl_plan", "season_changes_between_crawls"])
+def test_markup_is_not_shuffled(spark, sf001, name):
+    plan = getattr(catalog, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for part in plan.split("Exchange hashpartitioning")[1:]:
+        # What stands below an exchange up to the next one or the parse.
+        below = part.split("Exchange")[0].split("ArrowEvalPython")[0]
+        assert "html" not in below
+
+
+def test_stream_parses_before_it_drops_copies(spark, sf001):
+    from pagegrid.streaming.fetches import fetch_table_rows
+
+    pages = spark.read.parquet(f"{sf001}/stat_pages.parquet")
+    plan = fetch_table_rows(pages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("ArrowEvalPython")
