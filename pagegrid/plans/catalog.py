@@ -23,8 +23,11 @@ from pagegrid.operators import analytics as A
 from pagegrid.operators import cleaning as C
 from pagegrid.operators import crawls as K
 from pagegrid.operators import extract as X
+from pagegrid.operators import mirrors as R
 from pagegrid.operators import monitoring as M
+from pagegrid.operators import names as N
 from pagegrid.operators import pages as P
+from pagegrid.operators import players as L
 from pagegrid.plans import etl as E
 from pagegrid.session import materialize, table_path, work_path
 from pagegrid.sources import csvfiles as V
@@ -287,11 +290,36 @@ def latest_shared_players(spark, data_dir):
     return A.latest_shared_from_sides(left_side, right_side, PAIRS_K)
 
 
-def career_totals(spark, data_dir):
+def _player_seasons(spark, data_dir):
     """Over the latest complete crawl of every listed team."""
     pages, runs, key_lines = _tables(spark, data_dir, "stat_pages", "crawl_runs", "team_keys")
-    rows = E.chosen_chain_rows(pages, runs, key_lines, write=False, detail="links")
-    return A.career_totals(E.player_seasons(rows))
+    return E.player_seasons(E.chosen_chain_rows(pages, runs, key_lines, write=False, detail="links"))
+
+
+def career_totals(spark, data_dir):
+    return A.career_totals(_player_seasons(spark, data_dir))
+
+
+def player_distance(spark, data_dir):
+    return L.player_distance(_player_seasons(spark, data_dir))
+
+
+def unbeaten_seasons(spark, data_dir):
+    return L.unbeaten_seasons(_player_seasons(spark, data_dir))
+
+
+def season_percentiles(spark, data_dir):
+    pages, runs, key_lines = _tables(spark, data_dir, "stat_pages", "crawl_runs", "team_keys")
+    return L.season_percentiles(
+        E.incremental_player_seasons(pages, runs, key_lines, _out(spark, data_dir, "season_percentiles")))
+
+
+def freshest_seasons(spark, data_dir):
+    """Over the crawls of both crawlers: their ids never meet."""
+    pages, runs, more_pages, more_runs, key_lines = _tables(
+        spark, data_dir, "stat_pages", "crawl_runs", "mirror_pages", "mirror_runs", "team_keys")
+    return E.freshest_seasons(pages.unionByName(more_pages), runs.unionByName(more_runs), key_lines,
+                              _out(spark, data_dir, "freshest_seasons"))
 
 
 def _complete_chains(spark, data_dir, detail):
@@ -308,6 +336,11 @@ def season_history(spark, data_dir):
     return A.season_history(E.player_seasons(P.union_rows(kept), "chain_id"), chains)
 
 
+def home_run_race(spark, data_dir):
+    chains, kept = _complete_chains(spark, data_dir, "links")
+    return L.home_run_race(E.player_seasons(P.union_rows(kept), "chain_id"), chains)
+
+
 def header_drift_by_team(spark, data_dir):
     chains, kept = _complete_chains(spark, data_dir, "shape")
     return M.header_drift(P.page_headers(kept), chains)
@@ -475,6 +508,45 @@ def stream_fetch_status_windows(spark, data_dir):
     return read_result(spark, table)
 
 
+def stream_stalled_crawls(spark, data_dir):
+    from pagegrid.streaming.fetches import read_fetch_stream
+    from pagegrid.streaming.watch import stalled_crawls, watch_crawls
+
+    stream, table, checkpoint = _stream_job(spark, data_dir, "crawl_watch")
+    watch_crawls([stream, read_fetch_stream(spark, table_path(data_dir, "mirror_pages"))], table, checkpoint)
+    return stalled_crawls(spark, table)
+
+
+def stream_mirror_matches(spark, data_dir):
+    from pagegrid.streaming.fetches import read_fetch_stream
+    from pagegrid.streaming.watch import match_mirrors
+
+    stream, table, checkpoint = _stream_job(spark, data_dir, "mirror_matches")
+    match_mirrors(stream, read_fetch_stream(spark, table_path(data_dir, "mirror_pages")), table, checkpoint)
+    return spark.read.parquet(table)
+
+
+# -- two crawlers ------------------------------------------------------------
+
+def crawler_disagreements(spark, data_dir):
+    return R.crawler_disagreements(*_tables(spark, data_dir, "stat_pages", "mirror_pages"))
+
+
+def overlapping_crawls(spark, data_dir):
+    pages, runs, more_pages, more_runs = _tables(
+        spark, data_dir, "stat_pages", "crawl_runs", "mirror_pages", "mirror_runs")
+    fetches = pages.select("crawl_id", "fetched_at").unionByName(more_pages.select("crawl_id", "fetched_at"))
+    return R.overlapping_crawls(R.crawl_spans(runs.unionByName(more_runs), fetches))
+
+
+def player_name_variants(spark, data_dir):
+    files, pages = _tables(spark, data_dir, "published_files", "stat_pages")
+    fields = V.records_by_name(V.file_lines(files, "file_id", "content"), ("player",)).where("player <> ''")
+    used = fields.select(F.col("path").alias("file_id"), F.col("player").alias("name")).distinct().join(
+        files.select("file_id", "team_slug"), "file_id").groupBy("team_slug", "name").agg(F.count("*").alias("files"))
+    return N.name_variants(used, N.site_names(pages))
+
+
 def crawl_page_gaps(spark, data_dir):
     """Over both crawlers: their ids never meet."""
     pages, runs, more_pages, more_runs = _tables(

@@ -25,7 +25,7 @@ from pagegrid.operators.cleaning import (
     named_rows,
     season_values,
 )
-from pagegrid.operators.crawls import chosen_chain_crawls, crawl_chains
+from pagegrid.operators.crawls import chain_summary, chosen_chain_crawls, crawl_chains
 from pagegrid.operators.pages import counted_pages, kept_pages, union_rows
 from pagegrid.session import materialize
 from pagegrid.sources.csvfiles import CLEAN_COLUMNS, file_lines, records_by_name
@@ -36,6 +36,10 @@ SEASONS = T.StructType([T.StructField(c, T.LongType() if c in INT_COLUMNS else T
                         for c in ("team_slug", *SEASON_COLUMNS)])
 
 
+PLAYER_SEASONS = T.StructType([T.StructField(c, T.LongType() if c in INT_COLUMNS else T.StringType())
+                               for c in ("team_slug", "player_ref", "year", "player", "g", "r", "h", "hr")])
+
+
 def chosen_crawls(crawl_runs: DataFrame, key_lines: DataFrame) -> DataFrame:
     """``crawl_id, chain_id, team_slug`` of every listed team's chosen chain."""
     return chosen_chain_crawls(crawl_runs, distinct_keys(key_lines), crawl_chains(crawl_runs))
@@ -96,6 +100,33 @@ def player_seasons(rows: DataFrame, key: str = "team_slug") -> DataFrame:
         .select(key, "player_ref", "year", "s.*"))
 
 
+def freshest_seasons(pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame, out_root: str) -> DataFrame:
+    """One current row per listed team, player and year, from the kept pages of every
+    crawl chain, finished or not: the one that was fetched last, as a whole, with
+    its time in ``seen_at``.  Publishes each team's rows as a clean CSV file under
+    ``out_root/team_slug=<key>/``, most home runs first.
+
+    Cells are bound to the header of their own page, since pages of several layouts
+    meet.  A bad count fails the job before any file is written."""
+    teams = chain_summary(crawl_runs).select("chain_id", "team_slug").join(
+        distinct_keys(key_lines).select(F.col("key").alias("team_slug")), "team_slug", "left_semi")
+    crawls = materialize(crawl_chains(crawl_runs).select("crawl_id", "chain_id").join(teams, "chain_id"), "listed-crawls")
+    kept = kept_pages(counted_pages(pages, crawls, "links", parse_first=True)).drop("team_slug").join(teams, "chain_id")
+    cells = F.posexplode(F.arrays_zip(F.col("rows").alias("cells"), F.col("links").alias("links"))).alias("row_no", "r")
+    rows = kept.select("team_slug", "fetched_at", "fetch_id", F.col("rows")[0].alias("header"), cells)
+    rows = rows.where("row_no > 0").where(~is_header_repeat(F.col("r.cells"), F.col("header"))).select(
+        "*", "r.cells", "r.links", F.transform(clean_names(F.col("header")), F.lower).alias("names"))
+    link = cell_by_name(F.col("links"), F.col("names"), "player").alias("link")
+    values = rows.select("team_slug", link, "fetched_at", "fetch_id", "row_no", *season_values(rows))
+    columns = [F.col(f"`{c}`") for c in SEASON_COLUMNS if c != "year"]
+    newest = F.max_by(F.struct(*columns, F.col("fetched_at").alias("seen_at")), F.struct("fetched_at", "fetch_id", "row_no"))
+    current = materialize(
+        values.groupBy("team_slug", F.coalesce("link", "player").alias("player_ref"), "year").agg(newest.alias("s"))
+        .select("team_slug", "player_ref", "year", "s.*"), "freshest-seasons")
+    publish_cleansed(current.select("team_slug", *SEASON_COLUMNS), out_root, by=("team_slug",))
+    return current
+
+
 def stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame,
               out_root: str) -> DataFrame:
     """Runs the season ETL and publishes, per team, the raw grid file under
@@ -131,18 +162,18 @@ def seasons_from_raw_files(records: DataFrame) -> DataFrame:
     return named.select(run.alias("run"), team.alias("team_slug"), "path", *values)
 
 
-def publish_cleansed(cleaned: DataFrame, root: str) -> None:
-    """Writes one clean CSV file (with header, most home runs first) per
-    source file, under ``root/run=<run>/team_slug=<team>/``."""
+def publish_cleansed(cleaned: DataFrame, root: str, by: tuple[str, ...] = ("run", "team_slug")) -> None:
+    """Writes one clean CSV file (with header, most home runs first) for each
+    different ``by``, under ``root/run=<run>/team_slug=<team>/``."""
     (
         cleaned.drop("path")
-        .repartition("run", "team_slug")
-        .sortWithinPartitions("run", "team_slug", F.col("hr").desc())
+        .repartition(*by)
+        .sortWithinPartitions(*by, F.col("hr").desc())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("escape", '"')
-        .partitionBy("run", "team_slug")
+        .partitionBy(*by)
         .csv(root)
     )
 
@@ -190,6 +221,27 @@ def published_vs_landed(files: DataFrame, stat_pages: DataFrame, crawl_runs: Dat
     return changes.select("team_slug", side, *[F.col(f"`{c}`") for c in CLEAN_COLUMNS], "n")
 
 
+#: What the published rows of a team were built from.
+MARKS = ["team_slug", "chain_id", "fetches"]
+
+
+def changed_chains(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame,
+                   record_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every listed team's current chain with the number of its fetches (``MARKS``),
+    those of them that ``record_path`` does not hold, and the crawls of the latter."""
+    from pagegrid.sources.sinks import read_published
+
+    chosen = chosen_crawls(crawl_runs, key_lines)
+    landed = (stat_pages.select("crawl_id", "fetch_id").join(chosen.select("crawl_id", "chain_id"), "crawl_id")
+              .groupBy("chain_id").agg(F.count_distinct("fetch_id").alias("fetches")))
+    current = materialize(
+        chosen.select("team_slug", "chain_id").distinct().join(landed, "chain_id", "left")
+        .select("team_slug", "chain_id", F.coalesce("fetches", F.lit(0)).alias("fetches")), "chosen-chains")
+    recorded = read_published(stat_pages.sparkSession, record_path)
+    changed = current if recorded is None else materialize(current.join(recorded, MARKS, "left_anti"), "changed-chains")
+    return current, changed, chosen.join(changed.select("chain_id"), "chain_id", "left_semi")
+
+
 def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame,
                           root: str) -> DataFrame:
     """The season ETL, rebuilding only teams whose chosen chain changed or got
@@ -203,41 +255,34 @@ def incremental_stats_etl(stat_pages: DataFrame, crawl_runs: DataFrame, key_line
     is the published season rows that carry the marks of their team's current
     chain: a team whose chain no longer gives rows has none.
     """
-    from pagegrid.sources.sinks import (
-        clean_file_lines,
-        publish_lines,
-        publish_table,
-        raw_grid_lines,
-        read_published,
-    )
+    from pagegrid.sources.sinks import clean_file_lines, publish_lines, publish_table, raw_grid_lines, read_published
 
-    spark = stat_pages.sparkSession
-    keys = distinct_keys(key_lines)
-    chains = crawl_chains(crawl_runs)
-    chosen = chosen_chain_crawls(crawl_runs, keys, chains)
-    landed = (stat_pages.select("crawl_id", "fetch_id").join(chosen.select("crawl_id", "chain_id"), "crawl_id")
-              .groupBy("chain_id").agg(F.count_distinct("fetch_id").alias("fetches")))
-    current = materialize(
-        chosen.select("team_slug", "chain_id").distinct().join(landed, "chain_id", "left")
-        .select("team_slug", "chain_id", F.coalesce("fetches", F.lit(0)).alias("fetches")), "chosen-chains")
-    record_path = f"{root}/built"
-    recorded = read_published(spark, record_path)
-    changed = current
-    marks = ["team_slug", "chain_id", "fetches"]
-    if recorded is not None:
-        changed = current.join(recorded, marks, "left_anti")
-    changed = materialize(changed, "changed-chains")
-    if changed.limit(1).count():
-        crawls = chosen.join(changed.select("chain_id"), "chain_id", "left_semi")
-        counted = counted_pages(stat_pages, crawls)
-        rows = union_rows(kept_pages(counted))
+    current, changed, crawls = changed_chains(stat_pages, crawl_runs, key_lines, f"{root}/built")
+    if not changed.isEmpty():
+        rows = union_rows(kept_pages(counted_pages(stat_pages, crawls)))
         rows = materialize(rows.drop("team_slug").join(changed, "chain_id"), "chain-rows")
         new_seasons = materialize(seasons_from_rows(rows, keep=("chain_id", "fetches")), "seasons")
         publish_table(new_seasons, f"{root}/season-rows")
         publish_lines(raw_grid_lines(rows), f"{root}/raw")
         publish_lines(clean_file_lines(rows), f"{root}/clean")
-        publish_table(changed, record_path)
-    published = read_published(spark, f"{root}/season-rows")
+        publish_table(changed, f"{root}/built")
+    published = read_published(stat_pages.sparkSession, f"{root}/season-rows")
     if published is None:  # nothing has had rows yet
-        return spark.createDataFrame([], SEASONS)
-    return published.join(current, marks, "left_semi").select(*SEASONS.fieldNames())
+        return stat_pages.sparkSession.createDataFrame([], SEASONS)
+    return published.join(current, MARKS, "left_semi").select(*SEASONS.fieldNames())
+
+
+def incremental_player_seasons(stat_pages: DataFrame, crawl_runs: DataFrame, key_lines: DataFrame, root: str) -> DataFrame:
+    """``player_seasons`` of every listed team's current chain, kept under ``root``.  As in
+    ``incremental_stats_etl``, only changed teams' pages are read again."""
+    from pagegrid.sources.sinks import publish_table, read_published
+
+    current, changed, crawls = changed_chains(stat_pages, crawl_runs, key_lines, f"{root}/built")
+    if not changed.isEmpty():
+        rows = player_seasons(union_rows(kept_pages(counted_pages(stat_pages, crawls, "links"))), "chain_id")
+        publish_table(rows.join(changed, "chain_id"), f"{root}/player-seasons")
+        publish_table(changed, f"{root}/built")
+    published = read_published(stat_pages.sparkSession, f"{root}/player-seasons")
+    if published is None:
+        return stat_pages.sparkSession.createDataFrame([], PLAYER_SEASONS)
+    return published.join(current, MARKS, "left_semi").select(*PLAYER_SEASONS.fieldNames())
