@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class Template:
     """The marks of a chat format.  No control string may hold a backslash, and
-    ``end`` must not end as it begins."""
+    ``other_end`` and ``end`` must not end as they begin, or a mark could be found
+    too early, half in the text before it."""
 
     headers: dict[str, str] = field(default_factory=lambda: {
         "system": "### System: ", "user": "### User: ", "assistant": "### Assistant: "})
     other: str = "### Role "        # header of any other role, followed by its name
-    other_end: str = " ###: "
+    other_end: str = " ###:"
     end: str = "</turn>"
     trained: tuple[str, ...] = ("assistant",)
     #: state -> role -> next state; a role that is not listed breaks the order.

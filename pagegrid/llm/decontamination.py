@@ -4,7 +4,11 @@ A question can leak with other numbers, names or units in it.  So each word
 is brought to a canonical form: numbers, units after a number, and capitalized
 words inside a sentence become typed placeholders, and all other words lose
 their case and outer signs.  Runs of ``WINDOW`` canonical words are hashed and
-joined with those of the benchmark.
+joined with those of the benchmark.  A run of placeholders alone says nothing
+about its text, so its values are hashed instead.
+
+A document holds an item if it has half of the item's windows, or an unbroken part
+of ``RUN_WORDS`` words, which tells a part of a long item.
 
 A copy can lose its capitals or its punctuation, and then other words look like
 names.  The benchmark, the small side, is therefore hashed in three readings:
@@ -33,6 +37,8 @@ from pagegrid.session import materialize
 WINDOW = 5
 #: Share of an item's windows that a document must hold.
 MIN_SHARE = 0.5
+#: Words in a row from which on a part of an item counts, whatever its share.
+RUN_WORDS = 20
 #: Bits of the map of benchmark hashes that every task gets: 16 MB.
 MAP_BITS = 27
 #: Benchmark windows up to which their table is sent to every executor.
@@ -96,10 +102,11 @@ def long_runs(flags: np.ndarray, width: int) -> np.ndarray:
 
 
 def template_hashes(text: str | None, codes: WordCodes, width: int,
-                    names: int = INSIDE_SENTENCES) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """The hash of each run of ``width`` canonical words, the words, and which
-    of them are placeholders.  A run of placeholders only has the hash 0.
-    ``width`` capitalized words in a row are a title, not names."""
+                    names: int = INSIDE_SENTENCES) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+    """The hash of each run of ``width`` canonical words, which runs hold other words
+    than placeholders, the words, and which of them are placeholders.  A run of
+    placeholders only has the hash of its values.  ``width`` capitalized words in a
+    row are a title, not names."""
     words: list[str] = []
     opens_line = []
     for line in (text or "").split("\n"):
@@ -114,7 +121,7 @@ def template_hashes(text: str | None, codes: WordCodes, width: int,
     kind, opens, coded = kind[solid], opens[solid], coded[solid] & ~np.uint64(15)
     count = len(solid) - width + 1
     if count <= 0:
-        return np.zeros(0, np.int64), [], np.zeros(0, bool)
+        return np.zeros(0, np.int64), np.zeros(0, bool), [], np.zeros(0, bool)
     name = kind == CAPITALIZED
     name &= ~long_runs(name, width) & (names != NONE)
     if names != ALL:
@@ -122,22 +129,27 @@ def template_hashes(text: str | None, codes: WordCodes, width: int,
     unit = kind == UNIT
     unit[0] = False
     unit[1:] &= kind[:-1] == NUMBER
+    values = coded.copy()
     for slot, mark in ((name, 1), (unit, 2), (kind == NUMBER, 3)):
         coded[slot] = mark
     slots = coded < 4
-    total, plain = np.zeros(count, np.uint64), np.zeros(count, bool)
+    total, exact, plain = np.zeros(count, np.uint64), np.ones(count, np.uint64), np.zeros(count, bool)
     for k in range(width):
         total = total * np.uint64(0x9E3779B97F4A7C15) + coded[k:k + count]
+        exact = exact * np.uint64(0x9E3779B97F4A7C15) + values[k:k + count]
         plain |= ~slots[k:k + count]
+    total = np.where(plain, total, exact)
     total ^= total >> np.uint64(29)
-    return np.where(plain, total, np.uint64(0)).view(np.int64), [words[i] for i in solid], slots
+    return total.view(np.int64), plain, [words[i] for i in solid], slots
 
 
 def template_windows(rows: DataFrame, width: int, wanted: np.ndarray | None = None,
                      readings: tuple[int, ...] = (INSIDE_SENTENCES,)) -> DataFrame:
-    """``id, digest, pos, windows, hash, slots`` for the template windows of
+    """``id, digest, pos, windows, counts, hash, slots`` for the template windows of
     ``rows`` (``id, digest, text``): the window's place, the number of windows of
-    the text, and the values of the window's placeholders, others being empty.
+    the text that count towards a share, whether this one does, and the values of the
+    window's placeholders, others being empty.  Windows of placeholders alone count
+    only in a text that has no others.
     With the bit map ``wanted``, only windows whose hash is marked there.  A window
     has one row for each different hash that the ``readings`` of names give it.
     """
@@ -150,12 +162,13 @@ def template_windows(rows: DataFrame, width: int, wanted: np.ndarray | None = No
             for row in range(batch.num_rows):
                 text, before = batch.column(2)[row].as_py(), []
                 for names in readings:
-                    hashes, words, slots = template_hashes(text, codes, width, names)
-                    found = hashes != 0
+                    hashes, plain, words, slots = template_hashes(text, codes, width, names)
+                    if not before:
+                        counts = plain if plain.any() else ~plain
+                    found = np.ones(len(hashes), bool)
                     for other in before:
                         found &= hashes != other
                     before.append(hashes)
-                    found &= before[0] != 0
                     if marked is not None:
                         at = hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)
                         found &= (marked[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -167,13 +180,13 @@ def template_windows(rows: DataFrame, width: int, wanted: np.ndarray | None = No
                         same = np.full(len(some), row)
                         yield pa.RecordBatch.from_arrays(
                             [batch.column(0).take(pa.array(same)), batch.column(1).take(pa.array(same)),
-                             pa.array(some, pa.int32()), pa.array(np.full(len(some), np.count_nonzero(before[0])), pa.int32()),
-                             pa.array(hashes[some]), pa.array(values, pa.list_(pa.string()))],
-                            names=["id", "digest", "pos", "windows", "hash", "slots"])
+                             pa.array(some, pa.int32()), pa.array(np.full(len(some), np.count_nonzero(counts)), pa.int32()),
+                             pa.array(counts[some]), pa.array(hashes[some]), pa.array(values, pa.list_(pa.string()))],
+                            names=["id", "digest", "pos", "windows", "counts", "hash", "slots"])
 
     kind = dict(rows.dtypes)["id"]
     return rows.select("id", "digest", "text").mapInArrow(
-        windows, f"id {kind}, digest binary, pos int, windows int, hash long, slots array<string>")
+        windows, f"id {kind}, digest binary, pos int, windows int, counts boolean, hash long, slots array<string>")
 
 
 def hash_map(windows: DataFrame) -> np.ndarray:
@@ -190,12 +203,12 @@ def hash_map(windows: DataFrame) -> np.ndarray:
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
-                 min_share: float = MIN_SHARE) -> DataFrame:
+                 min_share: float = MIN_SHARE, run_words: int = RUN_WORDS) -> DataFrame:
     """The documents that hold a benchmark item: ``id, digest, item_id, share,
     changed``, one row for each distinct document text and item.
 
-    ``share`` is the part of the item's windows that the document holds, at
-    least ``min_share``.  ``changed`` tells that the document has other values in
+    ``share`` is the part of the item's windows that the document holds: at least
+    ``min_share``, or less with ``run_words`` words of the item in a row.  ``changed`` tells that the document has other values in
     the placeholders.  Items with fewer than ``window`` words cannot be told from
     chance and match nothing, and so do null and empty texts.  Items that share
     an id and differ in text are checked one by one.  An empty table on either
@@ -213,27 +226,35 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     pairs = F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc"))
     hits = d.join(i, F.col("d.hash") == F.col("i.hash")).select(
         F.col("d.id").alias("id"), F.col("d.digest").alias("digest"), F.col("i.id").alias("item_id"),
-        F.col("i.digest").alias("item_digest"), F.col("i.windows").alias("windows"), F.col("i.pos").alias("pos"),
+        F.col("i.digest").alias("item_digest"), F.col("i.windows").alias("windows"), F.struct(F.col("i.pos").alias("pos"), F.col("i.counts").alias("counts")).alias("place"),
         (F.col("d.pos") - F.col("i.pos")).alias("shift"),
         F.filter(pairs, lambda p: p["item"] != "").alias("pairs"))
     # One place of an item in a document: never more rows than the item has windows.
     item = ["id", "digest", "item_id", "item_digest", "windows"]
     placed = hits.groupBy(*item, "shift").agg(
-        F.collect_set("pos").alias("found"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
+        F.array_sort(F.collect_set("place")).alias("found"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
     consistent = F.size(F.array_distinct("pairs.item")) >= 0.8 * F.size("pairs")
+    # The most places in a row, from: the place before, places in a row so far, the most of them.
+    longer = lambda r, pos: F.when(pos == r[0] + 1, r[1] + 1).otherwise(1)
+    row = F.aggregate("found.pos", F.array(F.lit(-2), F.lit(0), F.lit(0)), lambda r, pos: F.array(
+        pos, longer(r, pos), F.greatest(r[2], longer(r, pos))))[2]
     return (
         placed.where(consistent)
-        .select(*item, F.explode("found").alias("pos"), F.exists("pairs", lambda p: p["item"] != p["doc"]).alias("changed"))
-        .groupBy(*item).agg(F.count_distinct("pos").alias("found"), F.max("changed").alias("changed"))
-        .withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= min_share)
+        .select(*item, row.alias("row"), F.explode("found").alias("place"),
+                F.exists("pairs", lambda p: p["item"] != p["doc"]).alias("changed"))
+        .groupBy(*item).agg(F.count_distinct(F.when(F.col("place.counts"), F.col("place.pos"))).alias("found"),
+                            F.max("changed").alias("changed"), F.max("row").alias("row"))
+        .withColumn("share", F.col("found") / F.col("windows"))
+        .where((F.col("share") >= min_share) | (F.col("row") >= run_words - window + 1))
         .groupBy("id", "digest", "item_id").agg(F.max("share").alias("share"), F.max("changed").alias("changed")))
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
+    """``docs`` without the documents that hold a benchmark item.  Columns may have any
+    names."""
     leaked = materialize(
         leaked_items(docs, benchmark, doc_id, text).select("id", "digest").distinct(), "leaked-documents")
-    marked = docs.withColumn("_text_digest", text_digest(text))
-    return marked.join(
-        leaked, F.col(doc_id).eqNullSafe(leaked["id"]) & (F.col("_text_digest") == leaked["digest"]), "left_anti"
-    ).drop("_text_digest")
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("row_id"), text_digest(text).alias("row_digest"))
+    return rows.join(
+        leaked, F.col("row_id").eqNullSafe(leaked["id"]) & (F.col("row_digest") == leaked["digest"]), "left_anti"
+    ).select("row.*")

@@ -24,18 +24,17 @@ def keep_chosen(docs: DataFrame, chosen: DataFrame, doc_id: str = "doc_id",
     """The rows of ``docs`` named by ``chosen`` (``id, digest``: document id and
     text digest), one row for each pair, with the columns of ``docs``.
 
-    Null ids match null ids.  ``chosen`` is the small side: ids and digests
-    only.  Its hash table is built per shuffle partition, so the texts cross
-    one exchange and are not sorted.
+    Null ids match null ids, and columns may have any names.  ``chosen`` is the
+    small side: ids and digests only.
     """
     marked = materialize(
         chosen.groupBy("id", "digest").agg((F.count("*") > 1).alias("repeated")), "chosen-rows")
-    marked = marked.toDF("_id", "_digest", "_repeated")
-    rows = docs.withColumn("_text_digest", text_digest(text)).join(
+    # The row is one value here, so its columns cannot clash with the others.
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("row_id"), text_digest(text).alias("row_digest")).join(
         marked.hint("shuffle_hash"),
-        F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text_digest") == F.col("_digest")))
-    if not marked.where("_repeated").isEmpty():
+        F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_digest") == F.col("digest")))
+    if not marked.where("repeated").isEmpty():
         # Only rows that repeat both id and text are grouped.
-        rows = rows.where("not _repeated").unionByName(
-            rows.where("_repeated").dropDuplicates(["_id", "_digest"]))
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+        rows = rows.where("not repeated").unionByName(
+            rows.where("repeated").dropDuplicates(["id", "digest"]))
+    return rows.select("row.*")

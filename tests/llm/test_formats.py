@@ -40,13 +40,15 @@ def test_chats_read_back_exactly(spark):
     marks = [*template.headers.values(), template.other, template.other_end, template.end, "\\", "\\0.", "\\e", "", "x\n"]
     rows = [(c, t, ("user", "assistant")[t % 2], a + b + a) for c, (a, b) in enumerate(
         (a, b) for a in marks for b in marks) for t in range(4)]
-    rows += [(-1, None, None, None), (-1, 1, " ###: ", "t"), (-1, 1, " ###: ", "t"), (None, 0, "user", "lost")]
+    rows += [(-1, None, None, None), (-1, 1, " ###: ", "t"), (-1, 1, " ###: ", "t"), (None, 0, "user", "lost"),
+             (-2, 0, "tool ###:", "hello"), (-2, 1, "tool ###", ": hello")]
     out = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
     chats = {r.conv_id: r for r in out.withColumn("turns", chat.read_turns(out["formatted"])).collect()}
     for c in range(len(marks) ** 2):
         assert [tuple(t) for t in chats[c].turns] == [r[2:] for r in rows if r[0] == c]
         assert chats[c].in_order and [s.loss for s in chats[c].segments] == [False] * 4 + [True] + [False] * 5 + [True, False]
     assert [tuple(t) for t in chats[-1].turns] == [(" ###: ", "t"), (" ###: ", "t"), ("", "")]
+    assert [tuple(t) for t in chats[-2].turns] == [("tool ###:", "hello"), ("tool ###", ": hello")]
     assert not chats[-1].in_order and not chats[None].in_order
 
 
