@@ -7,10 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagegrid.llm import bpe, decontamination, embedding_dedup, exact_dedup, language, quality, simhash, suffix_tree
+from pagegrid.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    exact_dedup,
+    findings,
+    language,
+    quality,
+    secrets,
+    simhash,
+    suffix_tree,
+    urls,
+)
 from pagegrid.llm.rows import id_remainder
 from pagegrid.session import materialize, table_path
 
+#: Which pages are wanted, whatever their hosts are known for.
+PAGE_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+#: A page counts as bad if words with runs of signs follow each other.
+JUNK = r"(%%%|###|\*\*\*|\$\$\$|!!) \S+(%%%|###|\*\*\*|\$\$\$|!!) "
+
 
 def exact_dedup_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stands for it."""
@@ -94,3 +111,19 @@ def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_vectors(vectors).select(
         F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in all documents, found by a forest that learned from made-up ones."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    dictionary = secrets.common_words(docs)
+    forest = secrets.train(materialize(findings.made_up_findings(docs, dictionary), "labelled-findings"))
+    return secrets.scan(secrets.candidates(docs, dictionary), forest).withColumnRenamed("id", "doc_id")
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by the rules or by the reputation of its host, which
+    the pages' own text gives."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    labelled = pages.select(urls.url_host(F.col("url")).alias("host"), F.col("html").rlike(JUNK).alias("bad"))
+    return urls.judge_urls(pages, labelled, PAGE_RULES).withColumnRenamed("id", "page_id")

@@ -2,7 +2,7 @@
 
 A candidate is a long run of the characters that keys and tokens are made of, or
 a value without white space, also a shorter one and with any signs, that is
-assigned to a name like ``password``.  Most candidates are harmless: long words,
+assigned to a name like ``password`` or stands before the host of an address.  Most candidates are harmless: long words,
 paths, names.  A random forest, trained
 from labelled findings, tells them apart by the candidate's length, the
 transitions between its characters, how much of it dictionary words cover, and
@@ -44,17 +44,26 @@ NAMED_VALUE = regex.compile(r"(?x)" + NAMING.pattern + r"""
       | ' (?P<value> (?: \\\S | [^\s'\\] ){8,}+ ) '
       | ` (?P<value> [^\s`]{8,}+ ) `
       | (?P<value> (?: (?! [&,;] [\w.-]+ [=:] ) [^\s"'`] ){8,} ) (?<! [.,;:)\]}>] ) )""")
-#: Words that come with harmless long values.
+#: A password in an address: scheme://user:password@host.
+LOGIN = regex.compile(r"://[^\s/:@]{1,200}:(?P<value>[^\s/@]{6,}+)@(?=\w)")
+#: Words that come with harmless long values, before them or as their first part.
 HARMLESS = regex.compile(r"(?i)(sha\d*|md5|digest|checksum|commit|uuid|hash|example|revision|etag)")
+HARMLESS_PART = regex.compile(HARMLESS.pattern + "[-:_]")
 
 FEATURES = ("length", "distinct", "kind_changes", "digits", "capitals", "vowel_pairs", "dictionary",
-            "in_path", "path_signs", "named", "assigned", "quoted", "harmless_word")
+            "in_path", "path_signs", "named", "assigned", "quoted", "harmless_word", "login", "tagged")
+#: A short part before the rest, as issuers of keys add it.
+TAGGED = regex.compile(r"(?:[A-Za-z]{2,8}[_-]){1,2}[A-Za-z0-9]{16,}+$|AKIA|eyJ")
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
     """Where the candidates of ``text`` begin and end, in order.  Runs inside an
     assigned value are no candidates of their own."""
     named = [m.span("value") for m in NAMED_VALUE.finditer(text)]
+    for span in (m.span("value") for m in LOGIN.finditer(text)):
+        if not any(a < span[1] and span[0] < b for a, b in named):
+            named.append(span)
+    named.sort()
     spans, at = list(named), 0
     for m in CANDIDATE.finditer(text):
         while at < len(named) and named[at][1] <= m.start():
@@ -81,7 +90,8 @@ def features(value: str, before: str, after: str, dictionary: frozenset[str]) ->
         kinds.count("d") / n, kinds.count("u") / n, sum(a != b for a, b in zip(vowels, vowels[1:])) / n,
         covered / n, "://" in before[-12:] or before[-1:] in ("/", "\\", "@"), sum(value.count(c) for c in "/.-_") / n,
         bool(NAMING.search(before)), bool(ASSIGNED.search(before)), after[:1] in ("'", '"', "`"),
-        bool(HARMLESS.search(before)))]
+        bool(HARMLESS.search(before) or HARMLESS_PART.match(value)),
+        after[:1] == "@" and "://" in before, bool(TAGGED.match(value)))]
 
 
 def common_words(docs: DataFrame, text: str = "text", share: float = DICTIONARY_SHARE) -> frozenset[str]:
@@ -119,18 +129,25 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_i
         find, f"id {kind}, start int, value string, before string, features array<double>")
 
 
-def train(findings: DataFrame, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel:
+def train(findings: DataFrame, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel | None:
     """A forest from labelled findings: ``features`` and ``label`` (1 for a
-    secret, 0 for a false alarm).  Both labels must occur."""
+    secret, 0 for a false alarm).  None if one of the labels is missing."""
+    if findings.select("label").distinct().count() < 2:
+        return None
     rows = findings.select(array_to_vector("features").alias("vector"), F.col("label").cast("double").alias("label"))
     return RandomForestClassifier(featuresCol="vector", numTrees=trees, maxDepth=depth, seed=1).fit(rows)
 
 
-def scan(found: DataFrame, forest: RandomForestClassificationModel,
+def scan(found: DataFrame, forest: RandomForestClassificationModel | None,
          min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """The candidates that the forest takes for secrets: ``id, start, length,
-    value_sha256, probability``.  The value itself is not repeated."""
-    rated = forest.transform(found.withColumn("vector", array_to_vector("features")))
-    return rated.withColumn("p", vector_to_array("probability")[1]).where(F.col("p") >= min_probability).select(
+    value_sha256, probability``.  The value itself is not repeated.  Without a forest
+    nothing is reported."""
+    if forest is None:
+        rated = found.withColumn("p", F.lit(0.0)).where("false")
+    else:
+        rated = forest.transform(found.withColumn("vector", array_to_vector("features"))).withColumn(
+            "p", vector_to_array("probability")[1])
+    return rated.where(F.col("p") >= min_probability).select(
         "id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
         F.col("p").alias("probability"))

@@ -154,7 +154,7 @@ def test_secrets_are_told_from_harmless_runs(spark):
     ("?token=abcdef12345&page=2", "abcdef12345"), ("auth: api_key=Q1w2E3r4T5,", "Q1w2E3r4T5"),
     ("secret => 'QUJDREVGR0hJSktMTU5PUA=='", "QUJDREVGR0hJSktMTU5PUA=="),
     ("Authorization: Bearer abcdefgh12345678xyz", "abcdefgh12345678xyz"),
-    ('data "QUJDREVGR0hJSktMTU5PUA==" end', "QUJDREVGR0hJSktMTU5PUA=="), ("colour: greenish", None), ("password: short", None),
+    ('data "QUJDREVGR0hJSktMTU5PUA==" end', "QUJDREVGR0hJSktMTU5PUA=="), ("see postgres://admin:Zk3vQ9xB7w@db.host/x", "Zk3vQ9xB7w"), ("colour: greenish", None), ("password: short", None),
 ])
 def test_secret_candidates_are_the_values_alone(text, value):
     spans = secrets.candidate_spans(text)
@@ -162,3 +162,37 @@ def test_secret_candidates_are_the_values_alone(text, value):
     if value and "=" in text[:spans[0][0]]:
         numbers = dict(zip(secrets.FEATURES, secrets.features(value, text[:spans[0][0]], "", frozenset())))
         assert numbers["assigned"] and numbers["named"]
+
+
+def held_out_forms(rng):
+    """Invented secrets and harmless values in forms that the findings do not hold."""
+    pick = lambda letters, n: "".join(rng.choices(letters, k=n))
+    mixed = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    secret = [f"redis://cache:{pick(mixed + '!*', 12)}@10.0.0.7:6379", f"they used glpat-{pick(mixed, 20)} for it",
+              f"mail xoxb-{pick(mixed, 24)} to us", f'{{"client_secret": "{pick(mixed, 32)}"}}', f"set PGPASSWORD={pick(mixed, 11)} first"]
+    harmless = [f'integrity="sha384-{pick(mixed + "+/", 64)}"', f"image@sha256:{pick('0123456789abcdef', 64)} was built",
+                "see documentation/getting-started/installation.html", f"etag {pick('0123456789abcdef', 32)} of the page"]
+    return secret, harmless
+
+
+def test_secrets_in_forms_left_out_of_training(spark, documents):
+    from pagegrid.llm.findings import made_up_findings
+
+    rng, rows = random.Random(6), []
+    for _ in range(20):
+        for label, forms in zip((1, 0), held_out_forms(rng)):
+            rows += [(f"{label} {i}", f"word before {text} and after") for i, text in enumerate(forms)]
+    dictionary = secrets.common_words(documents)
+    forest = secrets.train(made_up_findings(documents, dictionary))
+    found = secrets.scan(secrets.candidates(spark.createDataFrame(rows, "doc_id string, text string"), dictionary), forest)
+    hits = Counter(r.id for r in found.select("id").collect())
+    assert sum(n for form, n in hits.items() if form[0] == "1") >= 90, hits
+    assert sum(n for form, n in hits.items() if form[0] == "0") <= 8, hits
+
+
+def test_no_secrets_without_findings(spark):
+    from pagegrid.llm.findings import made_up_findings
+
+    none = spark.createDataFrame([], "doc_id long, text string")
+    forest = secrets.train(made_up_findings(none, frozenset()))
+    assert forest is None and secrets.scan(secrets.candidates(none, frozenset()), forest).isEmpty()
