@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagegrid.llm.bitmaps import hash_map, marked
 from pagegrid.llm.rows import text_digest
 from pagegrid.session import materialize
 
@@ -39,8 +40,6 @@ WINDOW = 5
 MIN_SHARE = 0.5
 #: Words in a row from which on a part of an item counts, whatever its share.
 RUN_WORDS = 20
-#: Bits of the map of benchmark hashes that every task gets: 16 MB.
-MAP_BITS = 27
 #: Benchmark windows up to which their table is sent to every executor.
 BROADCAST_WINDOWS = 500_000
 #: Words remembered by one task; the store is emptied when it is full.
@@ -156,7 +155,7 @@ def template_windows(rows: DataFrame, width: int, wanted: np.ndarray | None = No
     marks = rows.sparkSession.sparkContext.broadcast(wanted)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, marked = WordCodes(), marks.value
+        codes = WordCodes()
         core = codes.core
         for batch in batches:
             for row in range(batch.num_rows):
@@ -169,9 +168,8 @@ def template_windows(rows: DataFrame, width: int, wanted: np.ndarray | None = No
                     for other in before:
                         found &= hashes != other
                     before.append(hashes)
-                    if marked is not None:
-                        at = hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)
-                        found &= (marked[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    if marks.value is not None:
+                        found &= marked(marks.value, hashes.view(np.uint64))
                     places = np.flatnonzero(found)
                     for start in range(0, len(places), 10_000):
                         some = places[start:start + 10_000]
@@ -189,18 +187,6 @@ def template_windows(rows: DataFrame, width: int, wanted: np.ndarray | None = No
         windows, f"id {kind}, digest binary, pos int, windows int, counts boolean, hash long, slots array<string>")
 
 
-def hash_map(windows: DataFrame) -> np.ndarray:
-    """A bit map of the hashes of ``windows``, of one size however many there
-    are.  It only spares the join rows that cannot match."""
-    bit = F.shiftrightunsigned("hash", 64 - MAP_BITS)
-    parts = (windows.select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(32767)).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    out = np.zeros((1 << MAP_BITS) // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        out[row.part * 4096:(row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    return out
-
-
 def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
                  min_share: float = MIN_SHARE, run_words: int = RUN_WORDS) -> DataFrame:

@@ -84,5 +84,5 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, chosen as in ``exact_copies``."""
-    kept = exact_copies(docs, doc_id, text).where("id <=> keep_id").select("id", "digest")
-    return keep_chosen(docs, kept, doc_id, text)
+    copies = materialize(exact_copies(docs, doc_id, text).select("id", "digest", "kept"), "exact-copies")
+    return keep_chosen(docs, copies.where("kept"), copies, doc_id, text)

@@ -142,8 +142,9 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     smallest id, and of those the one with the smallest digest.  Documents without
     an id come last."""
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("first")
-    groups = materialize(fingerprints(docs, doc_id, text).groupBy("fingerprint").agg(first), "simhash")
+    prints = materialize(fingerprints(docs, doc_id, text), "simhash")
+    groups = materialize(prints.groupBy("fingerprint").agg(first), "fingerprint-groups")
     # Fingerprints stand for the ids here, since every document has one.
     linked = near_copies(groups.withColumn("id", F.col("fingerprint")))
     kept = linked.groupBy("component").agg(F.min("first").alias("first"))
-    return keep_chosen(docs, kept.select("first.id", "first.digest"), doc_id, text)
+    return keep_chosen(docs, kept.select("first.id", "first.digest"), prints, doc_id, text)

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagegrid.llm.decontamination import MAP_BITS, hash_map
+from pagegrid.llm.bitmaps import hash_map, marked
 from pagegrid.session import materialize
 
 #: Closes every text, and stands before its first word; no word holds white space.
@@ -86,12 +86,6 @@ def text_runs(texts: list[str | None], codes: WordCodes, longest: int) -> tuple[
     return runs, place, starts
 
 
-def marked(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Which ``codes`` the bit map of ``hash_map`` holds, with some others."""
-    at = codes >> np.uint64(64 - MAP_BITS)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def run_counts(texts: DataFrame, length: int, shorter: DataFrame | None = None) -> DataFrame:
     """``context, suffix, n``: the runs of ``length`` words over all rows of
     ``texts`` (one text column), by the codes of the run without its last and
