@@ -28,6 +28,7 @@ from pagegrid.operators import monitoring as M
 from pagegrid.operators import names as N
 from pagegrid.operators import pages as P
 from pagegrid.operators import players as L
+from pagegrid.operators import similar as Y
 from pagegrid.plans import etl as E
 from pagegrid.session import materialize, table_path, work_path
 from pagegrid.sources import csvfiles as V
@@ -300,6 +301,10 @@ def career_totals(spark, data_dir):
     return A.career_totals(_player_seasons(spark, data_dir))
 
 
+def similar_careers(spark, data_dir):
+    return Y.similar_careers(career_totals(spark, data_dir))
+
+
 def player_distance(spark, data_dir):
     return L.player_distance(_player_seasons(spark, data_dir))
 
