@@ -23,15 +23,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagegrid.llm.bitmaps import hash_map, marked
+from pagegrid.llm.word_codes import Coder, slices
 from pagegrid.session import materialize
 
-#: Closes every text, and stands before its first word; no word holds white space.
-END = b"\n"
 MAX_CONTEXT = 3
 #: Occurrences that a run needs to be a context or listed; one never suffices.
 LEAST = 2
@@ -39,23 +37,22 @@ LEAST = 2
 SMOOTHING = 4.0
 #: Weights that go to every task.
 HEAD = 500_000
-#: Texts handled at once, runs counted at once, and words remembered by one task.
-TEXTS, HELD, REMEMBERED = 500, 2_000_000, 500_000
+#: Runs that a task sums up before it passes them on, and that one group of codes has.
+HELD, GROUP = 2_000_000, 500_000
+#: Frees the files of a write's shuffles when it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def words(text: str | None) -> list[bytes]:
-    """A text's words and its end: A-Z lower-cased, split at ASCII white space."""
-    return [*(text or "").encode().lower().split(), END]
-
-
-class WordCodes(dict):
-    """Codes of words, worked out once for each word."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        code = self[word] = xxhash.xxh64_intdigest(word)
-        return code
+def write(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a written table.  Its shuffles leave no files behind, so that the
+    disk holds those of one step only."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, None)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return materialize(df, label)
+    finally:
+        conf.unset(FREE_SHUFFLES) if before is None else conf.set(FREE_SHUFFLES, before)
 
 
 def run_code(context: Column, suffix: Column, length: int) -> Column:
@@ -65,67 +62,114 @@ def run_code(context: Column, suffix: Column, length: int) -> Column:
     return F.shiftleft(context, by).bitwiseOR(F.shiftrightunsigned(context, 64 - by)).bitwiseXOR(suffix)
 
 
-def text_runs(texts: list[str | None], codes: WordCodes, longest: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def longer(context: np.ndarray, suffix: np.ndarray, length: int) -> np.ndarray:
+    """``run_code`` for arrays."""
+    by = 13 * (length - 1)
+    return (context << np.uint64(by) | context >> np.uint64(64 - by)) ^ suffix
+
+
+def text_runs(texts: pa.Array, coder: Coder, longest: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """For the lengths 1 to ``longest``, the code of the run that ends at each
     word; each word's place in its text, the opening ``END`` having 0; and where
     texts begin.  A run is inside its text if the place is at least its length
     less one."""
-    found: list[bytes] = []
-    begins = []
-    for text in texts:
-        begins.append(len(found))
-        found.append(END)
-        found += words(text)
-    starts = np.array(begins)
-    place = np.arange(len(found)) - np.repeat(starts, np.diff(starts, append=len(found)))
-    runs = [np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))]
+    codes, starts = coder(texts)
+    place = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    runs = [codes]
     for length in range(2, longest + 1):
-        by, shorter = 13 * (length - 1), runs[-1]
-        context = np.roll(shorter, 1)
-        runs.append((context << np.uint64(by) | context >> np.uint64(64 - by)) ^ shorter)
+        runs.append(longer(np.roll(runs[-1], 1), runs[-1], length))
     return runs, place, starts
 
 
-def run_counts(texts: DataFrame, length: int, shorter: DataFrame | None = None) -> DataFrame:
-    """``context, suffix, n``: the runs of ``length`` words over all rows of
-    ``texts`` (one text column), by the codes of the run without its last and
-    without its first word.  A single word has the context 0 and is its own suffix.
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``code, n``: the words and ends of all rows of ``texts`` (one text column)."""
 
-    A run cannot occur more often than its parts, so runs with a part that is not
-    in ``shorter`` (``code``) may be missing.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, held, size = Coder(), [], 0
+
+        def summed() -> pa.RecordBatch:
+            codes, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], names=["code", "n"])
+
+        for batch in batches:
+            for start, rows in slices(batch.column(0)):
+                (codes,), place, _ = text_runs(batch.column(0).slice(start, rows), coder, 1)
+                held.append(codes[place > 0])
+                size += len(codes)
+                if size > HELD:
+                    yield summed()
+                    held, size = [], 0
+        if held:
+            yield summed()
+
+    return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def summed_runs(context: np.ndarray, suffix: np.ndarray, n: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """``run, context, suffix, n`` of the distinct runs, in order of their codes."""
+    run = longer(context, suffix, length)
+    order = np.argsort(run)
+    run = run[order]
+    first = np.flatnonzero(np.diff(run, prepend=~run[:1]))
+    at = order[first]
+    return run[first], context[at], suffix[at], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between neighbouring ``cuts``."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def run_counts(texts: DataFrame, length: int, shorter: DataFrame, total: int) -> DataFrame:
+    """``context, suffix, n``: the runs of ``length`` words that occur ``LEAST`` times
+    in all rows of ``texts`` (one text column), by the codes of the run without its
+    last and without its first word.
+
+    A run cannot occur more often than its parts, so only runs whose parts may be in
+    ``shorter`` (``code``) are counted.  Most runs occur once, so they cross the
+    shuffle packed, one row for a range of codes.  The ranges follow ``total``, the
+    words of all texts; a task sums up its equal runs first, so none is crowded.
     """
-    bits = texts.sparkSession.sparkContext.broadcast(
-        None if shorter is None else hash_map(shorter.select(F.col("code").alias("hash"))))
+    bits = texts.sparkSession.sparkContext.broadcast(hash_map(shorter.select(F.col("code").alias("hash"))))
+    shift = np.uint64(63 - (total // GROUP).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, fresh, held = WordCodes(), [], 0
+        coder, held, size = Coder(), [], 0
 
         def passed_on() -> pa.RecordBatch:
-            run, context, suffix = (np.concatenate(x) for x in zip(*fresh))
-            _, first, n = np.unique(run, return_index=True, return_counts=True)
+            context, suffix = (np.concatenate(x) for x in zip(*held))
+            run, context, suffix, n = summed_runs(context, suffix, np.ones(len(context), np.int64), length)
+            part = (run >> shift).view(np.int64)
+            cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
             return pa.RecordBatch.from_arrays(
-                [pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)],
-                names=["context", "suffix", "n"])
+                [pa.array(part[cuts[:-1]]), *[packed(x, cuts) for x in (context, suffix, n)]],
+                names=["part", "context", "suffix", "n"])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                runs, place, _ = text_runs(batch.column(0).slice(start, TEXTS).to_pylist(), codes, length)
-                at = np.flatnonzero(place >= max(length - 1, 1))
-                if length == 1:
-                    fresh.append((runs[0][at], np.zeros(len(at), np.uint64), runs[0][at]))
-                else:
-                    known = marked(bits.value, runs[-2])
-                    at = at[known[at] & known[at - 1]]
-                    fresh.append((runs[-1][at], runs[-2][at - 1], runs[-2][at]))
-                held += len(at)
-                if held > HELD:
+            for start, rows in slices(batch.column(0)):
+                runs, place, _ = text_runs(batch.column(0).slice(start, rows), coder, length - 1)
+                known = marked(bits.value, runs[-1])
+                if length == 2:
+                    known |= place == 0
+                at = np.flatnonzero(known[1:] & known[:-1] & (place[1:] >= length - 1)) + 1
+                held.append((runs[-1][at - 1], runs[-1][at]))
+                size += len(at)
+                if size > HELD:
                     yield passed_on()
-                    fresh, held = [], 0
-        if fresh:
+                    held, size = [], 0
+        if size:
             yield passed_on()
 
-    return (texts.mapInArrow(count, "context long, suffix long, n long")
-            .groupBy("context", "suffix").agg(F.sum("n").alias("n")))
+    def add_up(part: pa.Table) -> pa.Table:
+        context, suffix, n = (np.frombuffer(b"".join(part[c].to_pylist()), kind)
+                              for c, kind in (("context", np.uint64), ("suffix", np.uint64), ("n", np.int64)))
+        _, context, suffix, n = summed_runs(context, suffix, n, length)
+        often = n >= LEAST
+        return pa.table({"context": context[often].view(np.int64), "suffix": suffix[often].view(np.int64), "n": n[often]})
+
+    return (texts.mapInArrow(count, "part long, context binary, suffix binary, n binary")
+            .groupBy("part").applyInArrow(add_up, "context long, suffix long, n long"))
 
 
 @dataclass
@@ -144,7 +188,7 @@ class SuffixTree:
 def fit(texts: DataFrame) -> SuffixTree:
     """A tree over all rows of ``texts`` (one text column).  Without any texts
     every word is new."""
-    single = materialize(run_counts(texts, 1).select(F.col("suffix").alias("code"), "n"), "word-counts")
+    single = write(word_counts(texts), "word-counts")
     size = single.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
     tree = SuffixTree(size.total or 0, size.distinct, single)
     none = F.lit(0.0)
@@ -152,9 +196,9 @@ def fit(texts: DataFrame) -> SuffixTree:
     # Runs of the length before, with the probability of their last word.
     level = single.where(F.col("n") >= LEAST).select("code", "n", tree.share(F.col("n")).alias("p"))
     for length in range(2, MAX_CONTEXT + 2):
-        runs = run_counts(texts, length, level).where(F.col("n") >= LEAST)
+        runs = run_counts(texts, length, level, tree.total)
         listed = (F.col("n") + SMOOTHING * F.col("low")) / (F.col("context_n") + SMOOTHING)
-        runs = materialize(
+        runs = write(
             runs.join(level.select(F.col("code").alias("suffix"), F.col("p").alias("low")), "suffix")
             .join(level.select(F.col("code").alias("context"), F.col("n").alias("context_n")), "context"),
             "word-runs").withColumn("listed", listed)
@@ -165,9 +209,9 @@ def fit(texts: DataFrame) -> SuffixTree:
         left = F.greatest(1 - F.col("listed"), F.lit(1e-9)) / F.greatest(1 - F.col("low"), F.lit(1e-9))
         rest = F.col("context_n") - F.col("counted")
         pays = F.col("gain") + rest * F.log2(left) > 0.5 * F.log2(F.col("context_n") + 1) * (F.col("size") + 1)
-        states = materialize(sums.where(pays).select("context", F.log10(left).alias("leftover")), "contexts")
+        states = write(sums.where(pays).select("context", F.log10(left).alias("leftover")), "contexts")
         state = F.col("leftover").isNotNull()
-        level = materialize(runs.join(states, "context", "left").select(
+        level = write(runs.join(states, "context", "left").select(
             run_code(F.col("context"), F.col("suffix"), length).alias("code"), "n",
             F.when(state, F.col("listed")).otherwise(F.col("low")).alias("p"),
             F.when(state, F.log10(F.col("listed") / F.col("low")) - F.col("leftover")).alias("more")), "listed-runs")
@@ -179,7 +223,7 @@ def fit(texts: DataFrame) -> SuffixTree:
     for part in parts[1:]:
         every = every.unionByName(part)
     # A context that is not listed itself has the count 0 here and is joined.
-    tree.weights = materialize(
+    tree.weights = write(
         every.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("n", "known", "base", "more")]), "run-weights")
     return tree
 
@@ -212,26 +256,26 @@ def score_texts(docs: DataFrame, tree: SuffixTree, doc_id: str = "doc_id", text:
     rare = tree.weights.where(F.col("n") < least)
     shared = docs.sparkSession.sparkContext.broadcast((
         codes[order], [frequent[c].to_numpy(np.float64)[order] for c in ("known", "base", "more")],
-        hash_map(rare.select(F.col("code").alias("hash")))))
+        hash_map(tree.weights.select(F.col("code").alias("hash")))))
     unseen = float(np.log10(tree.share(0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (sorted_codes, weights, bits), remembered = shared.value, WordCodes()
+        (sorted_codes, weights, bits), coder = shared.value, Coder()
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                rows = batch.slice(start, TEXTS)
-                runs, place, starts = text_runs(rows.column(2).to_pylist(), remembered, MAX_CONTEXT + 1)
+            for start, size in slices(batch.column(2)):
+                rows = batch.slice(start, size)
+                runs, place, starts = text_runs(rows.column(2), coder, MAX_CONTEXT + 1)
                 sums, others, owners = [np.zeros(len(starts)) for _ in weights], [], []
                 owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(place)))
                 for length, run in enumerate(runs, 1):
-                    inside = np.flatnonzero(place >= max(length - 1, 1))
+                    inside = np.flatnonzero((place >= max(length - 1, 1)) & marked(bits, run))
                     run, of = run[inside], owner[inside]
                     at = np.searchsorted(sorted_codes, run)
                     at[at == len(sorted_codes)] = 0
                     found = sorted_codes[at] == run if len(sorted_codes) else np.zeros(len(run), bool)
                     for total, weight in zip(sums, weights):
                         total += np.bincount(of[found], weight[at[found]], len(starts))
-                    other = ~found & marked(bits, run)
+                    other = ~found
                     others.append(run[other])
                     owners.append(of[other])
                 owners = np.concatenate(owners)
@@ -247,7 +291,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, doc_id: str = "doc_id", text:
                     names=["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     kind = dict(docs.dtypes)[doc_id]
-    parts = materialize(
+    parts = write(
         docs.select(F.monotonically_increasing_id().alias("row"), doc_id, text).mapInArrow(
             score, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"),
         "text-scores")

@@ -4,9 +4,12 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pagegrid.llm import language, quality, secrets, suffix_tree
+from pagegrid.llm import language, quality, secrets, suffix_tree, word_codes
 from pagegrid.llm.rows import id_remainder
 
 
@@ -56,12 +59,34 @@ def test_quality_without_labels_and_of_odd_texts(spark):
     assert quality.score(rows.limit(0), model).count() == 0
 
 
+END = b"\n"
+
+
+def words(text):
+    """A text's words and its end."""
+    return [*(text or "").encode().lower().split(), END]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.none() | st.text(st.sampled_from("aAbB\u00e9\u00c9\u00a0\x1c \t\n\x0b") | st.characters(exclude_categories=["Cs"]), max_size=12), max_size=8),
+       st.integers(0, 3))
+def test_equal_words_have_equal_codes(texts, skip):
+    column = pa.array(texts, pa.string()).slice(skip)
+    codes, starts = word_codes.Coder()(column)
+    expected = [w for text in texts[skip:] for w in (END, *words(text))]
+    assert len(codes) == len(expected)
+    pairs = set(zip(expected, codes.tolist()))
+    assert len(pairs) == len(set(expected)) == len({c for _, c in pairs})
+    assert [expected[i] for i in starts] == [END] * len(column)
+    assert sum(n for _, n in word_codes.slices(column)) == len(column)
+
+
 def plain_tree(texts):
     """The suffix tree in plain Python: ``probability(context, word)`` and the
     number of contexts of each length."""
     runs = Counter()
     for text in texts:
-        row = (suffix_tree.END, *suffix_tree.words(text))
+        row = (END, *words(text))
         runs.update(row[i:i + n] for n in range(1, 5) for i in range(n == 1, len(row) - n + 1))
     known = {r: n for r, n in runs.items() if len(r) == 1}
     total, norm = sum(known.values()), sum(known.values()) + 0.5 * (len(known) + 1)
@@ -112,10 +137,10 @@ def test_suffix_tree_counts_and_sums_to_one(spark, head):
     rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     got = {r.id: r for r in suffix_tree.score_texts(rows, tree, head=head).collect()}
     for i, text in docs.items():
-        words = suffix_tree.words(text)
-        assert got[i].n_tokens == len(words) and got[i].n_known == sum((w,) in expected for w in words)
-        assert math.isclose(got[i].base_score, sum(math.log10(probability((), w)) for w in words), rel_tol=1e-9)
-        row = (suffix_tree.END, *words)
+        row_words = words(text)
+        assert got[i].n_tokens == len(row_words) and got[i].n_known == sum((w,) in expected for w in row_words)
+        assert math.isclose(got[i].base_score, sum(math.log10(probability((), w)) for w in row_words), rel_tol=1e-9)
+        row = (END, *row_words)
         score = sum(math.log10(probability(row[max(k - 3, 0):k], row[k])) for k in range(1, len(row)))
         assert math.isclose(got[i].score, score, rel_tol=1e-9)
     assert sum(got[i].score for i in range(100)) > 0.7 * sum(got[i].base_score for i in range(100))
