@@ -72,6 +72,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 #: Where each Spark application of this process keeps its intermediate tables.
 _table_folders: dict[str, str] = {}
+#: The path of each such table that is still there, by its unique name.
+_table_paths: dict[str, str] = {}
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -79,19 +81,34 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     returns a read of it.  This cuts the lineage (a lost executor costs a
     re-read, not a recompute) and computes the data exactly once; the table
     name is unique per call, so concurrent jobs never share one.
-    ``delete_tables`` removes them all."""
+    ``delete_table`` removes one of them, ``delete_tables`` all."""
     spark = df.sparkSession
     folder = _table_folders.setdefault(
         spark.sparkContext.applicationId, work_path(spark, "tables", uuid.uuid4().hex))
-    path = f"{folder}/{label}-{uuid.uuid4().hex}"
+    name = f"{label}-{uuid.uuid4().hex}"
+    path = _table_paths[name] = f"{folder}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def delete_table(table: DataFrame) -> None:
+    """Deletes the table that ``materialize`` returned, once nothing reads it any
+    more.  Files that ``materialize`` did not write in this process stay."""
+    for name in {file.split("/")[-2] for file in table.inputFiles()}:
+        if name in _table_paths:
+            _delete(table.sparkSession, _table_paths.pop(name))
+
+
 def delete_tables(spark: SparkSession) -> None:
     """Deletes the tables that ``materialize`` wrote in this application.  Call it
     when the results built on them are saved; they cannot be read afterwards."""
     folder = _table_folders.pop(spark.sparkContext.applicationId, None)
     if folder is not None:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _delete(spark, folder)
+        for name in [n for n, path in _table_paths.items() if path.startswith(f"{folder}/")]:
+            del _table_paths[name]
