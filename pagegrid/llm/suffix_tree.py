@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pagegrid.llm.bitmaps import hash_map, marked
 from pagegrid.llm.word_codes import Coder, slices
-from pagegrid.session import materialize
+from pagegrid.session import delete_table, materialize
 
 MAX_CONTEXT = 3
 #: Occurrences that a run needs to be a context or listed; one never suffices.
@@ -39,6 +40,8 @@ SMOOTHING = 4.0
 HEAD = 500_000
 #: Runs that a task sums up before it passes them on, and that one group of codes has.
 HELD, GROUP = 2_000_000, 500_000
+#: Steps in which the texts' rare runs are joined with their weights.
+PASSES = 3
 #: Frees the files of a write's shuffles when it has ended.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -195,26 +198,29 @@ def fit(texts: DataFrame) -> SuffixTree:
     parts = [single.select("code", "n", F.lit(1).alias("known"), F.log10(2 * F.col("n") + 1).alias("base"), none.alias("more"))]
     # Runs of the length before, with the probability of their last word.
     level = single.where(F.col("n") >= LEAST).select("code", "n", tree.share(F.col("n")).alias("p"))
+    spent = [single]
     for length in range(2, MAX_CONTEXT + 2):
-        runs = run_counts(texts, length, level, tree.total)
-        listed = (F.col("n") + SMOOTHING * F.col("low")) / (F.col("context_n") + SMOOTHING)
-        runs = write(
-            runs.join(level.select(F.col("code").alias("suffix"), F.col("p").alias("low")), "suffix")
-            .join(level.select(F.col("code").alias("context"), F.col("n").alias("context_n")), "context"),
-            "word-runs").withColumn("listed", listed)
+        runs = write(run_counts(texts, length, level, tree.total).join(
+            level.select(F.col("code").alias("suffix"), F.col("p").alias("low")), "suffix"), "word-runs")
+        # What a context lists is (n + SMOOTHING * low) / (context_n + SMOOTHING) for each
+        # word.  Its count comes in after the sums, when there is one row for a context.
+        above = F.col("n") + SMOOTHING * F.col("low")
         sums = runs.groupBy("context").agg(
-            F.first("context_n").alias("context_n"), F.count("*").alias("size"), F.sum("n").alias("counted"),
-            F.sum("listed").alias("listed"), F.sum("low").alias("low"),
-            F.sum(F.col("n") * F.log2(F.col("listed") / F.col("low"))).alias("gain"))
-        left = F.greatest(1 - F.col("listed"), F.lit(1e-9)) / F.greatest(1 - F.col("low"), F.lit(1e-9))
-        rest = F.col("context_n") - F.col("counted")
-        pays = F.col("gain") + rest * F.log2(left) > 0.5 * F.log2(F.col("context_n") + 1) * (F.col("size") + 1)
-        states = write(sums.where(pays).select("context", F.log10(left).alias("leftover")), "contexts")
-        state = F.col("leftover").isNotNull()
+            F.count("*").alias("size"), F.sum("n").alias("counted"), F.sum("low").alias("low"), F.sum(above).alias("above"),
+            F.sum(F.col("n") * F.log2(above / F.col("low"))).alias("gain")).join(
+            level.select(F.col("code").alias("context"), F.col("n").alias("context_n")), "context")
+        below = F.col("context_n") + SMOOTHING
+        left = F.greatest(1 - F.col("above") / below, F.lit(1e-9)) / F.greatest(1 - F.col("low"), F.lit(1e-9))
+        gain = F.col("gain") - F.col("counted") * F.log2(below) + (F.col("context_n") - F.col("counted")) * F.log2(left)
+        pays = gain > 0.5 * F.log2(F.col("context_n") + 1) * (F.col("size") + 1)
+        states = write(sums.where(pays).select("context", "context_n", F.log10(left).alias("leftover")), "contexts")
+        listed = above / below
         level = write(runs.join(states, "context", "left").select(
             run_code(F.col("context"), F.col("suffix"), length).alias("code"), "n",
-            F.when(state, F.col("listed")).otherwise(F.col("low")).alias("p"),
-            F.when(state, F.log10(F.col("listed") / F.col("low")) - F.col("leftover")).alias("more")), "listed-runs")
+            F.coalesce(listed, "low").alias("p"),
+            (F.log10(listed / F.col("low")) - F.col("leftover")).alias("more")), "listed-runs")
+        delete_table(runs)
+        spent += [states, level]
         parts.append(states.select(F.col("context").alias("code"), F.lit(0).alias("n"), F.lit(0).alias("known"),
                                    none.alias("base"), F.col("leftover").alias("more")))
         parts.append(level.where("more is not null").select(
@@ -225,6 +231,8 @@ def fit(texts: DataFrame) -> SuffixTree:
     # A context that is not listed itself has the count 0 here and is joined.
     tree.weights = write(
         every.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("n", "known", "base", "more")]), "run-weights")
+    for table in spent:
+        delete_table(table)
     return tree
 
 
@@ -295,8 +303,13 @@ def score_texts(docs: DataFrame, tree: SuffixTree, doc_id: str = "doc_id", text:
         docs.select(F.monotonically_increasing_id().alias("row"), doc_id, text).mapInArrow(
             score, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"),
         "text-scores")
-    added = (parts.select("row", F.explode("rare").alias("code")).join(rare.drop("n"), "code")
-             .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")]))
+    # One pass for each range of codes: the disk holds the shuffles of one only.
+    code, sums = F.col("code"), ("known", "base", "more")
+    added = [write(
+        parts.select("row", F.explode("rare").alias("code")).where(F.pmod(code, F.lit(PASSES)) == i)
+        .join(rare.drop("n").where(F.pmod(code, F.lit(PASSES)) == i), "code")
+        .groupBy("row").agg(*[F.sum(c).alias(c) for c in sums]), "rare-scores") for i in range(PASSES)]
+    added = reduce(DataFrame.unionByName, added).groupBy("row").agg(*[F.sum(c).alias(c) for c in sums])
     plus = lambda c: F.coalesce(c, F.lit(0))
     return parts.drop("rare").join(added, "row", "left").select(
         "id", "n_tokens", (F.col("n_known") + plus("known")).alias("n_known"),
