@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagegrid.llm.bitmaps import hash_map, marked
+from pagegrid.llm.bitmaps import MAP_BITS, hash_map, marked
 from pagegrid.llm.word_codes import Coder, slices
 from pagegrid.session import delete_table, materialize
 
@@ -257,18 +257,22 @@ def score_texts(docs: DataFrame, tree: SuffixTree, doc_id: str = "doc_id", text:
 
     A null text counts as empty: its end alone is scored.
     """
+    spark = docs.sparkSession
+    # Two maps, by different bits of the codes: few runs without a weight are in both.
+    maps = spark.sparkContext.broadcast([
+        hash_map(tree.weights.select(F.shiftleft("code", by).alias("hash"))) for by in (0, MAP_BITS)])
     least = most_frequent(tree.weights, head)
-    frequent = tree.weights.where(F.col("n") >= least).toPandas()
+    rare = tree.weights.where(F.col("n") < least)
+    frequent = tree.weights.where(F.col("n") >= least).drop("n").toPandas()
     codes = frequent["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
-    rare = tree.weights.where(F.col("n") < least)
-    shared = docs.sparkSession.sparkContext.broadcast((
-        codes[order], [frequent[c].to_numpy(np.float64)[order] for c in ("known", "base", "more")],
-        hash_map(tree.weights.select(F.col("code").alias("hash")))))
+    shared = spark.sparkContext.broadcast((
+        codes[order], [frequent[c].to_numpy(np.float64)[order] for c in ("known", "base", "more")]))
+    del frequent, codes, order
     unseen = float(np.log10(tree.share(0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (sorted_codes, weights, bits), coder = shared.value, Coder()
+        (sorted_codes, weights), (bits, more_bits), coder = shared.value, maps.value, Coder()
         for batch in batches:
             for start, size in slices(batch.column(2)):
                 rows = batch.slice(start, size)
@@ -277,6 +281,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, doc_id: str = "doc_id", text:
                 owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(place)))
                 for length, run in enumerate(runs, 1):
                     inside = np.flatnonzero((place >= max(length - 1, 1)) & marked(bits, run))
+                    inside = inside[marked(more_bits, run[inside] << np.uint64(MAP_BITS))]
                     run, of = run[inside], owner[inside]
                     at = np.searchsorted(sorted_codes, run)
                     at[at == len(sorted_codes)] = 0
