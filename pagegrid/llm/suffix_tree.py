@@ -259,20 +259,23 @@ def score_texts(docs: DataFrame, tree: SuffixTree, doc_id: str = "doc_id", text:
     """
     spark = docs.sparkSession
     # Two maps, by different bits of the codes: few runs without a weight are in both.
-    maps = spark.sparkContext.broadcast([
-        hash_map(tree.weights.select(F.shiftleft("code", by).alias("hash"))) for by in (0, MAP_BITS)])
+    # Each leaves the driver before the next is made.
+    first_map, second_map = (
+        spark.sparkContext.broadcast(hash_map(tree.weights.select(F.shiftleft("code", by).alias("hash"))))
+        for by in (0, MAP_BITS))
     least = most_frequent(tree.weights, head)
     rare = tree.weights.where(F.col("n") < least)
-    frequent = tree.weights.where(F.col("n") >= least).drop("n").toPandas()
-    codes = frequent["code"].to_numpy(np.int64).view(np.uint64)
+    frequent = tree.weights.where(F.col("n") >= least).drop("n").toArrow()
+    codes = frequent["code"].to_numpy().view(np.uint64)
     order = np.argsort(codes)
     shared = spark.sparkContext.broadcast((
-        codes[order], [frequent[c].to_numpy(np.float64)[order] for c in ("known", "base", "more")]))
+        codes[order], [frequent[c].to_numpy().astype(np.float64)[order] for c in ("known", "base", "more")]))
     del frequent, codes, order
     unseen = float(np.log10(tree.share(0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (sorted_codes, weights), (bits, more_bits), coder = shared.value, maps.value, Coder()
+        (sorted_codes, weights), coder = shared.value, Coder()
+        bits, more_bits = first_map.value, second_map.value
         for batch in batches:
             for start, size in slices(batch.column(2)):
                 rows = batch.slice(start, size)
