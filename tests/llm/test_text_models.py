@@ -150,6 +150,22 @@ def test_suffix_tree_counts_and_sums_to_one(spark, head):
         assert math.isclose(sum(probability(context, w) for w, in [*expected, (b"never seen",)]), 1, rel_tol=1e-6)
 
 
+@pytest.mark.parametrize("most", [0, 10**9])
+def test_packed_runs_find_their_weights(spark, most):
+    """In one range of codes and in many, of which some have texts or weights only."""
+    rng = random.Random(5)
+    codes = [rng.randrange(-2**63, 2**63) for _ in range(300)]
+    weights = {c: (i % 2, i / 8, -i / 4) for i, c in enumerate(codes[:200])}
+    texts = {row: rng.choices(codes[100:], k=row) for row in range(40)}
+    found = suffix_tree.rare_sums(
+        spark.createDataFrame([(row, b"".join(c.to_bytes(8, "little", signed=True) for c in runs))
+                               for row, runs in texts.items()], "row long, runs binary"),
+        spark.createDataFrame([(c, *w) for c, w in weights.items()], "code long, known int, base double, more double"),
+        most).groupBy("row").sum("known", "base", "more").collect()
+    expected = {row: tuple(map(sum, zip(*[weights[c] for c in runs if c in weights]))) for row, runs in texts.items()}
+    assert {r[0]: tuple(r)[1:] for r in found} == {row: sums for row, sums in expected.items() if sums}
+
+
 def test_suffix_tree_keeps_a_phrase_in_a_large_corpus(spark):
     filler = spark.range(100).selectExpr(
         "array_join(transform(sequence(1, 10000), x -> hex(xxhash64(id, x))), ' ') as text")
