home_run_race: look each cell up once before its strict cast

Symptom: home_run_race spends most of its JVM time turning table rows into typed season rows.
Evidence: the strict cast names its text several times, so the plan looked the same cell up by column name again for every mention.
Fix: player_seasons now takes all texts in one step and casts the counts in the next; a bad count still fails the job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2219 -> 1437 s, shuffle 2.10 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 102 -> 96 s, peak JVM execution memory of a task 472 -> 472 MB; at 6 GB of input CPU 10625 -> 6637 s, shuffle 12.95 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 133 -> 182 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 2177 -> 1217 s, shuffle 2.10 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 78 -> 77 s, peak JVM execution memory of a task 472 -> 472 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagegrid.functions.text import strict_int
 from pagegrid.operators.analytics import season_changes
 from pagegrid.operators.cleaning import (
     INT_COLUMNS,
@@ -93,7 +94,10 @@ def player_seasons(rows: DataFrame, key: str = "team_slug") -> DataFrame:
     twice; the row fetched last, then the later one in the list, counts."""
     named = named_rows(rows)
     link = cell_by_name(F.col("links"), F.col("names"), "player").alias("link")
-    values = named.select(key, link, "fetched_at", "page_no", "row_no", *season_values(named))
+    # The texts are a step of their own: a strict cast looks at its text several times
+    # and would look the cell up again for each.
+    texts = named.select(key, link, "fetched_at", "page_no", "row_no", *season_values(named, int_columns=()))
+    values = texts.withColumns({c: strict_int(c, c.upper()) for c in INT_COLUMNS})
     return (
         values.groupBy(key, F.coalesce("link", "player").alias("player_ref"), "year")
         .agg(F.max_by(F.struct("player", "g", "r", "h", "hr"), F.struct("fetched_at", "page_no", "row_no")).alias("s"))
