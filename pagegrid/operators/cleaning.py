home_run_race: clean the header's names once a page, not once a row

Symptom: home_run_race's JVM time grows with the table rows and outweighs the joins and sums of the job itself.
Evidence: the header's labels were repaired, halved and checked again for each row of a page; the stage that does this took 63 of the job's JVM seconds on 58,666 page fetches.
Fix: union_rows adds the clean names to the rows of linked pages before they are exploded, and named_rows takes them from there. A bad header still fails the job only if it has data rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2219 -> 1437 s, shuffle 2.10 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 102 -> 96 s, peak JVM execution memory of a task 472 -> 472 MB; at 6 GB of input CPU 10625 -> 6637 s, shuffle 12.95 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 133 -> 182 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 2177 -> 1217 s, shuffle 2.10 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 78 -> 77 s, peak JVM execution memory of a task 472 -> 472 MB.

@@ -44,11 +44,19 @@ def halve(label: Column) -> Column:
     return F.substring(label, F.lit(1), F.floor(F.length(label) / 2).cast("int"))
 
 
+def _halved(header: Column, repairs: dict[str, str]) -> Column:
+    return F.transform(header, lambda x: halve(repaired_label(x, repairs)))
+
+
+def _bad(names: Column) -> Column:
+    """Whether a name is empty or two are equal."""
+    return F.exists(names, lambda n: n == "") | (F.size(F.array_distinct(names)) != F.size(names))
+
+
 def clean_names(header: Column, repairs: dict[str, str] = SORT_ICON_REPAIR) -> Column:
     """Clean names of a scraped header array; fails the job when the result
     holds an empty name or two equal names."""
-    names = F.transform(header, lambda x: halve(repaired_label(x, repairs)))
-    bad = F.exists(names, lambda n: n == "") | (F.size(F.array_distinct(names)) != F.size(names))
+    names = _halved(header, repairs)
     message = F.concat(
         F.lit("header gives an empty or repeated column name: ["),
         F.array_join(header, ", "),
@@ -56,7 +64,14 @@ def clean_names(header: Column, repairs: dict[str, str] = SORT_ICON_REPAIR) -> C
         F.array_join(names, ", "),
         F.lit("]"),
     )
-    return F.when(bad, F.raise_error(message).cast("array<string>")).otherwise(names)
+    return F.when(_bad(names), F.raise_error(message).cast("array<string>")).otherwise(names)
+
+
+def valid_names(header: Column) -> Column:
+    """Clean lower-case names of a scraped header array, null where ``clean_names``
+    fails the job."""
+    names = _halved(header, SORT_ICON_REPAIR)
+    return F.when(~_bad(names), F.transform(names, F.lower))
 
 
 def chain_headers(rows: DataFrame) -> DataFrame:
@@ -113,10 +128,12 @@ def repair_column_names(headers: DataFrame) -> DataFrame:
 
 def named_rows(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data rows with their chain's clean lower-case names: adds ``header``
-    and ``names``; header repeats are dropped."""
-    named = _with_header(rows, headers).withColumn(
-        "names", F.transform(clean_names(F.col("header")), F.lower)
-    )
+    and ``names``; header repeats are dropped.  Names that the rows already carry
+    are taken as they are, unless other ``headers`` are given."""
+    names = F.transform(clean_names(F.col("header")), F.lower)
+    if headers is None and "names" in rows.columns:
+        names = F.coalesce("names", names)
+    named = _with_header(rows, headers).withColumn("names", names)
     return named.where(~is_header_repeat(F.col("cells"), F.col("header")))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegrid.functions.html import linked_table_rows, table_rows, table_shape
+from pagegrid.operators.cleaning import valid_names
 
 _META = ("fetch_id", "crawl_id", "team_slug", "page_no", "fetched_at", "status")
 
@@ -150,7 +151,8 @@ def page_headers(kept: DataFrame) -> DataFrame:
 def union_rows(kept: DataFrame) -> DataFrame:
     """All table rows of the kept pages, appended in page order:
     ``chain_id, seq, page_no, row_no, cells, team_slug, header``; pages with
-    ``links`` add the row's ``links`` and the page's ``fetched_at``.
+    ``links`` add the row's ``links``, the page's ``fetched_at`` and the clean
+    ``names`` of the header (``valid_names``), worked out once for the page.
 
     ``seq`` numbers a chain's rows from 0 with no gaps: each page's offset is
     a running sum of row counts over the chain's earlier pages (a window over
@@ -167,6 +169,8 @@ def union_rows(kept: DataFrame) -> DataFrame:
         # on every row so that naming the cells needs no join back.
         F.first(F.col("rows")[0]).over(by_page.rowsBetween(Window.unboundedPreceding, 0)).alias("header"),
     )
+    if extra:
+        sized, extra = sized.withColumn("names", valid_names(F.col("header"))), [*extra, "names"]
     zipped = F.arrays_zip(F.col("rows").alias("cells"), *[F.col("links").alias("links") for _ in extra[:1]])
     rows = sized.select("chain_id", "page_no", "team_slug", "offset", "header", *extra[1:],
                         F.posexplode(zipped).alias("row_no", "row"))

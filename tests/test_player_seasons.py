@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from pagegrid.operators.pages import union_rows
 from pagegrid.plans import etl
 
 HEADER = [c + c for c in ("PLAYER", "YEAR", "G", "R", "H", "HR")]
@@ -38,3 +39,23 @@ def test_casts_do_not_look_cells_up_again(spark):
     plan = etl.player_seasons(rows(spark, (None, *HEADER)))._jdf.queryExecution().optimizedPlan().toString()
     casts = [step for step in plan.splitlines() if "try_cast" in step]
     assert casts and not any("array_position" in step for step in casts)
+
+
+def pages(spark, *rows):
+    """One chain's only page, with a link target for no cell."""
+    return spark.createDataFrame(
+        [(1, 1, "owls", [list(cells) for cells in rows], [[None] * len(cells) for cells in rows], dt.datetime(2024, 5, 1))],
+        "chain_id long, page_no int, team_slug string, rows array<array<string>>, links array<array<string>>, fetched_at timestamp")
+
+
+def test_linked_rows_carry_the_names_of_their_page(spark):
+    table = union_rows(pages(spark, HEADER, ["Ann", "2020", "9", "8", "7", "6"]))
+    assert [row.names for row in table.collect()] == [["player", "year", "g", "r", "h", "hr"]] * 2
+    assert etl.player_seasons(table).collect() == [("owls", "Ann", "2020", "Ann", 9, 8, 7, 6)]
+
+
+def test_a_bad_header_fails_the_job_once_it_has_data_rows(spark):
+    header = [*HEADER, "GG"]
+    assert etl.player_seasons(union_rows(pages(spark, header, header))).collect() == []
+    with pytest.raises(Exception, match="empty or repeated column name"):
+        etl.player_seasons(union_rows(pages(spark, header, ["Ann", "2020", "9", "8", "7", "6", "5"]))).collect()
