season_history: write the list of complete crawls once before the pages join it

Symptom: season_history shuffles its parsed pages twice, more than it reads.
Evidence: Spark guessed the size of the crawl list from the joins behind it, far too high, and moved all parsed pages by crawl before moving them again by crawl chain.
Fix: the list, two numbers for each crawl, is written once, so Spark sees its real size. Below Spark's broadcast limit the pages stay where they are parsed until they go to their chain; a longer list is still joined by a shuffle, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2076 -> 1602 s, shuffle 3.15 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 98 -> 105 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10754 -> 7693 s, shuffle 19.46 -> 12.86 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 184 -> 218 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1964 -> 1570 s, shuffle 3.15 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 85 -> 92 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -332,7 +332,10 @@ def _complete_chains(spark, data_dir, detail):
     pages, runs = _tables(spark, data_dir, "stat_pages", "crawl_runs")
     crawls = K.crawl_chains(runs)
     chains = materialize(K.numbered_complete_chains(runs, crawls), "complete-chains")
-    crawls = crawls.select("crawl_id", "chain_id").join(chains, "chain_id", "left_semi")
+    # Written once, so that Spark knows how few rows it has: while they are below its
+    # broadcast limit, the parsed pages are not shuffled for the join with them.
+    crawls = materialize(
+        crawls.select("crawl_id", "chain_id").join(chains, "chain_id", "left_semi"), "complete-crawls")
     return chains, P.kept_pages(P.counted_pages(pages, crawls, detail, parse_first=True))
 
 

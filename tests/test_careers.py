@@ -90,6 +90,18 @@ def test_season_history(spark, data_dir):
     assert want and bag(spark_rows(catalog.season_history(spark, data_dir))) == bag(want)
 
 
+@pytest.mark.parametrize("limit, join", [("64k", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_parsed_pages_are_only_shuffled_for_a_long_list_of_crawls(spark, data_root, limit, join):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        _, kept = catalog._complete_chains(spark, f"{data_root}/sf0.01", "links")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above_the_parse = plan[:plan.index("ArrowEvalPython")]
+    assert join in above_the_parse and above_the_parse.count("Exchange hashpartitioning") == (1 if limit == "64k" else 2)
+
+
 def test_header_drift(spark, data_dir):
     teams, chain_of = complete_chains(data_dir)
     rows = brute.chain_rows(data_dir, {c for found in teams.values() for _, c in found}, chain_of)
